@@ -15,11 +15,12 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], c
     the shuffle, however often the key repeats, and values of different rows are never mixed.
     """
     remaining = [name for name in df.columns if name not in (*keys, *order)]
-    counts = {count_as: F.count("*").alias(count_as)} if count_as else {}
+    packed = ", ".join(f"`{name}`" for name in (*order, *remaining))
+    counts = [F.count("*").alias(count_as)] if count_as else []
+    columns = [f"`{name}`" if name in keys else f"_row.`{name}`" for name in df.columns]
     return (
-        df.select(*keys, F.struct(*order, *remaining).alias("_row"))
+        df.select(*keys, F.expr(f"struct({packed}) AS _row"))
         .groupBy(*keys)
-        .agg(F.max("_row").alias("_row"), *counts.values())
-        .select(*keys, "_row.*", *counts)
-        .select(*df.columns, *counts)
+        .agg(F.max("_row").alias("_row"), *counts)
+        .selectExpr(*columns, *([count_as] if count_as else []))
     )

@@ -18,6 +18,9 @@ from civistrata.session import checkpointed
 
 AXES = ("x", "y", "z")
 CROWD = 128
+# The first cells are this many radii wide and spans long, so that a point visits two or three on average.
+FIRST_RADII = 8
+FIRST_SPANS = 4
 # Cubes with a shorter side are not split; distances are exact to well within a millimetre.
 SMALLEST_SIDE_METRES = 0.0003
 
@@ -52,22 +55,28 @@ def clique(point: str, radius: float, span: int) -> Column:
     return _home(point, radius / 2, span)
 
 
-def _visits(points: DataFrame, side: float, radius: float, span: int) -> DataFrame:
-    """Each point with every cell of the given side that can hold one of its neighbours."""
-    point = F.col("point")
-    slot = span_start(point["time"], span)
-    visits = points.withColumn("slot", F.explode(F.array(slot, slot - span)))
+def _first_visits(points: DataFrame, radius: float, span: int) -> DataFrame:
+    """Each point with every one of the first cells that can hold a neighbour of it."""
+    point, side, length = F.col("point"), FIRST_RADII * radius, FIRST_SPANS * span
+    first, last = (span_start(point["time"] - reach, length) for reach in (span, 0))
+    visits = points.withColumn("slot", F.explode(F.sequence(first, last, F.lit(length))))
     for axis in AXES:
         first, last = (F.floor((point[axis] + reach) / side) for reach in (-radius, radius))
         visits = visits.withColumn(axis, F.explode(F.sequence(first, last)))
     return visits.select("point", _cell(point["kind"], F.col("slot"), side, [*map(F.col, AXES)]).alias("cell"))
 
 
+def _meet(visits: DataFrame, members: DataFrame) -> DataFrame:
+    """Each visit with each point of its cell. Joining on the cell's hash first spares the sort comparing structs."""
+    visits, members = (side.withColumn("hash", F.xxhash64("cell")) for side in (visits, members))
+    return visits.join(members, ["hash", "cell"]).select("point", "other")
+
+
 def _within(radius: float, offsets: list[Column]) -> Column:
     return sum(offset * offset for offset in offsets) <= radius * radius
 
 
-def _reach_cubes(visits: DataFrame, members: DataFrame, radius: float, is_last: bool) -> DataFrame:
+def _reach_cubes(visits: DataFrame, members: DataFrame, radius: float, span: int, is_last: bool) -> DataFrame:
     """Pass visits on from a ``parent`` cell to its cubes within reach; ``whole`` marks those wholly within."""
     other, point = F.col("other"), F.col("point")
     boxes = members.groupBy("parent", "cell").agg(
@@ -79,8 +88,9 @@ def _reach_cubes(visits: DataFrame, members: DataFrame, radius: float, is_last:
     margins = [(F.col(f"low_{axis}") - point[axis], point[axis] - F.col(f"high_{axis}")) for axis in AXES]
     touches = _within(radius, [F.greatest(below, above, F.lit(0.0)) for below, above in margins])
     whole = _within(radius, [F.least(below, above) for below, above in margins]) | F.lit(is_last)
-    reached = visits.withColumnRenamed("cell", "parent").join(broadcast_if_small(boxes), "parent").where(touches)
-    return reached.select("point", "cell", "size", "latest", whole.alias("whole"))
+    in_time = (span_start(point["time"], span) - F.col("cell.slot")).between(0, span)
+    reached = visits.withColumnRenamed("cell", "parent").join(broadcast_if_small(boxes), "parent")
+    return reached.where(in_time & touches).select("point", "cell", "size", "latest", whole.alias("whole"))
 
 
 def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CROWD) -> Neighbours:
@@ -89,22 +99,20 @@ def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CR
     ``points`` is checkpointed or stored and has one struct column ``point``: a unique ``id``, ``kind``, a whole-number
     ``time``, and ``x``, ``y`` and ``z``. ``crowd`` only chooses the method for a cell, never the result.
     """
-    members = points.select(F.col("point").alias("other"), _home("point", 4 * radius, span).alias("cell"))
-    visits = _visits(points, 4 * radius, radius, span)
+    members = points.toDF("other").withColumn("cell", _home("other", FIRST_RADII * radius, FIRST_SPANS * span))
+    visits = _first_visits(points, radius, span)
     candidates, covers, split_members = [], [], []
     side = radius / 2
     while True:
         crowded = members.groupBy("cell").count().where(F.col("count") > crowd).select("cell")
         crowded = broadcast_if_small(crowded.join(visits.select("cell").distinct(), "cell") if covers else crowded)
         if crowded.isEmpty():
-            candidates.append(visits.join(members, "cell"))
+            candidates.append(_meet(visits, members))
             break
-        candidates.append(
-            visits.join(crowded, "cell", "left_anti").join(members.join(crowded, "cell", "left_anti"), "cell")
-        )
+        candidates.append(_meet(visits.join(crowded, "cell", "left_anti"), members.join(crowded, "cell", "left_anti")))
         members = members.join(crowded, "cell", "left_semi").withColumnRenamed("cell", "parent")
         members = checkpointed(members.withColumn("cell", _home("other", side, span)))
-        reached = checkpointed(_reach_cubes(visits, members, radius, is_last=side < SMALLEST_SIDE_METRES))
+        reached = checkpointed(_reach_cubes(visits, members, radius, span, is_last=side < SMALLEST_SIDE_METRES))
         members, visits = members.drop("parent"), reached.where("NOT whole").select("point", "cell")
         covers.append(reached.where("whole").drop("whole"))
         split_members.append(members)
@@ -115,5 +123,5 @@ def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CR
     is_recent = (point["time"] - other["time"]).between(0, span)
     pairs = reduce(DataFrame.unionByName, candidates).where(is_recent & is_near & (point["id"] != other["id"]))
     if not covers:
-        return Neighbours(pairs.drop("cell"), None, None)
-    return Neighbours(pairs.drop("cell"), *(reduce(DataFrame.unionByName, parts) for parts in (covers, split_members)))
+        return Neighbours(pairs, None, None)
+    return Neighbours(pairs, *(reduce(DataFrame.unionByName, parts) for parts in (covers, split_members)))

@@ -51,7 +51,7 @@ class OrderedGroups:
         """Add one running column per keyword; later calls may use the columns of earlier ones."""
         earlier = (Window.unboundedPreceding, -1)
         earlier_slices = Window.partitionBy("_group").orderBy("_slice").rowsBetween(*earlier)
-        earlier_rows = Window.partitionBy("_slice", *self.keys).orderBy(*self.order).rowsBetween(*earlier)
+        earlier_rows = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order).rowsBetween(*earlier)
         rows = self.sliced.withColumn("_group", F.struct(*self.keys))
 
         # Only a group that opens a slice can have rows in an earlier one, so both broadcasts hold at most two

@@ -1,6 +1,8 @@
 """What bronze holds: a profile of every column, and the disagreements between rows of one key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.functions.text import is_blank
@@ -10,39 +12,37 @@ from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
 
 
-def profile_columns(bronze: DataFrame) -> DataFrame:
-    """Null, blank and exact distinct counts and the longest text of every column, per year of creation.
-
-    One scan turns the rows into cells, which are counted per value before the shuffle. A column in which one value
-    dominates therefore costs almost nothing, and one with many values spreads over all tasks.
-    """
-    slots = {"text": TEXT_COLUMNS, "time": TIMESTAMP_COLUMNS, "number": NUMBER_COLUMNS}
-
-    def cell(position: int, name: str) -> str:
-        values = ", ".join(f"{name if name in members else 'NULL'} AS {slot}" for slot, members in slots.items())
-        return f"struct({position} AS position, {values})"
-
-    cells = ", ".join(cell(position, name) for position, name in enumerate(REQUEST_COLUMNS))
-    values = bronze.selectExpr("year(created_date) AS year", f"inline(array({cells}))")
-    is_null = F.col("text").isNull() & F.col("time").isNull() & F.col("number").isNull()
-    name = F.get(F.lit(list(REQUEST_COLUMNS)), "position")
+def _profile(bronze: DataFrame, columns: Sequence[str], *more_measures: Column) -> DataFrame:
+    """The profile of columns that share a type."""
+    cells = bronze.selectExpr("year(created_date) AS year", f"posexplode(array({', '.join(columns)})) AS (place, value)")
     return (
-        values.groupBy("year", "position", *slots)
+        cells.groupBy("year", "place", "value")
         .count()
-        .groupBy("year", "position")
+        .groupBy("year", F.get(F.lit(list(columns)), "place").alias("column_name"))
         .agg(
-            name.alias("column_name"),
             F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.sum(F.when(is_blank("text"), F.col("count")).otherwise(0)).alias("blank_count"),
-            F.max(F.length("text")).alias("max_length"),
+            _rows_where(F.col("value").isNull()).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            *more_measures,
         )
-        .withColumn("blank_count", F.when(F.col("column_name").isin(*TEXT_COLUMNS), F.col("blank_count")))
-        .drop("position")
     )
 
 
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+
+def profile_columns(bronze: DataFrame) -> DataFrame:
+    """Null, blank and exact distinct counts and the longest text of every column, per year of creation.
+
+    The rows are turned into cells, which are counted per value before the shuffle. A column in which one value
+    dominates therefore costs almost nothing, and one with many values spreads over all tasks.
+    """
+    text_measures = _rows_where(is_blank("value")).alias("blank_count"), F.max(F.length("value")).alias("max_length")
+    others = _profile(bronze, TIMESTAMP_COLUMNS).union(_profile(bronze, NUMBER_COLUMNS))
+    return _profile(bronze, TEXT_COLUMNS, *text_measures).unionByName(others, allowMissingColumns=True)
+
+
 def key_conflicts(bronze: DataFrame) -> DataFrame:
     """Each repeated key with its rows, its different rows, and the columns in which they disagree.
 

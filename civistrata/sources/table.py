@@ -18,7 +18,6 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from civistrata.sources.files import Location
 
@@ -41,7 +40,7 @@ class Version:
     """
 
     number: int
-    schema: dict
+    columns: dict[str, str]
     partition_by: list[str]
     partitions: dict[str, list[str]]
     notes: dict[str, Any]
@@ -49,18 +48,14 @@ class Version:
 
 def partition_name(columns: Sequence[str]) -> Column:
     """The name of the partition that a row belongs to, for partition columns that hold numbers or plain words."""
-    values = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in columns}
-    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+    levels = (f"'{name}=' || ifnull(string(`{name}`), '{NULL_PARTITION}')" for name in columns)
+    return F.expr(" || '/' || ".join(levels) or "''")
 
 
 def _folders(partitions: Mapping[str, Iterable[str]]) -> set[str]:
     return {f"{write}/{name}".rstrip("/") for name, writes in partitions.items() for write in writes}
 
 
-def _column_types(schema: StructType) -> set[tuple[str, str]]:
-    return {(field.name, field.dataType.simpleString()) for field in schema}
-
-
 class Table:
     """A table at a path. Plain Parquet files or folders from elsewhere can be read through it, but not written."""
 
@@ -145,16 +140,15 @@ class Table:
         self._publish(current, current.partitions, {**current.notes, **notes})
 
     def _scan(self, state: Version, partitions: Mapping[str, Iterable[str]]) -> DataFrame:
-        schema = StructType.fromJson(state.schema)
-        columns = schema.fieldNames()
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in state.columns.items())
         writes = sorted(set().union(*partitions.values()))
-        if not writes:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema.add("write", "string")).option("basePath", self._data.path)
+        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self._data.path)
         rows = reader.parquet(*(f"{self._data.path}/{write}" for write in writes))
         if state.partition_by:
-            rows = rows.where(partition_name(["write", *state.partition_by]).isin(sorted(_folders(partitions))))
-        return rows.select(*columns)
+            # A condition on partition columns alone, so Spark drops the other folders while planning.
+            folders = F.split(F.lit(",".join(sorted(_folders(partitions)))), ",")
+            rows = rows.where(F.array_contains(folders, partition_name(["write", *state.partition_by])))
+        return rows.selectExpr(*(f"`{name}`" for name in state.columns))
 
     def _accept(self, df: DataFrame, partition_by: Sequence[str] | None = None) -> Version:
         """The version that a write of ``df`` builds on, after checking that the rows fit it."""
@@ -162,8 +156,8 @@ class Table:
         if current is None:
             if self._root.names():
                 raise FileExistsError(f"{self.path} holds files that were not written as a table")
-            return Version(0, df.schema.jsonValue(), list(partition_by or ()), {}, {})
-        if differences := _column_types(df.schema) ^ _column_types(StructType.fromJson(current.schema)):
+            return Version(0, dict(df.dtypes), list(partition_by or ()), {}, {})
+        if differences := set(df.dtypes) ^ set(current.columns.items()):
             raise SchemaMismatch(f"the rows and the table {self.path} differ in {sorted(differences)}")
         if partition_by is not None and list(partition_by) != current.partition_by:
             raise SchemaMismatch(f"{self.path} is partitioned by {current.partition_by}, not {list(partition_by)}")
@@ -186,5 +180,5 @@ class Table:
         return {"/".join(path[1:]): [write] for path in paths}
 
     def _publish(self, base: Version, partitions: dict[str, list[str]], notes: Notes) -> None:
-        state = Version(base.number + 1, base.schema, base.partition_by, partitions, dict(notes))
+        state = Version(base.number + 1, base.columns, base.partition_by, partitions, dict(notes))
         self._versions.add_file(f"{state.number:08d}.json", json.dumps(asdict(state)))
