@@ -37,6 +37,13 @@ def position_in_space() -> dict[str, Column]:
     }
 
 
+def metres_to(latitude: Column, longitude: Column) -> Column:
+    """The great-circle distance from the row's coordinates to the given ones."""
+    north, east = F.radians(F.col("latitude") - latitude), F.radians(F.col("longitude") - longitude)
+    haversine = F.sin(north / 2) ** 2 + F.cos(F.radians("latitude")) * F.cos(F.radians(latitude)) * F.sin(east / 2) ** 2
+    return 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
+
+
 def chord_metres(arc_metres: float) -> float:
     """The straight-line distance between two places that are ``arc_metres`` apart along a great circle."""
     return 2 * EARTH_RADIUS_METRES * math.sin(arc_metres / (2 * EARTH_RADIUS_METRES))

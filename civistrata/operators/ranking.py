@@ -26,3 +26,17 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], rows: int) -> DataF
 def most_frequent(value: str, count: str) -> Column:
     """Aggregate: the ``value`` with the greatest ``count``, ties to the smallest value."""
     return F.min(F.struct(-F.col(count), value))[value]
+
+
+def majority(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``, its most frequent ``value`` as ``winner``, with that value's ``votes`` and ``share`` of the rows."""
+    return (
+        df.groupBy(key, value)
+        .count()
+        .groupBy(key)
+        .agg(
+            most_frequent(value, "count").alias("winner"),
+            F.max("count").alias("votes"),
+            (F.max("count") / F.sum("count")).alias("share"),
+        )
+    )

@@ -39,7 +39,7 @@ def to_silver(bronze: DataFrame, columns: Collection[str] | None = None) -> Data
     All rows without a key count as one request. With ``columns`` the result has just those, the key and the period,
     and only the columns that decide them are read and shuffled.
     """
-    typed = coerce_main_dates(bronze.where("complaint_type IS NOT NULL"))
+    typed = coerce_main_dates(bronze.where("complaint_type IS NOT NULL").drop("file_name"))
     if columns is None:
         return with_period(greatest_per_key(typed, [KEY], [name for name in VERSION_ORDER if name in typed.columns]))
     order = deciding_columns(columns)

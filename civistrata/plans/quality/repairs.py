@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civistrata.functions.geo import USABLE_COORDINATES_SQL, has_usable_coordinates, is_usable_pair
 from civistrata.functions.text import is_zip_code
 from civistrata.operators.joins import broadcast_if_small
-from civistrata.operators.ranking import most_frequent
+from civistrata.operators.ranking import majority
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
 from civistrata.plans.quality.validation import with_known_borough
 from civistrata.schema import KEY, PERIOD, TEXT_COLUMNS
@@ -42,20 +42,11 @@ def fill_boroughs(silver: DataFrame, boards: DataFrame) -> DataFrame:
     """For each request without a known borough, the borough that most requests with its postal code name."""
     requests = checkpointed(with_known_borough(silver.select(KEY, "borough", "incident_zip"), boards))
     is_code = is_zip_code("incident_zip") & (F.col("incident_zip") != PLACEHOLDER_ZIP)
-    winners = (
-        requests.where(F.col("known_borough") & is_code)
-        .groupBy("incident_zip", "borough")
-        .count()
-        .groupBy("incident_zip")
-        .agg(
-            most_frequent("borough", "count").alias("filled_borough"),
-            (F.max("count") / F.sum("count")).alias("vote_share"),
-        )
-    )
+    winners = majority(requests.where(F.col("known_borough") & is_code), "incident_zip", "borough")
     return (
         requests.where("NOT known_borough")
         .join(broadcast_if_small(winners), "incident_zip", "left")
-        .select(KEY, "borough", "incident_zip", "filled_borough", "vote_share")
+        .selectExpr(KEY, "borough", "incident_zip", "winner AS filled_borough", "share AS vote_share")
     )
 
 

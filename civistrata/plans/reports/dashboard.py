@@ -92,6 +92,16 @@ def report_top_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_cells(top_boroughs_wide(spark, data_dir), "borough")
 
 
+def top_complaints_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long series behind the complaint chart, in month order and without zero cells."""
+    return leader_series(gold_of(spark, data_dir, "complaint_type"), "complaint_type").orderBy("year_month", "rank")
+
+
+def top_boroughs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long series behind the borough chart; a gap in the ranks is the place of the missing borough."""
+    return leader_series(gold_of(spark, data_dir, "borough"), "borough").orderBy("year_month", "rank")
+
+
 def top_three_known_boroughs_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series of each year's three busiest boroughs, where a missing borough takes no place."""
     series = leader_series(gold_of(spark, data_dir, "borough"), "borough", null_competes=False)
@@ -105,6 +115,9 @@ WHERE rank <= 3
 GROUP BY ALL
 """
 
+COMPLAINT_SERIES_SQL = f"WITH silver AS ({SILVER_SQL}) {LEADER_SERIES_SQL.format(category='complaint_type')}"
+BOROUGH_SERIES_SQL = f"WITH silver AS ({SILVER_SQL}) {LEADER_SERIES_SQL.format(category='borough')}"
+
 _CHART_CELLS_SQL = f"""
 WITH silver AS ({SILVER_SQL}), series AS ({LEADER_SERIES_SQL}),
 cells AS (

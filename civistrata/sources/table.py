@@ -57,7 +57,7 @@ def _folders(partitions: Mapping[str, Iterable[str]]) -> set[str]:
 
 
 class Table:
-    """A table at a path. Plain Parquet files or folders from elsewhere can be read through it, but not written."""
+    """A table at a path. Plain Parquet and Delta tables from elsewhere can be read through it, but not written."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -84,7 +84,8 @@ class Table:
         """The rows of a version, by default the current one, optionally of some partitions only."""
         state = self.version(version)
         if state is None:
-            return self.spark.read.parquet(self.path)
+            # A Delta table's folder also holds the files of its old versions, which a Parquet scan would pick up.
+            return self.spark.read.load(self.path, "delta" if (self._root / "_delta_log").exists() else "parquet")
         wanted = state.partitions.keys() if partitions is None else state.partitions.keys() & set(partitions)
         return self._scan(state, {name: state.partitions[name] for name in wanted})
 
@@ -139,6 +140,11 @@ class Table:
         current = self.version()
         self._publish(current, current.partitions, {**current.notes, **notes})
 
+    def export(self, path: str, file_format: str = "parquet") -> None:
+        """Copy the current rows to a new folder that other tools can read, keeping the partition columns."""
+        current = self.version()
+        self.read().write.save(path, file_format, partitionBy=current.partition_by if current else None)
+
     def _scan(self, state: Version, partitions: Mapping[str, Iterable[str]]) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in state.columns.items())
         writes = sorted(set().union(*partitions.values()))
