@@ -81,12 +81,16 @@ class OrderedGroups:
         return self.sliced.drop("_slice", "_whole")
 
 
-def ordered_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+def ordered_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], slices: int | None = None
+) -> OrderedGroups:
     """Slice ``df`` for running aggregates per ``keys``; without keys the whole frame is one group.
 
-    ``order`` should tell the rows of a group apart, because equal rows stay in one slice.
+    ``order`` should tell the rows of a group apart, because equal rows stay in one slice. Adaptive execution chooses
+    the number of ``slices`` unless it is given.
     """
-    ranged = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    ranged = df.repartitionByRange(slices, *keys, *order) if slices else df.repartitionByRange(*keys, *order)
+    ranged = ranged.withColumn("_slice", F.spark_partition_id())
     if not keys:
         ranged, keys = ranged.withColumn("_whole", F.lit(True)), ["_whole"]
     # Range boundaries come from a sample. The checkpoint pins them, so all readers and retries see the same slices.

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from civistrata.schema import REQUEST_SCHEMA
@@ -21,6 +22,10 @@ def requests(spark, rows):
     return spark.createDataFrame(rows, REQUEST_SCHEMA)
 
 
+def save_dataset(df, data_dir, name):
+    pq.write_table(df.toArrow(), f"{data_dir}/{name}.parquet")
+
+
 def run_sql(data_dir, sql):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
