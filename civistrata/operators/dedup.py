@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
+def greatest_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+) -> DataFrame:
     """Keep each key's greatest row by ``order`` and then by the remaining columns, nulls lowest.
 
     Null is a key like any other. ``count_as`` names an extra column for the number of rows the key had.

@@ -25,7 +25,8 @@ def preview_layers(spark: SparkSession, lake: Lake, rows: int = 10) -> DataFrame
     """The first ``rows`` rows of stored bronze and silver, with their ``layer`` and ``position``."""
     tables, order = layer_tables(spark, lake), table_order()
     bronze, silver = (
-        first_rows(tables[layer].read(), order, rows).withColumn("layer", F.lit(layer)) for layer in ("bronze", "silver")
+        first_rows(tables[layer].read(), order, rows).withColumn("layer", F.lit(layer))
+        for layer in ("bronze", "silver")
     )
     position = F.row_number().over(Window.partitionBy("layer").orderBy(*order))
     both = bronze.unionByName(silver, allowMissingColumns=True)

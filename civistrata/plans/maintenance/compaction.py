@@ -31,7 +31,7 @@ def compact(silver: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     The new files are published in one step once all are written, so a stop loses and doubles no rows.
     """
     needed = F.ceil(F.col("row_count") / rows_per_file).alias("needed")
-    before = checkpointed(file_counts(silver).select(*PERIOD, "row_count", F.col("files").alias("files_before"), needed))
+    before = checkpointed(file_counts(silver).withColumnRenamed("files", "files_before").select("*", needed))
     # One row per calendar month.
     fragmented = before.where("files_before > needed")
     sizes = dict(fragmented.select(partition_name(PERIOD), "row_count").collect())

@@ -71,7 +71,7 @@ def read_as_of(silver: Table, as_of: date) -> DataFrame:
 def borough_counts_as_of(silver: Table, dates: Iterable[date]) -> DataFrame:
     """The monthly borough counts as they stood at each of the dates."""
     counts = (
-        monthly_counts(read_as_of(silver, day), "borough").select(F.lit(day).alias("as_of"), "borough", *PERIOD, "count")
+        monthly_counts(read_as_of(silver, day), "borough").select(F.lit(day).alias("as_of"), "*")
         for day in dates
     )
     return reduce(DataFrame.union, counts)
@@ -95,7 +95,9 @@ def gold_as_of_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return borough_counts_as_of(Table(spark, lake.silver), CLOSING_DATES)
 
 
-_CHANGED_SQL = ", ".join(f"if(earlier.{name} IS DISTINCT FROM later.{name}, '{name}', NULL)" for name in REQUEST_COLUMNS)
+_CHANGED_SQL = ", ".join(
+    f"if(earlier.{name} IS DISTINCT FROM later.{name}, '{name}', NULL)" for name in REQUEST_COLUMNS
+)
 
 VERSION_DIFF_SQL = f"""
 SELECT coalesce(earlier.unique_key, later.unique_key) AS unique_key,

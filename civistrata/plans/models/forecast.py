@@ -51,7 +51,8 @@ def forecast_counts(gold: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
         return pd.DataFrame({"complaint_type": kind, "month": range(1, 13), "forecast": expected(future)})
 
     gold = checkpointed(gold.where(F.col("year") <= year))
-    past = gold.where(F.col("year") < year).select("complaint_type", (month_number() - year * 12).alias("offset"), "count")
+    offset = (month_number() - year * 12).alias("offset")
+    past = gold.where(F.col("year") < year).select("complaint_type", offset, "count")
     forecasts = (
         past.withColumn("first_offset", past.agg(F.min("offset")).scalar())
         .groupBy("complaint_type")

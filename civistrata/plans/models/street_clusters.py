@@ -19,12 +19,13 @@ def cluster_streets(silver: DataFrame, clusters: int = 4, min_requests: int = 20
 
     A street's profile is its share of requests per agency. K-means runs until no street changes its cluster.
     """
+    mix = F.map_from_entries(F.collect_list(F.struct("agency", "count")))
     streets = checkpointed(
         silver.dropna(subset=["street_name", "agency"])
         .groupBy("street_name", "agency")
         .count()
         .groupBy("street_name")
-        .agg(F.sum("count").alias("requests"), F.map_from_entries(F.collect_list(F.struct("agency", "count"))).alias("mix"))
+        .agg(F.sum("count").alias("requests"), mix.alias("mix"))
         .where(F.col("requests") >= min_requests)
     )
     names = streets.select(F.explode(F.map_keys("mix"))).distinct().limit(MAX_AGENCIES + 1)

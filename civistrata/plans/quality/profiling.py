@@ -14,7 +14,7 @@ from civistrata.sources.datasets import read_dataset
 
 def _profile(bronze: DataFrame, columns: Sequence[str], *more_measures: Column) -> DataFrame:
     """The profile of columns that share a type."""
-    cells = bronze.selectExpr("year(created_date) AS year", f"posexplode(array({', '.join(columns)})) AS (place, value)")
+    cells = bronze.select(F.year("created_date").alias("year"), F.posexplode(F.array(*columns)).alias("place", "value"))
     return (
         cells.groupBy("year", "place", "value")
         .count()

@@ -45,7 +45,7 @@ def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
             "silver_rows",
             "gold_type_total",
             "gold_borough_total",
-            "survivors = silver_rows AND gold_type_total = silver_rows AND gold_borough_total = silver_rows AS balanced",
+            "survivors = silver_rows AND survivors = gold_type_total AND survivors = gold_borough_total AS balanced",
         )
     )
     for period in account.where("NOT balanced").collect():

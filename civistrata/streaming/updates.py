@@ -39,7 +39,8 @@ def route_updates(feed: DataFrame, lake: Lake, remember: str = "1 day", every: s
     """
     # A watermark needs a zoned timestamp, and starts at 1970, where it would drop anything older.
     arrival = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(MICROS_PER_SECOND)))
-    once = feed.withColumn("arrival", arrival).withWatermark("arrival", remember).dropDuplicates(["update_id", "arrival"])
+    watermarked = feed.withColumn("arrival", arrival).withWatermark("arrival", remember)
+    once = watermarked.dropDuplicates(["update_id", "arrival"])
 
     def append(batch: DataFrame, receipt: Notes) -> None:
         updates = checkpointed(batch.drop("arrival"))
