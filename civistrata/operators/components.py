@@ -20,6 +20,18 @@ from civistrata.session import checkpointed
 EDGES_PER_TASK = 250_000
 
 
+def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside one task: for each node number below ``nodes``, the lowest one that the edges connect it to."""
+    root = np.arange(nodes)
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return root
+
+
 def _label_nodes(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """One pass: each ``node`` with the ``component`` label it takes, which is a node that it is connected to."""
 
@@ -34,14 +46,7 @@ def _label_nodes(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
         by_rank = np.argsort(ranks)
         numbers = np.empty(len(ends), dtype=np.int64)
         numbers[by_rank], nodes = pd.factorize(ends[by_rank])
-        left, right = np.split(numbers, 2)
-        root = np.arange(len(nodes))
-        while len(left):
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while not np.array_equal(root, jumped := root[root]):
-                root = jumped
-            apart = root[left] != root[right]
-            left, right = root[left[apart]], root[right[apart]]
+        root = lowest_connected(len(nodes), *np.split(numbers, 2))
         yield pd.DataFrame({"node": nodes, "component": nodes[root]})
 
     node_type = edges.schema["a"].dataType.simpleString()

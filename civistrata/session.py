@@ -59,3 +59,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the executors that made it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: compressed, and later steps read only the columns they need."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
