@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL needs it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,3 +37,8 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """
     fields = F.inline(F.array(record))
     return df.select(*map(column, other_columns(df, df.select(fields).columns)), fields)
+
+
+def in_fold(id_col: str, fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``; false for a null id."""
+    return (F.crc32(column(id_col).cast("string")) % folds).eqNullSafe(fold)

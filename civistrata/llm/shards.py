@@ -47,7 +47,7 @@ def messages(block: int, shards: np.ndarray, **fields: np.ndarray) -> pa.RecordB
     return pa.record_batch(head | {name: pack(values, bounds) for name, values in fields.items()})
 
 
-def roster(block: int, rows: pa.RecordBatch, **fields: bytes) -> pa.RecordBatch:
+def roster(block: int, rows: pa.RecordBatch, **fields: bytes | int) -> pa.RecordBatch:
     """The message in which a block keeps ``rows`` for itself."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
@@ -73,7 +73,9 @@ def from_blocks(
     return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(run, schema)
 
 
-def back_to_blocks(answers: DataFrame, finish: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str) -> DataFrame:
+def back_to_blocks(
+    answers: DataFrame, finish: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """What ``finish`` makes of each block's kept rows and its messages: the roster first, then by shard."""
 
     def run(received: pa.Table) -> pa.Table:
