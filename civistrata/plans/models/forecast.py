@@ -16,27 +16,43 @@ HALF_LIFE_MONTHS = 18
 # yearly and half-yearly swing. They keep the forecast of a short or sparse history close to flat.
 GROWTH_PRIOR = 0.15
 SWING_PRIORS = (0.3, 0.08)
+# A month with this share of a typical month's requests is taken to be fully on record.
+FULL_MONTH_SHARE = 0.25
+# Keeps the exponential, and the sums made of it, within the range of a double.
+MAX_LOG_COUNT = 300
+
+
+def _month_weights(past: DataFrame) -> pd.Series:
+    """How much each month on record counts in a fit, by its offset from the forecast; one entry per calendar month.
+
+    A month in which the whole city has next to no requests says that records are missing, not that a type was quiet.
+    """
+    totals = pd.Series(dict(past.groupBy("offset").sum("count").collect()), dtype=float).sort_index()
+    typical = (totals**2).sum() / max(totals.sum(), 1)
+    return np.minimum(totals / (FULL_MONTH_SHARE * typical), 1) * 2.0 ** (totals.index.to_numpy() / HALF_LIFE_MONTHS)
 
 
 def forecast_counts(gold: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
     """The ``forecast`` for each month of ``year`` beside the true ``count``, for every type seen before that year.
 
     Each type gets its own Poisson regression on a trend and a seasonal wave. A fit sees one number per calendar
-    month, with 0 for the type's quiet months since the data began.
+    month on record, with 0 for the type's quiet ones, so a stray date decades back cannot bend the trend.
     """
+    gold = checkpointed(gold.where(F.col("year") <= year))
+    offset = (month_number() - year * 12).alias("offset")
+    before = gold.where(F.col("year") < year).select("complaint_type", offset, "count")
+    months = _month_weights(before)
 
     def fit_and_forecast(history: pd.DataFrame) -> pd.DataFrame:
-        first = int(history["first_offset"].iloc[0])
-        counts = np.zeros(-first)
-        counts[history["offset"].to_numpy() - first] = history["count"]
-        years = np.arange(first, 12) / 12
+        counts = history.set_index("offset")["count"].reindex(months.index, fill_value=0).to_numpy()
+        years = np.concatenate([months.index, np.arange(12)]) / 12
         waves = [wave(2 * np.pi * cycles * years) for cycles in (1, 2) for wave in (np.sin, np.cos)]
-        past, future = np.split(np.column_stack([np.ones_like(years), years, *waves]), [-first])
-        weights = 2.0 ** (np.arange(first, 0) / HALF_LIFE_MONTHS)
+        past, future = np.split(np.column_stack([np.ones_like(years), years, *waves]), [len(months)])
+        weights = months.to_numpy() + np.finfo(float).tiny
         penalty = np.diag([1e-9, *np.array([GROWTH_PRIOR, *np.repeat(SWING_PRIORS, 2)]) ** -2.0])
 
         def expected(design: np.ndarray) -> np.ndarray:
-            return np.exp(np.minimum(design @ coefficients, np.log(10 * counts.max())))
+            return np.exp(np.minimum(design @ coefficients, MAX_LOG_COUNT))
 
         coefficients = np.zeros(past.shape[1])
         coefficients[0] = np.log(np.average(counts, weights=weights) + 1e-9)
@@ -50,14 +66,8 @@ def forecast_counts(gold: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
         kind = history["complaint_type"].iloc[0]
         return pd.DataFrame({"complaint_type": kind, "month": range(1, 13), "forecast": expected(future)})
 
-    gold = checkpointed(gold.where(F.col("year") <= year))
-    offset = (month_number() - year * 12).alias("offset")
-    past = gold.where(F.col("year") < year).select("complaint_type", offset, "count")
-    forecasts = (
-        past.withColumn("first_offset", past.agg(F.min("offset")).scalar())
-        .groupBy("complaint_type")
-        .applyInPandas(fit_and_forecast, "complaint_type string, month int, forecast double")
-    )
+    schema = "complaint_type string, month int, forecast double"
+    forecasts = before.groupBy("complaint_type").applyInPandas(fit_and_forecast, schema)
     return (
         forecasts.join(gold.where(F.col("year") == year), ["complaint_type", "month"], "left")
         .fillna(0, ["count"])

@@ -5,10 +5,11 @@ into one weighted example first, so the iterative fit runs over kinds of request
 Hashed features give null and unseen values a prediction like any other.
 """
 
-import math
+import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -27,11 +28,14 @@ from civistrata.plans.service.workload import REPORT_DATE
 from civistrata.schema import KEY
 from civistrata.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 INTAKE_COLUMNS = ("complaint_type", "descriptor", "agency", "borough", "open_data_channel_type", "created_date")
 HASHED_FEATURES = 2**15
-MAX_ITERATIONS = 25
-# Closing dates decades ahead are placeholders; in training they count as two years.
-LONGEST_LOG_HOURS = math.log1p(2 * 365 * 24)
+MAX_ITERATIONS = 500
+TOLERANCE = 1e-4
+# Keeps the exponential within the range of a double.
+MAX_LOG_HOURS = 700.0
 
 
 def _traits() -> dict[str, Column]:
@@ -57,7 +61,15 @@ def _fit_settings(examples: DataFrame) -> dict | None:
     [(requests,)] = examples.agg(F.sum("weight")).collect()
     if not requests:
         return None
-    return {"weightCol": "weight", "regParam": 1 / requests, "standardization": False, "maxIter": MAX_ITERATIONS}
+    stopping = {"maxIter": MAX_ITERATIONS, "tol": TOLERANCE}
+    return {"weightCol": "weight", "regParam": 1 / requests, "standardization": False, **stopping}
+
+
+def _fit(estimator: Estimator, examples: DataFrame) -> Model:
+    model = estimator.fit(examples)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("%s has not converged after %d iterations", type(estimator).__name__, MAX_ITERATIONS)
+    return model
 
 
 def predict_closing_hours(silver: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> Evaluation:
@@ -70,14 +82,15 @@ def predict_closing_hours(silver: DataFrame, holdout_year: int = HOLDOUT_YEAR) -
     closed = checkpointed(closed.select(KEY, "hours", "is_training", *traits))
     training, held_out = closed.where("is_training"), closed.where("NOT is_training")
 
-    label = F.avg(F.least(F.log1p("hours"), F.lit(LONGEST_LOG_HOURS)))
+    # The median of look-alike requests is not led astray by placeholder closing dates decades ahead.
+    label = F.percentile_approx(F.log1p("hours"), 0.5)
     examples = checkpointed(training.groupBy(*traits).agg(label.alias("label"), F.count("*").alias("weight")))
     if settings := _fit_settings(examples):
-        model = LinearRegression(solver="l-bfgs", **settings).fit(_with_features(examples, traits))
+        model = _fit(LinearRegression(solver="l-bfgs", **settings), _with_features(examples, traits))
         scored = model.transform(_with_features(held_out, traits))
     else:
         scored = held_out.withColumn("prediction", F.lit(0.0))
-    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(LONGEST_LOG_HOURS)))
+    predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_LOG_HOURS)))
     scored = checkpointed(
         scored.select(KEY, "office", F.col("hours").alias("actual_hours"), predicted.alias("predicted_hours"))
     )
@@ -109,7 +122,7 @@ def predict_overdue_risk(silver: DataFrame, holdout_year: int = HOLDOUT_YEAR, as
     label = F.col("missed").cast("double").alias("label")
     examples = checkpointed(training.groupBy(*traits, label).agg(F.count("*").alias("weight")))
     if settings := _fit_settings(examples):
-        model = LogisticRegression(family="binomial", **settings).fit(_with_features(examples, traits))
+        model = _fit(LogisticRegression(family="binomial", **settings), _with_features(examples, traits))
         scored = model.transform(_with_features(held_out, traits)).withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = held_out.withColumn("risk", F.lit(0.5))

@@ -1,27 +1,97 @@
 """Building small inputs, and comparing results with DuckDB."""
 
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 
+from civistrata.operators.joins import BROADCAST_LIMIT_SETTING
 from civistrata.schema import REQUEST_SCHEMA
 from civistrata.session import get_spark
 
 
 def local_spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     spark = get_spark("tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+@contextmanager
+def configured(spark, settings):
+    """Other session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+def without_broadcasts(spark):
+    """Every join takes the path that it takes on large tables."""
+    return configured(spark, {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def requests(spark, rows):
     """Bronze rows from dicts; columns that a dict leaves out are null."""
     return spark.createDataFrame(rows, REQUEST_SCHEMA)
 
 
+def request(key, created="2024-01-01", **values):
+    """A typed request for :func:`requests`, with its times given as text."""
+    row = {"unique_key": key, "complaint_type": "Noise", "created_date": created} | values
+    times = (name for name, value in row.items() if value and name.endswith(("_date", "_at")))
+    return row | {name: datetime.fromisoformat(row[name]) for name in times}
+
+
+def update(update_id, key, created="2024-01-01", **values):
+    """A row of a change feed, for :func:`feed`."""
+    defaults = {"change_type": "upsert", "changed_at": "2025-01-01", "received_at": "2025-01-01"}
+    return request(key, created, update_id=update_id, **defaults | values)
+
+
+def feed(spark, rows):
+    head = StructType.fromDDL("update_id long, change_type string, changed_at timestamp_ntz, received_at timestamp_ntz")
+    return spark.createDataFrame(rows, StructType([*head, *REQUEST_SCHEMA])).coalesce(1)
+
+
+def data_files(path):
+    """The files that a plain reader finds below a path."""
+    found = (file.relative_to(path) for file in Path(path).rglob("*") if file.is_file())
+    return {str(file) for file in found if not any(part.startswith(("_", ".")) for part in file.parts)}
+
+
+@contextmanager
+def unreadable(path):
+    """Within the block, any job that opens a data file below ``path`` fails. The damage is made up for the test."""
+    contents = {Path(path, name): Path(path, name).read_bytes() for name in data_files(path)}
+    assert contents
+    for file in contents:
+        file.write_bytes(b"damaged")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def save_dataset(df, data_dir, name):
     pq.write_table(df.toArrow(), f"{data_dir}/{name}.parquet")
 

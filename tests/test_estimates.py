@@ -3,22 +3,31 @@
 import math
 from datetime import datetime
 
-from civistrata.plans.layers.silver import silver_of, to_silver
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from civistrata.plans.layers.gold import gold_of
+from civistrata.plans.layers.silver import SILVER_SQL, silver_of, to_silver
 from civistrata.plans.models import forecast, intake, note_topics, street_clusters, type_imputation
 from civistrata.plans.places.depots import place_depots
 from civistrata.plans.reports import sketches
 from civistrata.plans.service import closing_times
+from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
-from tests.support import requests, run_sql
+from tests.support import request, requests, run_sql
 
 
-def test_distinct_addresses_are_close(spark, data_dir):
-    sql = """SELECT complaint_type, count(DISTINCT incident_address) FROM service_requests
-             WHERE complaint_type IS NOT NULL AND created_date IS NOT NULL AND incident_address IS NOT NULL
+def test_distinct_addresses_are_close_per_month_year_and_overall(spark, data_dir):
+    sql = """SELECT complaint_type, period, count(DISTINCT incident_address) FROM (
+                 SELECT *, unnest([strftime(created_date, '%Y-%m'), strftime(created_date, '%Y'), 'all']) AS period
+                 FROM service_requests
+                 WHERE complaint_type IS NOT NULL AND created_date IS NOT NULL AND incident_address IS NOT NULL)
              GROUP BY ALL"""
-    totals = sketches.approx_distinct_addresses(spark, data_dir).where("period = 'all'").drop("period")
-    found = dict(totals.collect())
-    assert all(abs(found[kind] - exact) <= max(2, 0.05 * exact) for kind, exact in run_sql(data_dir, sql).fetchall())
+    exact = {row[:2]: row[2] for row in run_sql(data_dir, sql).fetchall()}
+    found = {row[:2]: row[2] for row in sketches.approx_distinct_addresses(spark, data_dir).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[group] - addresses) <= max(2, 0.05 * addresses) for group, addresses in exact.items())
 
 
 def test_heavy_lots_are_all_found(spark, large_data_dir):
@@ -38,26 +47,93 @@ def test_quantiles_stay_within_their_rank_error(spark, data_dir):
         assert exact[borough, year][max(low, 1) - 1] - 1e-9 <= hours <= exact[borough, year][min(high, size) - 1] + 1e-9
 
 
-def test_intake_models_beat_their_baselines(spark, large_data_dir):
-    silver = silver_of(spark, large_data_dir, *intake.INTAKE_COLUMNS, "closed_date", "due_date")
-    scores = intake.predict_closing_hours(silver).scores
-    assert scores["log_error"] <= 0.9 * scores["baseline_log_error"]
-    assert intake.predict_overdue_risk(silver).scores["area_under_roc"] >= 0.68
+@pytest.fixture(scope="module")
+def truth(large_data_dir):
+    """Silver as DuckDB computes it, split into the training years and the rest."""
+    silver = run_sql(large_data_dir, SILVER_SQL).df()
+    silver["hours"] = (silver.closed_date - silver.created_date).dt.total_seconds() / 3600
+    is_training = silver.created_date < "2024-01-01"
+    return silver[is_training], silver[~is_training]
+
+
+def answers(df, column):
+    return dict(df.select("unique_key", column).collect())
+
+
+def test_closing_times_beat_the_agency_median(spark, large_data_dir, truth):
+    training, later = (part[part.hours >= 0] for part in truth)
+    predicted = later.unique_key.map(answers(intake.resolution_time_model(spark, large_data_dir), "predicted_hours"))
+    medians = later.agency.map(training.groupby("agency").hours.median()).fillna(training.hours.median())
+    error, baseline = ((np.log1p(guess) - np.log1p(later.hours)).abs().mean() for guess in (predicted, medians))
+    assert predicted.notna().all() and error <= 0.9 * baseline
+
+
+def test_risks_rank_missed_dates_above_kept_ones(spark, large_data_dir):
+    scored = intake.overdue_risk_model(spark, large_data_dir).toPandas()
+    missed, kept = scored.missed.sum(), (~scored.missed).sum()
+    assert (scored.risk.rank()[scored.missed].sum() - missed * (missed + 1) / 2) / (missed * kept) >= 0.68
+
+
+def test_a_closing_time_of_a_decade_is_learned_as_such(spark):
+    # Made up for the test.
+    rows = [request(str(n), f"{2019 + n}-01-01", closed_date=f"{2029 + n}-01-01") for n in range(6)]
+    [row] = intake.predict_closing_hours(requests(spark, rows)).predictions.collect()
+    assert row.predicted_hours == pytest.approx(row.actual_hours, rel=0.01)
 
 
-def test_imputation_beats_the_agency_default(spark, large_data_dir):
-    scores = type_imputation.impute_types(read_dataset(spark, large_data_dir, "service_requests")).scores
-    assert 1 - scores["accuracy"] <= 0.8 * (1 - scores["baseline_accuracy"])
+def test_imputation_beats_the_agency_default(spark, large_data_dir, truth):
+    training, later = (part.dropna(subset="unique_key").fillna({"agency": ""}) for part in truth)
+    predicted = answers(type_imputation.complaint_type_imputation(spark, large_data_dir), "predicted_type")
+    defaults = training.groupby("agency").complaint_type.agg(lambda types: types.mode()[0])
+    guesses = later.unique_key.map(predicted), later.agency.map(defaults)
+    wrong = [(guess != later.complaint_type).sum() for guess in guesses]
+    assert wrong[0] <= 0.8 * wrong[1]
 
 
-def test_forecast_beats_a_flat_year(spark, large_data_dir):
-    silver = silver_of(spark, large_data_dir, "complaint_type")
-    totals = dict(silver.where("year = 2023").groupBy("complaint_type").count().collect())
-    rows = forecast.monthly_count_forecast(spark, large_data_dir).collect()
+def test_held_out_outcomes_never_reach_a_model(spark, data_dir):
+    silver = checkpointed(silver_of(spark, data_dir))
+    is_later = F.col("year") >= 2024
+    delayed = F.when(is_later & F.expr("closed_date >= created_date"), F.expr("closed_date + INTERVAL 99 DAYS"))
+    slower = silver.withColumn("closed_date", F.coalesce(delayed, "closed_date"))
+    for model, column in ((intake.predict_closing_hours, "predicted_hours"), (intake.predict_overdue_risk, "risk")):
+        assert answers(model(slower).predictions, column) == pytest.approx(answers(model(silver).predictions, column))
+
+    retyped = silver.withColumn("complaint_type", F.when(is_later, "Other").otherwise(F.col("complaint_type")))
+    before, after = (type_imputation.impute_types(rows).predictions for rows in (silver, retyped))
+    assert answers(before, "predicted_type") == answers(after, "predicted_type")
+
+    gold = gold_of(spark, data_dir, "complaint_type")
+    before, after = (forecast.forecast_counts(rows).drop("count").collect() for rows in (gold, gold.where(~is_later)))
+    assert sorted(before) == sorted(after)
+
+
+@pytest.mark.parametrize("stray_years", [[], [1900], [2015]])
+def test_forecast_beats_a_flat_year_despite_stray_dates(spark, large_data_dir, stray_years):
+    gold = gold_of(spark, large_data_dir, "complaint_type")
+    totals = dict(gold.where("year = 2023").groupBy("complaint_type").sum("count").collect())
+    strays = [(kind, year, 1, 1) for year in stray_years for kind in (max(totals, key=totals.get), "Long gone")]
+    rows = forecast.forecast_counts(gold.union(spark.createDataFrame(strays, gold.schema))).collect()
     flat_error = sum(abs(totals.get(kind, 0) / 12 - count) for kind, _, count, _ in rows)
     assert sum(abs(guess - count) for _, _, count, guess in rows) <= 0.85 * flat_error
 
 
+def test_four_clusters_explain_over_a_third_of_the_streets_spread(spark, large_data_dir):
+    streets = street_clusters.street_mix_clusters(spark, large_data_dir).toPandas().set_index("street_name")
+    counts = run_sql(large_data_dir, SILVER_SQL).df().groupby(["street_name", "agency"]).size().unstack(fill_value=0)
+    profiles = counts.div(counts.sum(axis=1), axis=0).loc[streets.index]
+    spread = ((profiles - profiles.groupby(streets.cluster).transform("mean")) ** 2).sum(axis=1)
+    assert spread.to_numpy() == pytest.approx(streets.squared_distance.to_numpy(), abs=1e-9)
+    assert spread.sum() <= 0.65 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
+
+
+def test_every_note_gets_a_topic_however_many_words_there_are(spark):
+    # Made up for the test: 30,000 words that each occur in one note.
+    words = [str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in range(10, 30_010)]
+    rows = [request(str(n), resolution_description=f"Done. Notes: {' '.join(words[n::300])}") for n in range(300)]
+    assigned = note_topics.assign_topics(to_silver(requests(spark, rows))).collect()
+    assert len(assigned) == 300 and all(row.topic is not None and row.terms for row in assigned)
+
+
 def test_clusters_and_topics_recover_planted_groups(spark):
     # Made up for the test: four streets, each with an agency and a wording of its own.
     notes = ["boiler radiator", "truck rubble", "music party", "hydrant leak"]
