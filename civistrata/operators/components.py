@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from civistrata.session import checkpointed
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK_SETTING = "spark.civistrata.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 250_000
 
 
 def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -69,11 +70,13 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return checkpointed(ordered.distinct())
 
 
-def with_component(nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def with_component(nodes: DataFrame, node: str, edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Add ``component`` to ``nodes``: equal for two rows exactly if a chain of ``edges`` joins their ``node``.
 
     ``edges`` has two columns of node ids, text or whole numbers. The label is the id of some node of the component.
     """
+    if edges_per_task is None:
+        edges_per_task = int(nodes.sparkSession.conf.get(EDGES_PER_TASK_SETTING, str(DEFAULT_EDGES_PER_TASK)))
     passes = []
     edges = _simplify(edges.toDF("a", "b"))
     while tasks := math.ceil(edges.count() / edges_per_task):

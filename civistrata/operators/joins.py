@@ -12,17 +12,30 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 FIELD_OVERHEAD_BYTES = 16
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Measure a checkpointed or stored frame, and mark it for a broadcast join if it is small, else a shuffle join."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + FIELD_OVERHEAD_BYTES * len(df.columns)
+    [(size,)] = df.agg(F.sum(row_bytes)).collect()
+    return F.broadcast(df) if (size or 0) <= limit else df.hint("merge")
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute and measure ``df``, then mark it for a broadcast join if it is small and a shuffle join if not.
+    """Compute ``df`` once, and have it :func:`measured`.
 
     The checkpoint matters in the large case too: adaptive execution splits a hot key of the other side only when
     both sides come straight from a shuffle, which an aggregate on the join key does not.
     """
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    stored = checkpointed(df)
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + FIELD_OVERHEAD_BYTES * len(df.columns)
-    [(size,)] = stored.agg(F.sum(row_bytes)).collect()
-    return F.broadcast(stored) if (size or 0) <= limit else stored.hint("merge")
+    return measured(checkpointed(df))
+
+
+def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """A left join in which the rows without a ``key`` go around the shuffle instead of meeting in one task.
+
+    ``rows`` is read twice, so it should be checkpointed or stored.
+    """
+    known = rows.where(F.col(key).isNotNull()).join(values, key, "left")
+    return known.unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -93,12 +93,17 @@ def _reach_cubes(visits: DataFrame, members: DataFrame, radius: float, span: int
     return reached.where(in_time & touches).select("point", "cell", "size", "latest", whole.alias("whole"))
 
 
-def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CROWD) -> Neighbours:
+def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CROWD, apart: bool = False) -> Neighbours:
     """Find the points of the same kind within ``radius`` metres and at most ``span`` time units before each point.
 
     ``points`` is checkpointed or stored and has one struct column ``point``: a unique ``id``, ``kind``, a whole-number
-    ``time``, and ``x``, ``y`` and ``z``. ``crowd`` only chooses the method for a cell, never the result.
+    ``time``, and ``x``, ``y`` and ``z``. ``crowd`` only chooses the method for a cell, never the result. With
+    ``apart``, neighbours within a point's own :func:`clique` are neither searched nor reported.
     """
+
+    def is_wanted(other: str) -> Column:
+        return clique("point", radius, span) != clique(other, radius, span) if apart else F.lit(True)
+
     members = points.toDF("other").withColumn("cell", _home("other", FIRST_RADII * radius, FIRST_SPANS * span))
     visits = _first_visits(points, radius, span)
     candidates, covers, split_members = [], [], []
@@ -112,7 +117,8 @@ def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CR
         candidates.append(_meet(visits.join(crowded, "cell", "left_anti"), members.join(crowded, "cell", "left_anti")))
         members = members.join(crowded, "cell", "left_semi").withColumnRenamed("cell", "parent")
         members = checkpointed(members.withColumn("cell", _home("other", side, span)))
-        reached = checkpointed(_reach_cubes(visits, members, radius, span, is_last=side < SMALLEST_SIDE_METRES))
+        reached = _reach_cubes(visits, members, radius, span, is_last=side < SMALLEST_SIDE_METRES)
+        reached = checkpointed(reached.where(is_wanted("latest")))
         members, visits = members.drop("parent"), reached.where("NOT whole").select("point", "cell")
         covers.append(reached.where("whole").drop("whole"))
         split_members.append(members)
@@ -122,6 +128,7 @@ def find_neighbours(points: DataFrame, radius: float, span: int, crowd: int = CR
     is_near = _within(radius, [point[axis] - other[axis] for axis in AXES])
     is_recent = (point["time"] - other["time"]).between(0, span)
     pairs = reduce(DataFrame.unionByName, candidates).where(is_recent & is_near & (point["id"] != other["id"]))
+    pairs = pairs.where(is_wanted("other"))
     if not covers:
         return Neighbours(pairs, None, None)
     return Neighbours(pairs, *(reduce(DataFrame.unionByName, parts) for parts in (covers, split_members)))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.functions.geo import USABLE_COORDINATES_SQL, chord_metres, has_usable_coordinates, position_in_space
-from civistrata.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros
+from civistrata.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, span_start
 from civistrata.operators.components import with_component
-from civistrata.operators.joins import broadcast_if_small
+from civistrata.operators.joins import broadcast_if_small, look_up
 from civistrata.operators.proximity import CROWD, Neighbours, clique, find_neighbours
 from civistrata.operators.running import min_before, ordered_groups, sum_before
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
@@ -83,6 +83,13 @@ def earlier_reports(
     )
 
 
+def _first_and_last(points: DataFrame, span: int) -> DataFrame:
+    """Of the points at one spot in one time slot, the first and the last: whatever is near any is near one of these."""
+    ends = F.array_distinct(F.array(F.min_by("point", "point.time"), F.max_by("point", "point.time")))
+    spots = points.groupBy("point.kind", "point.x", "point.y", "point.z", span_start(F.col("point.time"), span))
+    return checkpointed(spots.agg(ends.alias("ends")).select(F.explode("ends").alias("point")))
+
+
 def group_incidents(
     silver: DataFrame, metres: float = NEAR_METRES, hours: int = NEAR_HOURS, crowd: int = CROWD
 ) -> DataFrame:
@@ -97,7 +104,7 @@ def group_incidents(
         return clique(point, radius, span).cast("string")
 
     reports = _reports(silver)
-    near = find_neighbours(reports.select("point").dropna(), radius, span, crowd)
+    near = find_neighbours(_first_and_last(reports.select("point").dropna(), span), radius, span, crowd, apart=True)
     links = near.pairs if near.covers is None else near.pairs.union(
         near.covers.where(F.col("latest.time") >= F.col("point.time") - span).select("point", "latest")
     )
@@ -109,7 +116,7 @@ def group_incidents(
     nodes = checkpointed(with_component(nodes, "node", edges))
     incidents = nodes.groupBy("component").agg(F.min("first_key").alias("incident_key"), F.sum("size").alias("reports"))
     shared = nodes.join(broadcast_if_small(incidents.where("reports > 1")), "component")
-    return reports.join(broadcast_if_small(shared.select("node", "incident_key", "reports")), "node", "left").select(
+    return look_up(reports, broadcast_if_small(shared.select("node", "incident_key", "reports")), "node").select(
         KEY, F.coalesce("incident_key", KEY).alias("incident_key"), F.coalesce("reports", F.lit(1)).alias("reports")
     )
 

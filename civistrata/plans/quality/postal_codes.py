@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.functions.text import is_zip_code, matches
-from civistrata.operators.joins import broadcast_if_small
+from civistrata.operators.joins import broadcast_if_small, look_up
 from civistrata.operators.ranking import majority
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
 from civistrata.plans.quality.repairs import PLACEHOLDER_ZIP
@@ -25,10 +25,9 @@ def repair_postal_codes(silver: DataFrame) -> DataFrame:
     )
     lot_codes = majority(requests.dropna(subset=["bbl", "code"]), "bbl", "code").select("bbl", "winner")
     source = F.when(F.col("code").isNotNull(), "text").when(F.col("winner").isNotNull(), "lot").otherwise("none")
-    return (
-        requests.where(F.col("code").isNull() | ~is_zip_code("incident_zip"))
-        .join(broadcast_if_small(lot_codes), "bbl", "left")
-        .select(KEY, "incident_zip", F.coalesce("code", "winner").alias("repaired_zip"), source.alias("source"))
+    damaged = requests.where(F.col("code").isNull() | ~is_zip_code("incident_zip"))
+    return look_up(damaged, broadcast_if_small(lot_codes), "bbl").select(
+        KEY, "incident_zip", F.coalesce("code", "winner").alias("repaired_zip"), source.alias("source")
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from civistrata.functions.geo import USABLE_COORDINATES_SQL, has_usable_coordinates
 from civistrata.functions.text import has_status, is_blank, is_zip_code
-from civistrata.operators.joins import broadcast_if_small
 from civistrata.plans.layers.lake import new_lake
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
 from civistrata.schema import KEY
@@ -17,7 +16,7 @@ from civistrata.sources.table import Table
 def with_known_borough(requests: DataFrame, boards: DataFrame) -> DataFrame:
     """Add ``known_borough``: whether the request's borough is that of some community board."""
     boroughs = boards.select("borough", F.lit(True).alias("known_borough")).distinct()
-    flagged = requests.join(broadcast_if_small(boroughs), "borough", "left")
+    flagged = requests.join(boroughs, "borough", "left")
     return flagged.select(*requests.columns, F.col("known_borough").isNotNull().alias("known_borough"))
 
 
