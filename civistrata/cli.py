@@ -4,33 +4,41 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civistrata.plans.analyses import ANALYSES, run_analysis
 from civistrata.plans.layers.bronze import build_bronze, build_bronze_from_portal
 from civistrata.plans.layers.gold import GOLD_TABLES, build_gold
 from civistrata.plans.layers.inspection import preview_layers
-from civistrata.plans.layers.lake import Lake
-from civistrata.plans.layers.outcome import Outcome, Status
+from civistrata.plans.layers.lake import RAW_FILE_NAME, Lake
+from civistrata.plans.layers.outcome import Outcome, Status, report_missing
 from civistrata.plans.layers.rebuild import layer_tables, rebuild
 from civistrata.plans.layers.samples import write_first_requests, write_stratified_sample
 from civistrata.plans.layers.silver import build_silver
+from civistrata.plans.layers.star import load_star
 from civistrata.plans.maintenance.backfill import backfill_year
 from civistrata.plans.maintenance.compaction import compact
 from civistrata.plans.maintenance.file_loads import append_new_files
 from civistrata.plans.maintenance.gold_refresh import refresh_gold
+from civistrata.plans.maintenance.refresh import refresh_layers
 from civistrata.plans.maintenance.upsert import apply_updates
 from civistrata.plans.quality.export_checks import load_with_quarantine
 from civistrata.plans.quality.reconciliation import reconcile
 from civistrata.plans.reports.dashboard import read_chart
 from civistrata.session import get_spark
+from civistrata.sources.files import Location
 from civistrata.sources.line_archive import read_lines
 from civistrata.sources.table import Table
 from civistrata.streaming.layers import watch_exports
 
-LAYER_PATHS = ("raw", "bronze", "silver", "gold")
-# Enough lines to print a century of months.
-SHOWN_LINES = 1200
+LAKE_OPTIONS = {
+    "raw": "the folder that append and watch look into (default: ROOT/raw)",
+    "raw_file": f"the file, folder or glob that bronze is built from (default: RAW/{RAW_FILE_NAME})",
+    "bronze": "default: ROOT/bronze",
+    "silver": "default: ROOT/silver",
+    "gold": "default: ROOT/gold",
+    "file_format": "the format that layers are built in, such as orc (default: the one they have, or parquet)",
+}
 
 # A command may return an exit status.
 Command = Callable[[SparkSession, Lake, Namespace], int | None]
@@ -45,26 +53,31 @@ def _announce(outcomes: Iterable[Outcome], args: Namespace) -> int:
     return status
 
 
+def _print_all(table: DataFrame) -> None:
+    table.show(table.count(), truncate=False)
+
+
 def _bronze(spark: SparkSession, lake: Lake, args: Namespace) -> int:
-    """Replace bronze by the raw CSV files."""
+    """Replace bronze by the raw CSV file."""
     if args.portal:
-        return _announce([build_bronze_from_portal(spark, lake.raw, lake.bronze)], args)
-    return _announce([build_bronze(spark, lake.raw, lake.bronze, dict(args.csv_option))], args)
+        return _announce([build_bronze_from_portal(spark, lake.raw_file, lake.bronze, lake.file_format)], args)
+    outcome = build_bronze(spark, lake.raw_file, lake.bronze, dict(args.csv_option), file_format=lake.file_format)
+    return _announce([outcome], args)
 
 
 def _silver(spark: SparkSession, lake: Lake, args: Namespace) -> int:
     """Replace silver by the cleaned bronze rows."""
-    return _announce([build_silver(spark, lake.bronze, lake.silver)], args)
+    return _announce([build_silver(spark, lake.bronze, lake.silver, lake.file_format, args.require)], args)
 
 
 def _gold(spark: SparkSession, lake: Lake, args: Namespace) -> int:
     """Replace both gold tables by monthly counts of silver."""
-    return _announce(build_gold(spark, lake.silver, lake.gold), args)
+    return _announce(build_gold(spark, lake.silver, lake.gold, file_format=lake.file_format), args)
 
 
 def _rebuild(spark: SparkSession, lake: Lake, args: Namespace) -> int:
     """Build bronze, silver and gold in order."""
-    return _announce(rebuild(spark, lake, args.run_id, dict(args.csv_option)), args)
+    return _announce(rebuild(spark, lake, args.run_id, dict(args.csv_option), args.require), args)
 
 
 def _report(spark: SparkSession, lake: Lake, args: Namespace) -> None:
@@ -75,7 +88,7 @@ def _report(spark: SparkSession, lake: Lake, args: Namespace) -> None:
             chart.coalesce(1).write.csv(f"{args.out}/{name}", header=True, escape='"')
         else:
             print(name)
-            chart.show(SHOWN_LINES, truncate=False)
+            _print_all(chart)
 
 
 def _preview(spark: SparkSession, lake: Lake, args: Namespace) -> None:
@@ -92,14 +105,18 @@ def _sample(spark: SparkSession, lake: Lake, args: Namespace) -> None:
         write_first_requests(bronze, args.out, args.rows)
 
 
-def _quarantine(spark: SparkSession, lake: Lake, args: Namespace) -> None:
+def _quarantine(spark: SparkSession, lake: Lake, args: Namespace) -> int:
     """Replace bronze by the well-formed raw lines, and set the others aside."""
-    load_with_quarantine(read_lines(spark, lake.raw), Table(spark, lake.bronze), Table(spark, lake.path("quarantine")))
+    if not Location(spark, lake.raw_file).has_files():
+        return _announce([report_missing("bronze", lake.raw_file)], args)
+    bronze, quarantine = (Table(spark, path, lake.file_format) for path in (lake.bronze, lake.path("quarantine")))
+    load_with_quarantine(read_lines(spark, lake.raw_file), bronze, quarantine)
+    return 0
 
 
 def _append(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     """Append the raw files that haven't been loaded yet to bronze."""
-    append_new_files(spark, lake.raw, Table(spark, lake.bronze), Table(spark, lake.path("loaded_files")))
+    append_new_files(spark, lake.raw, Table(spark, lake.bronze, lake.file_format))
 
 
 def _watch(spark: SparkSession, lake: Lake, args: Namespace) -> None:
@@ -107,9 +124,19 @@ def _watch(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     watch_exports(spark, lake, args.every).awaitTermination()
 
 
+def _refresh(spark: SparkSession, lake: Lake, args: Namespace) -> None:
+    """Carry what was added to bronze through silver to gold."""
+    refresh_layers(spark, lake)
+
+
+def _star(spark: SparkSession, lake: Lake, args: Namespace) -> None:
+    """Publish silver below ROOT/star as a fact table with three dimensions."""
+    load_star(Table(spark, lake.silver).read(), lake.path("star"))
+
+
 def _upsert(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     """Merge a delivery of the change feed into silver, and refresh gold."""
-    apply_updates(spark, lake, Table(spark, args.updates).read())
+    apply_updates(spark, lake, Table(spark, args.updates).read(), replay=args.replay)
     refresh_gold(spark, lake)
 
 
@@ -121,13 +148,13 @@ def _backfill(spark: SparkSession, lake: Lake, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     """Merge silver's small files."""
-    compact(Table(spark, lake.silver)).orderBy("year", "month").show(SHOWN_LINES)
+    _print_all(compact(Table(spark, lake.silver)).orderBy("year", "month"))
 
 
 def _reconcile(spark: SparkSession, lake: Lake, args: Namespace) -> int:
     """Account for every bronze row; the exit status is 1 if a month doesn't balance."""
     account = reconcile(spark, lake)
-    account.orderBy("year", "month").show(SHOWN_LINES)
+    _print_all(account.orderBy("year", "month"))
     return 0 if account.where("NOT balanced").isEmpty() else 1
 
 
@@ -137,7 +164,7 @@ def _analyse(spark: SparkSession, lake: Lake, args: Namespace) -> int:
 
 
 def _export(spark: SparkSession, lake: Lake, args: Namespace) -> None:
-    """Copy a table's current rows to a new folder, for other tools."""
+    """Copy a table's current rows to a new folder, in any format."""
     table = layer_tables(spark, lake).get(args.table) or Table(spark, lake.path(args.table))
     table.export(args.out, args.format)
 
@@ -151,8 +178,8 @@ def _parser() -> ArgumentParser:
     settings = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--root", default="data", help="the folder that holds the layers (default: data)")
-    for layer in LAYER_PATHS:
-        shared.add_argument(f"--{layer}", help=f"default: ROOT/{layer}")
+    for option, meaning in LAKE_OPTIONS.items():
+        shared.add_argument(f"--{option.replace('_', '-')}", help=meaning)
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
     shared.add_argument("--conf", help="a Spark setting", **settings)
     shared.add_argument("--strict", action="store_true", help="exit with status 1 if a layer's input is missing")
@@ -170,7 +197,8 @@ def _parser() -> ArgumentParser:
     bronze.add_argument("--portal", action="store_true", help="the raw files are portal downloads")
     for command in (everything, bronze):
         command.add_argument("--csv-option", help="an option for Spark's CSV reader", **settings)
-    add("silver", _silver)
+    for command in (everything, add("silver", _silver)):
+        command.add_argument("--require", help="an SQL condition; a silver row that fails it stops the job")
     add("gold", _gold)
     report = add("report", _report)
     report.add_argument("--places", type=int, default=3, help="leaders per year (default: 3)")
@@ -184,7 +212,11 @@ def _parser() -> ArgumentParser:
     add("quarantine", _quarantine)
     add("append", _append)
     add("watch", _watch).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-    add("upsert", _upsert).add_argument("updates", help="Parquet files of the change feed")
+    add("refresh", _refresh)
+    add("star", _star)
+    upsert = add("upsert", _upsert)
+    upsert.add_argument("updates", help="Parquet files of the change feed")
+    upsert.add_argument("--replay", action="store_true", help="also apply updates merged before the last rebuild")
     add("backfill", _backfill).add_argument("year", type=int)
     add("compact", _compact)
     add("reconcile", _reconcile)
@@ -201,5 +233,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("civistrata").setLevel(logging.INFO)
-    lake = Lake.under(args.root, **{layer: path for layer in LAYER_PATHS if (path := getattr(args, layer))})
+    lake = Lake.under(args.root, **{option: value for option in LAKE_OPTIONS if (value := getattr(args, option))})
     return args.run(get_spark(master=args.master, settings=dict(args.conf)), lake, args) or 0

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Every partition hands its own first rows to the last task, so their number must not grow with the table.
-MAX_TOP_PARTITIONS = 4096
+# The most tasks whose first rows meet in one place; more than that are merged in two steps.
+MERGE_WIDTH = 256
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
@@ -18,9 +18,26 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return ranked.where(F.col("rank") <= places)
 
 
-def first_rows(df: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:
-    """The first ``rows`` rows by ``order``, found with a heap per partition instead of a sort."""
-    return df.coalesce(MAX_TOP_PARTITIONS).orderBy(*order).limit(rows)
+def _smallest(df: DataFrame, columns: Sequence[str], rows: int, merge_width: int | None) -> DataFrame:
+    order = [F.asc_nulls_last(name) for name in columns]
+    if merge_width:
+        lanes = df.withColumn("_lane", F.spark_partition_id() % merge_width)
+        df = top_per_group(lanes, ["_lane"], order, rows).select(*df.columns)
+    return df.orderBy(*order).limit(rows)
+
+
+def first_rows(df: DataFrame, columns: Sequence[str], rows: int, merge_width: int = MERGE_WIDTH) -> DataFrame:
+    """The first ``rows`` rows of a stored table, ascending by ``columns`` with nulls last.
+
+    The leading column alone shows how far those rows reach. That bound is pushed into the scan of the whole rows, which
+    then skips most files unread. If the rows reach into the nulls, there is no bound.
+    """
+    leading = df.select(columns[0])
+    width = merge_width if leading.rdd.getNumPartitions() > merge_width else None
+    values = [value for (value,) in _smallest(leading, columns[:1], rows, width).collect()]
+    if values and values[-1] is not None:
+        df = df.where(F.col(columns[0]) <= values[-1])
+    return _smallest(df, columns, rows, width)
 
 
 def most_frequent(value: str, count: str) -> Column:

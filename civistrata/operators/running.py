@@ -97,3 +97,8 @@ def ordered_groups(
     sliced = checkpointed(ranged)
     openers = sliced.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("_group")).select("_group")
     return OrderedGroups(sliced, openers, keys, order)
+
+
+def numbered(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``: each row's place by ``order``, from 0. No task sees all rows."""
+    return ordered_groups(df, [], order).with_preceding(**{name: sum_before(F.lit(1))}).rows

@@ -1,10 +1,10 @@
-"""Bronze: every record of the raw files, typed but otherwise as delivered."""
+"""Bronze: every record of the raw files, typed but otherwise as delivered, with the name of its file."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civistrata.plans.layers.lake import lake_with_exports, new_lake
+from civistrata.plans.layers.lake import lake_with_exports, mark_delivered, new_lake
 from civistrata.plans.layers.outcome import Outcome, report_missing, report_table
 from civistrata.schema import NUMBER_COLUMNS, REQUEST_COLUMNS, TIMESTAMP_COLUMNS
 from civistrata.sources.datasets import read_dataset
@@ -21,37 +21,41 @@ def build_bronze(
     bronze_path: str,
     csv_options: Mapping[str, str] | None = None,
     notes: Notes | None = None,
+    file_format: str | None = None,
 ) -> Outcome:
     """Replace the bronze table by the export files at ``raw_path``: a file, a folder or a glob."""
-    if not Location(spark, raw_path).exists():
+    if not Location(spark, raw_path).has_files():
         return report_missing("bronze", raw_path)
-    bronze = Table(spark, bronze_path)
-    bronze.overwrite(read_exports(spark, raw_path, csv_options).drop("file_name"), notes=notes)
+    bronze = Table(spark, bronze_path, file_format)
+    bronze.overwrite(read_exports(spark, raw_path, csv_options), notes=notes)
     return report_table("bronze", bronze)
 
 
-def build_bronze_from_portal(spark: SparkSession, downloads_path: str, bronze_path: str) -> Outcome:
+def build_bronze_from_portal(
+    spark: SparkSession, downloads_path: str, bronze_path: str, file_format: str | None = None
+) -> Outcome:
     """Replace the bronze table by the portal downloads at ``downloads_path``, whatever their column layouts."""
-    if not Location(spark, downloads_path).exists():
+    if not Location(spark, downloads_path).has_files():
         return report_missing("bronze", downloads_path)
-    bronze = Table(spark, bronze_path)
+    bronze = Table(spark, bronze_path, file_format)
     bronze.overwrite(read_downloads(spark, downloads_path))
     return report_table("bronze", bronze)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table after loading the archived export files."""
+    """The requests in bronze after loading the archived export files."""
     lake = lake_with_exports(spark, data_dir)
-    build_bronze(spark, lake.raw, lake.bronze)
-    return Table(spark, lake.bronze).read()
+    build_bronze(spark, lake.raw_file, lake.bronze)
+    return Table(spark, lake.bronze).read().drop("file_name")
 
 
 def portal_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table after loading the archived portal downloads."""
+    """The requests in bronze after loading the archived portal downloads."""
     lake = new_lake(spark)
     restore_downloads(read_dataset(spark, data_dir, "portal_lines"), lake.raw)
+    mark_delivered(spark, lake)
     build_bronze_from_portal(spark, lake.raw, lake.bronze)
-    return Table(spark, lake.bronze).read()
+    return Table(spark, lake.bronze).read().drop("file_name")
 
 
 ISO_TIME_SQL = (

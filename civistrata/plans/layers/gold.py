@@ -20,13 +20,17 @@ def monthly_counts(silver: DataFrame, category: str) -> DataFrame:
     return silver.groupBy(category, *PERIOD).count()
 
 
-def gold_table(spark: SparkSession, gold_path: str, name: str) -> Table:
+def gold_table(spark: SparkSession, gold_path: str, name: str, file_format: str | None = None) -> Table:
     """The stored gold table of that name."""
-    return Table(spark, f"{gold_path}/{name}")
+    return Table(spark, f"{gold_path}/{name}", file_format)
 
 
 def build_gold(
-    spark: SparkSession, silver_path: str, gold_path: str, names: Iterable[str] = tuple(GOLD_TABLES)
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    names: Iterable[str] = tuple(GOLD_TABLES),
+    file_format: str | None = None,
 ) -> list[Outcome]:
     """Replace the gold tables by counts of the stored silver table.
 
@@ -39,7 +43,7 @@ def build_gold(
     requests = silver.read(version)
     outcomes = []
     for name in names:
-        table = gold_table(spark, gold_path, name)
+        table = gold_table(spark, gold_path, name, file_format)
         table.overwrite(monthly_counts(requests, GOLD_TABLES[name]), notes={SOURCE_VERSION: version})
         outcomes.append(report_table(name, table))
     return outcomes

@@ -25,7 +25,7 @@ def preview_layers(spark: SparkSession, lake: Lake, rows: int = 10) -> DataFrame
     """The first ``rows`` rows of stored bronze and silver, with their ``layer`` and ``position``."""
     tables, order = layer_tables(spark, lake), table_order()
     bronze, silver = (
-        first_rows(tables[layer].read(), order, rows).withColumn("layer", F.lit(layer))
+        first_rows(tables[layer].read(), REQUEST_COLUMNS, rows).withColumn("layer", F.lit(layer))
         for layer in ("bronze", "silver")
     )
     position = F.row_number().over(Window.partitionBy("layer").orderBy(*order))
@@ -52,7 +52,7 @@ def rows_per_period(spark: SparkSession, lake: Lake, outcomes: Iterable[Outcome]
 def notebook_layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze and silver from the archived export files and show ten rows of each."""
     lake = lake_with_exports(spark, data_dir)
-    build_bronze(spark, lake.raw, lake.bronze)
+    build_bronze(spark, lake.raw_file, lake.bronze)
     build_silver(spark, lake.bronze, lake.silver)
     return preview_layers(spark, lake)
 

@@ -1,44 +1,73 @@
 """Where the layers are stored."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from civistrata.session import work_folder
 from civistrata.sources.datasets import dataset_path, read_dataset
+from civistrata.sources.files import Location
 from civistrata.sources.line_archive import restore_exports
 
+RAW_FILE_NAME = "service_requests.csv"
+
 
 @dataclass(frozen=True)
 class Lake:
-    """The paths of the raw export files, the bronze and silver tables, and the folder of gold tables."""
+    """The paths of the raw input, the bronze and silver tables, and the folder of gold tables.
+
+    A rebuild reads ``raw_file`` and nothing else; it may also name a folder or a glob. Incremental loads take whatever
+    arrives in the folder ``raw``. Layers are built in ``file_format``, or else in the one they have, or as Parquet.
+    """
 
     root: str
     raw: str
+    raw_file: str
     bronze: str
     silver: str
     gold: str
+    file_format: str | None = None
 
     @classmethod
-    def under(cls, root: str, **paths: str) -> "Lake":
-        """The standard layout below ``root``; keywords move single layers elsewhere."""
+    def under(cls, root: str, **settings: str) -> "Lake":
+        """The standard layout below ``root``; keywords move single layers elsewhere or choose the format."""
         root = str(root).rstrip("/")
-        return replace(cls(root, f"{root}/raw", f"{root}/bronze", f"{root}/silver", f"{root}/gold"), **paths)
+        settings = {name: f"{root}/{name}" for name in ("raw", "bronze", "silver", "gold")} | settings
+        return cls(root, **{"raw_file": f"{settings['raw']}/{RAW_FILE_NAME}"} | settings)
 
     def path(self, name: str) -> str:
         """The place for a further table or folder."""
         return f"{self.root}/{name}"
 
 
-def new_lake(spark: SparkSession, **paths: str) -> Lake:
+def new_lake(spark: SparkSession, **settings: str) -> Lake:
     """An empty lake in the shared folder."""
-    return Lake.under(work_folder(spark, "lake"), **paths)
+    return Lake.under(work_folder(spark, "lake"), **settings)
+
+
+def lake_for_exports(spark: SparkSession) -> Lake:
+    """An empty lake whose rebuild reads every file of the raw folder."""
+    root = work_folder(spark, "lake")
+    return Lake.under(root, raw_file=f"{root}/raw")
+
+
+def mark_delivered(spark: SparkSession, lake: Lake) -> None:
+    """Put an empty file into a raw folder that has none: an archive without lines is empty input, not missing input."""
+    raw = Location(spark, lake.raw)
+    if not raw.has_files():
+        raw.add_file("empty.csv", "")
+
+
+def deliver_exports(lines: DataFrame, lake: Lake) -> None:
+    """Add archived export files to the lake's raw folder."""
+    restore_exports(lines, lake.raw)
+    mark_delivered(lines.sparkSession, lake)
 
 
 def lake_with_exports(spark: SparkSession, data_dir: str) -> Lake:
-    """A new lake whose raw folder holds the archived export files."""
-    lake = new_lake(spark)
-    restore_exports(read_dataset(spark, data_dir, "export_lines"), lake.raw)
+    """A new lake whose raw input is the archived export files."""
+    lake = lake_for_exports(spark)
+    deliver_exports(read_dataset(spark, data_dir, "export_lines"), lake)
     return lake
 
 

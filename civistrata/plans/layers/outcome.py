@@ -40,7 +40,7 @@ def report_table(layer: str, table: Table, status: Status = Status.BUILT) -> Out
 
 def report_missing(layer: str, input_path: str) -> Outcome:
     """Log that a layer has no input."""
-    log.warning("%s: %s does not exist, nothing written", layer, input_path)
+    log.warning("%s: no input at %s, nothing written", layer, input_path)
     return Outcome(layer, Status.MISSING_INPUT)
 
 

@@ -21,12 +21,16 @@ def layer_tables(spark: SparkSession, lake: Lake) -> dict[str, Table]:
 
 
 def rebuild(
-    spark: SparkSession, lake: Lake, run_id: str | None = None, csv_options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    lake: Lake,
+    run_id: str | None = None,
+    csv_options: Mapping[str, str] | None = None,
+    require: str | None = None,
 ) -> list[Outcome]:
     """Build every layer from the stored one before it, and report each table's outcome and row count.
 
     A rebuild with a ``run_id``, such as the day it is scheduled for, can be resumed: called again with the same id,
-    it keeps the tables that the stopped attempt finished and builds the rest.
+    it keeps the tables that the stopped attempt finished and builds the rest. For ``require``, see ``build_silver``.
     """
     tables = layer_tables(spark, lake)
 
@@ -40,10 +44,14 @@ def rebuild(
     if run_id is not None and tables["bronze"].note(RUN_NOTE) == run_id:
         bronze = kept("bronze")
     else:
-        bronze = build_bronze(spark, lake.raw, lake.bronze, csv_options, {RUN_NOTE: run_id})
-    silver = kept("silver") if is_finished("silver", "bronze") else build_silver(spark, lake.bronze, lake.silver)
+        bronze = build_bronze(spark, lake.raw_file, lake.bronze, csv_options, {RUN_NOTE: run_id}, lake.file_format)
+    if is_finished("silver", "bronze"):
+        silver = kept("silver")
+    else:
+        silver = build_silver(spark, lake.bronze, lake.silver, lake.file_format, require)
     finished = [name for name in GOLD_TABLES if is_finished(name, "silver")]
-    gold = build_gold(spark, lake.silver, lake.gold, [name for name in GOLD_TABLES if name not in finished])
+    unfinished = [name for name in GOLD_TABLES if name not in finished]
+    gold = build_gold(spark, lake.silver, lake.gold, unfinished, lake.file_format)
     return [bronze, silver, *map(kept, finished), *gold]
 
 

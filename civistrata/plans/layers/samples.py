@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from civistrata.operators.joins import broadcast_if_small, join_null_safe
 from civistrata.operators.ranking import first_rows
-from civistrata.plans.layers.inspection import TABLE_ORDER_SQL, table_order
+from civistrata.plans.layers.inspection import TABLE_ORDER_SQL
 from civistrata.plans.layers.silver import SILVER_SQL, to_silver
-from civistrata.schema import KEY
+from civistrata.schema import KEY, REQUEST_COLUMNS
 from civistrata.session import checkpointed, work_folder
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.sample_csv import read_sample, write_sample
@@ -18,7 +18,7 @@ BIN_DIGITS = 3
 
 def write_first_requests(bronze: DataFrame, path: str, rows: int = 1000) -> None:
     """Write the first ``rows`` requests in table order as one CSV file in the new folder ``path``."""
-    write_sample(first_rows(bronze, table_order(), rows).coalesce(1), path)
+    write_sample(first_rows(bronze, REQUEST_COLUMNS, rows).coalesce(1), path)
 
 
 def pick_stratified(silver: DataFrame, one_in: int = 100) -> DataFrame:

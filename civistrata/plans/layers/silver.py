@@ -57,13 +57,23 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
     return newest.drop("_keyless_row")
 
 
-def build_silver(spark: SparkSession, bronze_path: str, silver_path: str) -> Outcome:
-    """Replace the silver table by the cleaned rows of the stored bronze table."""
-    bronze, silver = Table(spark, bronze_path), Table(spark, silver_path)
+def build_silver(
+    spark: SparkSession, bronze_path: str, silver_path: str, file_format: str | None = None, require: str | None = None
+) -> Outcome:
+    """Replace the silver table by the cleaned rows of the stored bronze table.
+
+    ``require`` is an SQL condition that is checked on each row as it is written. The first row that fails it stops the
+    job, and the table stays as it was.
+    """
+    bronze, silver = Table(spark, bronze_path), Table(spark, silver_path, file_format)
     if not bronze.exists():
         return report_missing("silver", bronze_path)
     version = version_number(bronze)
-    silver.overwrite(to_silver(bronze.read(version)), PERIOD, {SOURCE_VERSION: version})
+    rows = to_silver(bronze.read(version)).hint("rebalance", *PERIOD)
+    if require:
+        stop = F.raise_error(F.concat_ws(" ", F.lit("request"), KEY, F.lit(f"does not meet: {require}")))
+        rows = rows.sortWithinPartitions(*PERIOD).withColumn(KEY, F.when(F.expr(require), F.col(KEY)).otherwise(stop))
+    silver.overwrite(rows, PERIOD, {SOURCE_VERSION: version}, balance=False)
     return report_table("silver", silver)
 
 

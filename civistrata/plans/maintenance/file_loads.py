@@ -1,10 +1,15 @@
-"""Incremental bronze: load each delivered export file exactly once."""
+"""Incremental bronze: load each delivered export file exactly once, whichever command meets it first."""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civistrata.operators.joins import broadcast_if_small
 from civistrata.plans.layers.bronze import EXPORT_RECORDS_SQL
 from civistrata.plans.layers.lake import new_lake
+from civistrata.plans.layers.outcome import SOURCE_VERSION, report_missing
+from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.export_csv import list_exports, read_exports
 from civistrata.sources.files import Location, escape_glob
@@ -12,51 +17,95 @@ from civistrata.sources.line_archive import halve_by_name, restore_exports
 from civistrata.sources.table import Table
 
 LOAD_NOTE = "load_no"
+FILES_PER_STEP = 10_000
 
 
-def append_new_files(spark: SparkSession, raw_path: str, bronze: Table, loaded_files: Table) -> int:
-    """Append the files under ``raw_path`` that no earlier run has loaded, and return this run's load number.
+class LoadRecord:
+    """The names of the files in a bronze table, stored beside its rows, each with the number of the load that added it.
 
-    New files are first entered in ``loaded_files`` under the load number. Bronze then takes in every load after the
-    last one it notes, and publishes the rows and the new note together. Wherever a run stops, the next one loads
-    each file once. Bronze rows carry their ``file_name``.
+    Bronze itself has the last word. If it has changed behind the record, because it was rebuilt or because a load
+    stopped between its two writes, the record is made again from bronze's ``file_name`` column. A rebuild is load 0.
+    Opening the record of a missing bronze table creates an empty one.
     """
-    load_no = loaded_files.note(LOAD_NOTE, 0) + 1
-    if Location(spark, raw_path).exists():
-        new_files = list_exports(spark, raw_path)
-    else:
-        new_files = spark.createDataFrame([], "file_name string, path string")
-    if loaded_files.exists():
-        new_files = new_files.join(loaded_files.read(), "file_name", "left_anti")
-    loaded_files.append(new_files.withColumn("load_no", F.lit(load_no)).hint("rebalance"), notes={LOAD_NOTE: load_no})
-
-    pending = loaded_files.read().where(F.col("load_no") > bronze.note(LOAD_NOTE, 0))
-    paths = [escape_glob(path) for (path,) in pending.select("path").collect()]
-    if paths or not bronze.exists():
-        bronze.append(read_exports(spark, paths), notes={LOAD_NOTE: load_no})
-    return load_no
-
-
-def load_summary(bronze: Table, loaded_files: Table) -> DataFrame:
+
+    def __init__(self, bronze: Table):
+        self.bronze, self._table = bronze, Table(bronze.spark, f"{bronze.path}/_loaded_files")
+        if bronze.version() is None:
+            bronze.append(read_exports(bronze.spark, []))
+        state, recorded = bronze.version(), self._table.note(SOURCE_VERSION, 0)
+        self.next_load_no = state.notes.get(LOAD_NOTE, 0) + 1
+        if recorded == state.number:
+            return
+        present = bronze.read().select("file_name", F.lit(self.next_load_no - 1).alias("load_no")).distinct()
+        if recorded < state.base:
+            self._table.overwrite(present, notes={SOURCE_VERSION: state.number})
+        else:
+            self._table.append(self.unloaded(present), notes={SOURCE_VERSION: state.number})
+
+    def files(self) -> DataFrame:
+        """Each ``file_name`` with its ``load_no``."""
+        return self._table.read()
+
+    def unloaded(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files`` whose ``file_name`` is not in bronze."""
+        return files.join(self.files(), "file_name", "left_anti")
+
+    def load(self, requests: DataFrame, files: DataFrame, load_no: int | None = None) -> None:
+        """Append ``requests`` to bronze, and enter the ``files`` that they came from, some perhaps without a record."""
+        load_no = load_no or self.next_load_no
+        self.bronze.append(requests, notes={LOAD_NOTE: load_no})
+        entries = files.select("file_name", F.lit(load_no).alias("load_no")).distinct()
+        self._table.append(entries, notes={SOURCE_VERSION: self.bronze.version().number})
+
+
+def append_new_files(
+    spark: SparkSession, raw_path: str, bronze: Table, load_no: int | None = None, files_per_step: int = FILES_PER_STEP
+) -> None:
+    """Append the files under ``raw_path`` that are not in bronze yet; no other file is opened.
+
+    They are recorded under ``load_no``, such as a scheduler's run number, or else the number after the last load's.
+    Spark's readers take paths as a list, so the files are loaded in steps of about ``files_per_step``.
+    """
+    if not Location(spark, raw_path).has_files():
+        report_missing("bronze", raw_path)
+        return
+    record = LoadRecord(bronze)
+    pending = checkpointed(record.unloaded(list_exports(spark, raw_path)))
+    steps = math.ceil(pending.count() / files_per_step)
+    for step in range(steps):
+        files = pending.where(F.pmod(F.xxhash64("file_name"), F.lit(steps)) == step)
+        paths = [escape_glob(path) for (path,) in files.select("path").collect()]
+        record.load(read_exports(spark, paths), files, load_no)
+
+
+def append_unloaded_rows(bronze: Table, requests: DataFrame) -> None:
+    """Append those of the ``requests``, read from whole files, whose file is not in bronze yet."""
+    record = LoadRecord(bronze)
+    files = broadcast_if_small(record.unloaded(requests.select("file_name").distinct()))
+    if not files.isEmpty():
+        record.load(requests.join(files, "file_name", "left_semi"), files)
+
+
+def load_summary(bronze: Table) -> DataFrame:
     """Each loaded file with its load number, its rows in bronze and the latest creation time among them."""
+    files = LoadRecord(bronze).files()
     contents = (
         bronze.read()
         .groupBy("file_name")
         .agg(F.count("*").alias("bronze_rows"), F.max("created_date").alias("latest_created"))
     )
-    files = loaded_files.read().select("file_name", "load_no").distinct()
     return files.join(contents, "file_name", "left").fillna(0, ["bronze_rows"])
 
 
 def bronze_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of loaded files after two deliveries of the archived exports and a third run with nothing new."""
     lake = new_lake(spark)
-    bronze, loaded_files = Table(spark, lake.bronze), Table(spark, lake.path("loaded_files"))
-    for delivery in halve_by_name(read_dataset(spark, data_dir, "export_lines")):
+    bronze = Table(spark, lake.bronze)
+    for load_no, delivery in enumerate(halve_by_name(read_dataset(spark, data_dir, "export_lines")), 1):
         restore_exports(delivery, lake.raw)
-        append_new_files(spark, lake.raw, bronze, loaded_files)
-    append_new_files(spark, lake.raw, bronze, loaded_files)
-    return load_summary(bronze, loaded_files)
+        append_new_files(spark, lake.raw, bronze, load_no)
+    append_new_files(spark, lake.raw, bronze)
+    return load_summary(bronze)
 
 
 LOADED_FILES_SQL = f"""

@@ -11,6 +11,7 @@ from civistrata.plans.layers.outcome import SOURCE_VERSION
 from civistrata.plans.layers.silver import SILVER_SQL, lake_with_silver
 from civistrata.plans.maintenance.upsert import UPDATED_SILVER_SQL, apply_updates
 from civistrata.schema import PERIOD
+from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Table, partition_name
 
@@ -24,7 +25,7 @@ def refresh_gold(spark: SparkSession, lake: Lake, names: Iterable[str] = tuple(G
     silver = Table(spark, lake.silver)
     current = silver.version().number
     for name in names:
-        table = gold_table(spark, lake.gold, name)
+        table = gold_table(spark, lake.gold, name, lake.file_format)
         reflected = table.note(SOURCE_VERSION)
         if reflected == current:
             continue
@@ -52,7 +53,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published counts before and after the change feed is merged and gold is refreshed."""
     lake = lake_with_silver(spark, data_dir)
     refresh_gold(spark, lake)
-    before = read_gold(spark, lake.gold)
+    before = checkpointed(read_gold(spark, lake.gold))
     apply_updates(spark, lake, read_dataset(spark, data_dir, "request_updates"))
     refresh_gold(spark, lake)
     return compare_counts(before, read_gold(spark, lake.gold))

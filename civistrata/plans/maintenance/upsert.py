@@ -1,4 +1,4 @@
-"""Merging the source's change feed into stored silver."""
+"""Merging the source's change feed, and further bronze rows, into stored silver."""
 
 from datetime import date
 
@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from civistrata.functions.times import wall_clock, with_period
 from civistrata.operators.dedup import greatest_per_key
-from civistrata.operators.merge import merge_rows
+from civistrata.operators.joins import measured
+from civistrata.operators.merge import KeyedLog, merge_greater, merge_rows
 from civistrata.plans.layers.lake import Lake
-from civistrata.plans.layers.silver import SILVER_SQL, lake_with_silver
-from civistrata.schema import KEY, PERIOD
+from civistrata.plans.layers.silver import SILVER_SQL, lake_with_silver, to_silver
+from civistrata.schema import KEY, PERIOD, VERSION_ORDER
 from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Notes, Table
 
-LOG_VERSION_NOTE = "change_log_version"
 SECOND_DELIVERY_FROM = date(2025, 2, 15)
 
 
@@ -30,35 +30,56 @@ def latest_changes(updates: DataFrame) -> DataFrame:
     return greatest_per_key(usable, [KEY], ["update_id"])
 
 
-def apply_updates(spark: SparkSession, lake: Lake, updates: DataFrame, notes: Notes | None = None) -> None:
-    """Insert, replace and delete requests in stored silver, rewriting only the months that they touch.
+def _ledger(silver: Table) -> KeyedLog:
+    """Per key, the greatest ``update_id`` merged so far, and the ``build`` of silver that it was merged into."""
+    return KeyedLog(Table(silver.spark, f"{silver.path}/_merged_updates"), [KEY], ["build", "update_id"])
 
-    Updates pass through a change log that accepts, per key, only what is newer than all it holds. It remembers
-    deletes too, so copies, replays and late older updates have no effect. Silver then catches up with the log and
-    notes how far it got, which also completes a run that stopped between the two steps.
+
+def keys_changed_by_feed(silver: Table) -> DataFrame | None:
+    """The keys that updates have replaced, inserted or deleted since silver was last built; None before any update."""
+    ledger = _ledger(silver).table
+    if not ledger.exists():
+        return None
+    return measured(ledger.read().where(F.col("build") == silver.version().base).select(KEY))
+
+
+def apply_updates(
+    spark: SparkSession, lake: Lake, updates: DataFrame, notes: Notes | None = None, replay: bool = False
+) -> None:
+    """Insert, replace and delete requests in stored silver, rewriting only the months that lose a row.
+
+    A ledger remembers each key's newest update, deletes included, so copies and late older updates have no effect. It
+    outlasts a rebuild, whose export is taken to be newer than what was merged before. If it is not, deliver the updates
+    again with ``replay``. The ledger is written last, so repeating a delivery completes a run that was stopped.
+    """
+    silver = Table(spark, lake.silver)
+    state, ledger = silver.version(), _ledger(silver)
+    if state is None:
+        raise FileNotFoundError(f"there is no silver table at {silver.path} to merge into")
+    columns = {name: kind for name, kind in state.columns.items() if name not in PERIOD}
+    absent = {name: F.lit(None).cast(columns[name]) for name in columns.keys() - set(updates.columns)}
+
+    changes = checkpointed(latest_changes(updates.withColumns(absent).selectExpr("update_id", "change_type", *columns)))
+    if ledger.table.exists():
+        merged = ledger.current(among=changes).where(F.col("build") >= (state.base if replay else 0))
+        merged = merged.select(KEY, F.col("update_id").alias("merged_id"))
+        fresh = changes.join(merged, KEY, "left").where("merged_id IS NULL OR update_id > merged_id")
+        changes = checkpointed(fresh.drop("merged_id"))
+    rows = with_period(changes.where(~is_delete()).selectExpr(*columns))
+    merge_rows(silver, rows, [KEY], PERIOD, changes.where(is_delete()), notes)
+    ledger.add(changes.select(KEY, F.lit(state.base).alias("build"), "update_id"))
+
+
+def merge_versions(silver: Table, bronze_rows: DataFrame, notes: Notes | None = None) -> None:
+    """Merge bronze rows into stored silver: a newer version replaces the stored one, anything else changes nothing.
+
+    What the change feed has done to a request stands until the next rebuild.
     """
-    silver, change_log = Table(spark, lake.silver), Table(spark, lake.path("change_log"))
-    columns = {name: kind for name, kind in silver.read().dtypes if name not in PERIOD}
-    absent = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in updates.columns}
-
-    changes = latest_changes(updates.withColumns(absent).select("update_id", "change_type", *columns))
-    if change_log.exists():
-        logged = change_log.read().select(F.col(KEY).alias("logged_key"), F.col("update_id").alias("logged_id"))
-        changes = changes.join(logged, F.expr(f"logged_key = {KEY} AND logged_id >= update_id"), "left_anti")
-    change_log.append(changes)
-
-    applied, latest = silver.note(LOG_VERSION_NOTE, 0), change_log.version().number
-    pending = change_log.read_written_after(applied)
-    if latest - applied > 1:
-        pending = checkpointed(latest_changes(pending))
-    merge_rows(
-        silver,
-        with_period(pending.where(~is_delete()).select(*columns)),
-        [KEY],
-        PERIOD,
-        deleted=pending.where(is_delete()),
-        notes={**(notes or {}), LOG_VERSION_NOTE: latest},
-    )
+    newest = to_silver(bronze_rows)
+    if (changed := keys_changed_by_feed(silver)) is not None:
+        newest = newest.join(changed, KEY, "left_anti")
+    order = [name for name in VERSION_ORDER if name in newest.columns]
+    merge_greater(silver, checkpointed(newest) if silver.exists() else newest, [KEY], PERIOD, order, notes)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from civistrata.operators.joins import broadcast_if_small
 from civistrata.plans.layers.bronze import EXPORT_RECORDS_SQL
 from civistrata.plans.layers.lake import new_lake
 from civistrata.schema import KEY, NUMBER_COLUMNS, REQUEST_COLUMNS, TIMESTAMP_COLUMNS
-from civistrata.session import checkpointed
+from civistrata.session import checkpointed, stored
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.export_csv import with_fields
 from civistrata.sources.line_archive import record_lines
@@ -52,8 +52,10 @@ def _fault() -> Column:
 def load_with_quarantine(lines: DataFrame, bronze: Table, quarantine: Table) -> QuarantineCounts:
     """Replace ``bronze`` by the well-formed records, and ``quarantine`` by the other lines with a ``reason``."""
     checked = with_fields(record_lines(lines)).withColumn("reason", _fault())
+    faulty_line = F.when(F.col("reason").isNotNull(), F.col("line"))
+    checked = stored(parse_request_fields(checked).withColumn("line", faulty_line), "checked-lines")
     quarantine.overwrite(checked.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"))
-    bronze.overwrite(parse_request_fields(checked.where("reason IS NULL").select(*REQUEST_COLUMNS)))
+    bronze.overwrite(checked.where("reason IS NULL").drop("line_no", "line", "reason"))
     counts = QuarantineCounts(bronze.read().count(), quarantine.read().count())
     log.info("%d lines accepted, %d quarantined", counts.accepted, counts.quarantined)
     return counts
@@ -85,7 +87,7 @@ def load_accepted_files(lines: DataFrame, bronze: Table) -> DataFrame:
     verdicts = checkpointed(check_headers(lines))
     accepted = broadcast_if_small(verdicts.where("accepted").select("file_name"))
     records = with_fields(record_lines(lines.join(accepted, "file_name", "left_semi")))
-    bronze.overwrite(parse_request_fields(records.select(*REQUEST_COLUMNS)))
+    bronze.overwrite(parse_request_fields(records.select("file_name", *REQUEST_COLUMNS)))
     return verdicts
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civistrata.functions.times import year_month
 from civistrata.operators.ranking import top_per_group
-from civistrata.operators.running import ordered_groups, sum_before
+from civistrata.operators.running import numbered
 from civistrata.plans.layers.gold import GOLD_TABLES, gold_of, monthly_counts
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
 from civistrata.schema import PERIOD
@@ -47,9 +47,8 @@ def monthly_leaders(gold: DataFrame, category: str, places: int = PLACES) -> Dat
 
 def sorted_by_count(gold: DataFrame, category: str) -> DataFrame:
     """A whole gold table by descending count, with each row's ``position``; no task sees all of it."""
-    order = [F.desc("count"), category, *PERIOD]
-    numbered = ordered_groups(gold, [], order).with_preceding(ahead=sum_before(F.lit(1))).rows
-    return numbered.select(*gold.columns, (F.col("ahead") + 1).alias("position")).orderBy("position")
+    placed = numbered(gold, [F.desc("count"), category, *PERIOD], "ahead")
+    return placed.select(*gold.columns, (F.col("ahead") + 1).alias("position")).orderBy("position")
 
 
 def top_complaints_sorted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 ``service_requests``  bronze rows: overlapping pulls of the source
 ``request_updates``   the source's change feed
+``agency_updates``    a second change feed, kept by the agencies
 ``export_lines``      raw export files, archived line by line
 ``portal_lines``      portal downloads, archived line by line
 ``community_boards``  districts with their borough, population and boundary

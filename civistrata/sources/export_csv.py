@@ -4,12 +4,16 @@ Fields bind by position, whatever the header says. Missing fields are null, surp
 unreadable date or number becomes null without costing the record its other fields.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from civistrata.functions.parsing import parse_request_fields
+from civistrata.functions.text import is_blank
 from civistrata.schema import REQUEST_COLUMNS, REQUEST_TEXT_SCHEMA
 from civistrata.sources.table import NULL_PARTITION
 
@@ -36,22 +40,54 @@ def export_name() -> Column:
     )
 
 
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Each ``line`` of the files at ``paths``. A line ends at a line feed, with or without a carriage return before."""
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).withColumn("line", line)
+
+
+def runs_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Cut a task's rows where their ``path`` changes, and tell of each run whether it begins a non-empty path."""
+    previous = None
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["path"].dictionary_encode().indices.to_numpy(), prepend=-1))
+        for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+            path = batch["path"][start].as_py()
+            yield batch.slice(start, end - start), bool(path) and path != previous
+            previous = path
+
+
+def _skip_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lines, begins_file in runs_by_file(batches):
+        yield lines.slice(int(begins_file)).drop_columns("path")
+
+
+def _requests(scanned: DataFrame) -> DataFrame:
+    """Only the task with a file's first split skips a header, so files stay splittable and nothing is shuffled."""
+    first_split = F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).otherwise("")
+    lines = scanned.where(~is_blank("line")).select(export_name(), "line", first_split.alias("path"))
+    records = lines.mapInArrow(_skip_headers, "file_name string, line string")
+    return parse_request_fields(with_fields(records).drop("line"))
+
+
 def read_exports(
     spark: SparkSession, paths: str | list[str], csv_options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The requests in the export files at ``paths``, each with its ``file_name``.
 
-    ``csv_options`` go to Spark's CSV reader. ``multiLine`` is off unless asked for, because it keeps Spark from
-    splitting a large file between tasks.
+    Every line after the header is a record, unless it is empty or only spaces. For another dialect, ``csv_options``
+    hand the files to Spark's CSV reader instead, which also skips lines of tabs and ends lines at carriage returns.
     """
-    fields = spark.read.schema(REQUEST_TEXT_SCHEMA).options(**{**EXPORT_OPTIONS, **(csv_options or {})}).csv(paths)
+    if not csv_options:
+        return _requests(scan_lines(spark.read, paths))
+    fields = spark.read.schema(REQUEST_TEXT_SCHEMA).options(**{**EXPORT_OPTIONS, **csv_options}).csv(paths)
     return parse_request_fields(fields.select(export_name(), "*"))
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`read_exports`, for files that keep arriving in ``folder``."""
-    fields = spark.readStream.schema(REQUEST_TEXT_SCHEMA).options(**EXPORT_OPTIONS).csv(folder)
-    return parse_request_fields(fields.select(export_name(), "*"))
+    return _requests(scan_lines(spark.readStream, folder))
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:

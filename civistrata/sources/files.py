@@ -1,7 +1,9 @@
 """Small file operations on whichever Hadoop file system a path belongs to."""
 
+import copy
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,29 +13,58 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def _hadoop_path(self):
+        return self._path_class(self.path)
+
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        vars(child).pop("_hadoop_path", None)
+        return child
 
     def exists(self) -> bool:
-        """Whether anything is stored at the path, which may be a glob."""
-        return bool(self._file_system.globStatus(self._hadoop_path))
+        """Whether anything is stored at the path."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def has_files(self) -> bool:
+        """Whether the path, which may be a glob, is a file or a folder with a file that Spark would read below it."""
+
+        def any_file(statuses, skip_hidden: bool) -> bool:
+            for status in (statuses[index] for index in range(len(statuses or ()))):
+                if not (skip_hidden and _is_hidden(status.getPath().getName())):
+                    if status.isFile() or any_file(self._file_system.listStatus(status.getPath()), True):
+                        return True
+            return False
+
+        return any_file(self._file_system.globStatus(self._hadoop_path), "*" in self.path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without the hidden ones that Spark skips; a file lists itself."""
-        if not self._file_system.exists(self._hadoop_path):
+        if not self.exists():
             return []
         statuses = self._file_system.listStatus(self._hadoop_path)
         names = (statuses[index].getPath().getName() for index in range(len(statuses)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not _is_hidden(name))
+
+    def folders(self, depth: int) -> list[str]:
+        """The relative paths of what lies ``depth`` levels below; at depth 0 that is the empty path."""
+        paths = [[]]
+        for _ in range(depth):
+            paths = [[*path, name] for path in paths for name in (self / "/".join(path)).names()]
+        return ["/".join(path) for path in paths]
 
     def read_text(self) -> str:
         """The content of a small file."""
@@ -45,11 +76,29 @@ class Location:
 
     def add_file(self, name: str, text: str) -> None:
         """Put a new small file into this folder; readers see all of it or nothing."""
-        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        draft = self / f".{uuid.uuid4().hex}"
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._file_system.rename(draft._hadoop_path, target._hadoop_path):
+        draft.move_to(self / name)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder; nothing that exists is ever replaced."""
+        if target.exists():
             raise FileExistsError(target.path)
+        parent = target._hadoop_path.getParent()
+        if not self._file_system.exists(parent):
+            self._file_system.mkdirs(parent)
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+
+    def merge_into(self, target: "Location", depth: int, prefix: str) -> None:
+        """Move the files ``depth`` folders below: whole folders where ``target`` lacks them, else with ``prefix``."""
+        for name in self.names():
+            place = target / (name if depth else prefix + name)
+            if depth and place.exists():
+                (self / name).merge_into(place, depth - 1, prefix)
+            else:
+                (self / name).move_to(place)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from civistrata.functions.text import is_blank
 from civistrata.operators.joins import broadcast_if_small
-from civistrata.operators.running import ordered_groups, sum_before
+from civistrata.operators.running import numbered, ordered_groups, sum_before
 from civistrata.session import checkpointed
-from civistrata.sources.export_csv import export_name
+from civistrata.sources.export_csv import export_name, scan_lines
 
 LINES_PER_PART = 500_000
 
@@ -20,9 +20,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files at ``path``, numbered from 1 within each file."""
     # A split is read in order by one task, so its offset and a counter within the task place a line in its file.
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.text(path).select(export_name(), place.alias("place"), F.col("value").alias("line"))
-    numbered = ordered_groups(lines, ["file_name"], ["place"]).with_preceding(earlier=sum_before(F.lit(1))).rows
-    return numbered.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line")
+    lines = scan_lines(spark.read, path).select(export_name(), place.alias("place"), "line")
+    counted = ordered_groups(lines, ["file_name"], ["place"]).with_preceding(earlier=sum_before(F.lit(1))).rows
+    return counted.select("file_name", (F.col("earlier") + 1).alias("line_no"), "line")
 
 
 def with_header_no(lines: DataFrame) -> DataFrame:
@@ -36,10 +36,19 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return with_header_no(lines).where((F.col("line_no") > F.col("header_no")) & ~is_blank("line")).drop("header_no")
 
 
+def _file_numbers(lines: DataFrame) -> DataFrame:
+    return numbered(lines.select("file_name").distinct(), ["file_name"], "file_no")
+
+
+def with_file_no(lines: DataFrame) -> DataFrame:
+    """Add ``file_no``: the place of the line's file in the order of their names, from 0."""
+    return lines.join(broadcast_if_small(_file_numbers(lines)), "file_name")
+
+
 def halve_by_name(lines: DataFrame) -> list[DataFrame]:
     """Two deliveries of whole files: the first half of the names, leaving an odd one out, and then the rest."""
-    names = lines.select("file_name").distinct()
-    middle = names.orderBy("file_name").offset(names.count() // 2).first()
+    names = _file_numbers(lines)
+    middle = names.where(F.col("file_no") == names.count() // 2).first()
     is_early = F.col("file_name") < (middle.file_name if middle else "")
     return [lines.where(is_early), lines.where(~is_early)]
 
@@ -63,26 +72,28 @@ def restore_downloads(lines: DataFrame, folder: str, records_per_part: int = LIN
     A record can span lines: a line starts one if it isn't empty and an even number of quotes precedes it.
     """
     starts_record = ((F.col("quotes") % 2 == 0) & (F.col("line") != "")).cast("int")
-    numbered = (
+    counted = (
         ordered_groups(lines, ["file_name"], ["line_no"])
         .with_preceding(quotes=sum_before(F.regexp_count("line", F.lit('"'))))
         .with_preceding(earlier_records=sum_before(starts_record))
         .rows.select("file_name", "line_no", "line", (F.col("earlier_records") + starts_record).alias("record_no"))
     )
     part = F.floor(F.greatest(F.col("record_no") - 1, F.lit(0)) / records_per_part)
-    parts = checkpointed(numbered.withColumn("part", part))
+    parts = checkpointed(counted.withColumn("part", part))
     later_parts = parts.where("part > 0").select("file_name", "part").distinct()
     repeated_headers = parts.where("record_no = 1").drop("part").join(later_parts, "file_name")
     _write_parts(parts.unionByName(repeated_headers), folder)
 
 
 def _write_parts(parts: DataFrame, folder: str) -> None:
+    # A reader takes one carriage return at the end for part of the line break, so a line's own needs another after it.
+    line = F.when(F.col("line").endswith("\r"), F.concat("line", F.lit("\r"))).otherwise(F.col("line"))
     # For a text partition column Spark adds a sort of its own, which would discard the order of the lines.
     (
         parts.withColumn("file_name", F.col("file_name").cast("binary"))
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_no")
-        .select("file_name", "part", "line")
+        .select("file_name", "part", line)
         .write.mode("append")
         .partitionBy("file_name", "part")
         .text(folder)

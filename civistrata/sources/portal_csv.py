@@ -3,45 +3,62 @@
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civistrata.functions.parsing import parse_request_fields, parse_us_time
-from civistrata.schema import REQUEST_COLUMNS, REQUEST_TEXT_SCHEMA
+from civistrata.schema import REQUEST_COLUMNS
+from civistrata.sources.export_csv import export_name, runs_by_file, scan_lines
 
 PORTAL_OPTIONS = {"multiLine": "true", "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
+# Room in the parser for the surplus fields of a damaged record, beyond those of the header.
+SURPLUS_FIELDS = 20_480
+BOUND_COLUMNS = ("file_name", *REQUEST_COLUMNS)
 
 
-def read_downloads(spark: SparkSession, path: str, max_columns: int = 96) -> DataFrame:
-    """The requests in the downloads at ``path``, with fields bound to columns by each file's own header.
+def _header_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One more than the commas of each file's first record, which goes on for as long as a quote is open."""
+    for lines, begins_file in runs_by_file(batches):
+        if begins_file:
+            width, quotes, is_open = 1, 0, True
+        for line in lines["line"] if is_open else ():
+            width, quotes = width + line.as_py().count(","), quotes + line.as_py().count('"')
+            if not (is_open := quotes % 2 == 1):
+                yield pa.record_batch({"width": [width]})
+                break
 
-    Absent columns are null and unknown ones are dropped. A header wider than ``max_columns`` fails the read.
 
-    Spark's CSV reader has one layout for all files, so it reads fields by position, header included. A multi-line
-    file is scanned from start to end by one task, where an Arrow step picks its columns without copying them. That
-    is one pass and no shuffle for any number of layouts.
-    """
+def _widest_header(spark: SparkSession, path: str) -> int:
+    openings = scan_lines(spark.read, path).where("_metadata.file_block_start = 0 AND trim(line) <> ''")
+    widths = openings.selectExpr("line", "_metadata.file_path AS path").mapInArrow(_header_widths, "width long")
+    return widths.agg(F.max("width")).first()[0] or 1
+
+
+def _bind_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for records, begins_file in runs_by_file(batches):
+        if begins_file:
+            header = (column[0].as_py() or "" for column in records.columns[2:])
+            names = (re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in header)
+            positions = {name: position for position, name in enumerate(names, 2)} | {"file_name": 1}
+            records = records.slice(1)
+        absent = pa.nulls(len(records), records.column(0).type)
+        fields = [records.column(positions[name]) if name in positions else absent for name in BOUND_COLUMNS]
+        yield pa.RecordBatch.from_arrays(fields, names=list(BOUND_COLUMNS))
+
 
-    def bind_by_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_file, positions = None, {}
-        for batch in batches:
-            files = batch.column("file").dictionary_encode().indices.to_numpy()
-            starts = np.flatnonzero(np.diff(files, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(files)]):
-                records = batch.slice(start, end - start)
-                if records.column("file")[0].as_py() != current_file:
-                    *header, overflow, current_file = (column[0].as_py() for column in records.columns)
-                    if overflow is not None:
-                        raise ValueError(f"{current_file} has more than {max_columns} columns")
-                    names = (re.sub("[^a-z0-9]+", "_", (name or "").lower()).strip("_") for name in header)
-                    positions = {name: position for position, name in enumerate(names)}
-                    records = records.slice(1)
-                absent = pa.nulls(len(records), records.column(0).type)
-                fields = [records.column(positions[name]) if name in positions else absent for name in REQUEST_COLUMNS]
-                yield pa.RecordBatch.from_arrays(fields, names=list(REQUEST_COLUMNS))
-
-    positional = ", ".join(f"field_{position} string" for position in range(max_columns + 1))
-    records = spark.read.schema(positional).options(**PORTAL_OPTIONS).csv(path)
-    fields = records.selectExpr("*", "_metadata.file_path AS file").mapInArrow(bind_by_header, REQUEST_TEXT_SCHEMA)
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """The requests in the downloads at ``path`` with their ``file_name``, bound to columns by each file's own header.
+
+    Absent columns are null and unknown ones are dropped.
+
+    Spark's CSV reader has one layout for all files, so it reads as many fields by position as the widest header has,
+    header included. A multi-line file is scanned from start to end by one task, where an Arrow step picks its columns
+    without copying them. That needs no shuffle for any number of layouts.
+    """
+    width = _widest_header(spark, path)
+    positional = ", ".join(f"field_{position} string" for position in range(width))
+    records = spark.read.schema(positional).options(maxColumns=width + SURPLUS_FIELDS, **PORTAL_OPTIONS).csv(path)
+    placed = records.select(F.col("_metadata.file_path").alias("path"), export_name(), "*")
+    fields = placed.mapInArrow(_bind_by_header, ", ".join(f"{name} string" for name in BOUND_COLUMNS))
     return parse_request_fields(fields, parse_us_time)

@@ -1,19 +1,21 @@
-"""Stored tables: Parquet folders that Spark writes, and a pointer file that says which of them are current.
+"""Stored tables: ordinary folders of Parquet, ORC or other files, which any program can open by their path.
 
-Overwriting a Parquet folder in place destroys the old rows before the new ones are safe. So every write goes to a
-new folder, and a small JSON file is added last::
+Overwriting a folder in place destroys the old rows before the new ones are safe. So Spark writes to a hidden folder, a
+small file then records the change, and only after that are folders renamed into and out of place::
 
-    TABLE/_data/write=ID/year=2024/month=3/part-....parquet
-    TABLE/_versions/00000001.json
+    TABLE/year=2024/month=3/part-....parquet       the current rows, and their only copy
+    TABLE/_staged/ID/                              a write on its way in
+    TABLE/_retired/since=7/year=2024/month=3/      rows that were current from version 7 until they were replaced
+    TABLE/_versions/00000008.json
 
-A job that stops half way has changed nothing, a job can read the table it replaces, and earlier versions stay
-readable. Nothing is ever deleted here; see :meth:`Table.unused_folders`. A table has one writer at a time.
+A job that stops while Spark writes has changed nothing, and renames that a stop cut short are completed when the table
+is next opened here. Nothing is ever deleted; see :meth:`Table.unused_folders`. A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from civistrata.sources.files import Location
 
+DEFAULT_FORMAT = "parquet"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Notes = Mapping[str, Any]
@@ -32,18 +35,22 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table.
+    """One published state of a table; ``base`` is the number of the version that last replaced all rows.
 
-    ``partitions`` maps a partition such as ``year=2024/month=3`` to the writes that hold its rows; the only
-    partition of an unpartitioned table has the empty name. ``notes`` is for jobs to record their progress in the
-    same step as their rows.
+    ``since`` and ``changed`` map a partition such as ``year=2024/month=3`` to the versions that first and last wrote
+    its present rows; the only partition of an unpartitioned table has the empty name. ``notes`` is for jobs to record
+    their progress in the same step as their rows.
     """
 
     number: int
+    base: int
+    file_format: str
     columns: dict[str, str]
     partition_by: list[str]
-    partitions: dict[str, list[str]]
+    since: dict[str, int]
+    changed: dict[str, int]
     notes: dict[str, Any]
+    staged: str | None = None
 
 
 def partition_name(columns: Sequence[str]) -> Column:
@@ -52,17 +59,30 @@ def partition_name(columns: Sequence[str]) -> Column:
     return F.expr(" || '/' || ".join(levels) or "''")
 
 
-def _folders(partitions: Mapping[str, Iterable[str]]) -> set[str]:
-    return {f"{write}/{name}".rstrip("/") for name, writes in partitions.items() for write in writes}
+def in_partitions(columns: Sequence[str], names: Collection[str]) -> Column:
+    """A condition on partition columns alone, so that Spark drops the other folders while planning."""
+    return F.array_contains(F.split(F.lit(",".join(sorted(names))), ","), partition_name(columns))
+
+
+def partitions_of(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """The names of the partitions that the rows belong to."""
+    return [name for (name,) in df.select(*columns).distinct().select(partition_name(columns)).collect()]
+
+
+def _added_in() -> Column:
+    """The version that added a scanned file to a folder that was already there, or else 0."""
+    return F.zeroifnull(F.substring_index("_metadata.file_name", "-", 1).try_cast("long"))
 
 
 class Table:
-    """A table at a path. Plain Parquet and Delta tables from elsewhere can be read through it, but not written."""
+    """A table at a path. Plain folders and Delta tables from elsewhere can be read through it, but not written.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    ``file_format`` goes to Spark's writer when the table is created or overwritten; without it, the format stays.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str | None = None):
+        self.spark, self.file_format = spark, file_format
         self._root = Location(spark, path)
-        self._data = self._root / "_data"
         self._versions = self._root / "_versions"
         self.path = self._root.path
 
@@ -73,7 +93,10 @@ class Table:
     def version(self, number: int | None = None) -> Version | None:
         """The given version, by default the current one; None if nothing has been published."""
         names = self._versions.names() if number is None else [f"{number:08d}.json"]
-        return Version(**json.loads((self._versions / names[-1]).read_text())) if names else None
+        state = Version(**json.loads((self._versions / names[-1]).read_text())) if names else None
+        if state and number is None:
+            self._settle(state)
+        return state
 
     def note(self, name: str, default: Any = None) -> Any:
         """A note of the current version."""
@@ -81,80 +104,77 @@ class Table:
         return current.notes.get(name, default) if current else default
 
     def read(self, version: int | None = None, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the current one, optionally of some partitions only."""
-        state = self.version(version)
-        if state is None:
-            # A Delta table's folder also holds the files of its old versions, which a Parquet scan would pick up.
-            return self.spark.read.load(self.path, "delta" if (self._root / "_delta_log").exists() else "parquet")
-        wanted = state.partitions.keys() if partitions is None else state.partitions.keys() & set(partitions)
-        return self._scan(state, {name: state.partitions[name] for name in wanted})
+        """The rows of a version, by default the current one, optionally of some partitions only.
 
-    def read_written_after(self, version: int) -> DataFrame:
-        """The current rows that were written after ``version``; all of them for version 0."""
-        state, earlier = self.version(), self.version(version).partitions if version else {}
-        added = {name: set(writes).difference(earlier.get(name, ())) for name, writes in state.partitions.items()}
-        return self._scan(state, added)
+        Like any scan of a folder, the result has to be used before the next write replaces those partitions.
+        """
+        current = self.version()
+        if current is None:
+            # A Delta table's folder also holds the files of its old versions, which a Parquet scan would pick up.
+            is_delta = (self._root / "_delta_log").exists()
+            return self.spark.read.load(self.path, "delta" if is_delta else self.file_format or DEFAULT_FORMAT)
+        state = current if version in (None, current.number) else self.version(version)
+        wanted = {name: since for name, since in state.since.items() if partitions is None or name in partitions}
+        in_place = [name for name, since in wanted.items() if current.since.get(name) == since]
+        retired = [f"since={since}/{name}".rstrip("/") for name, since in wanted.items() if name not in in_place]
+
+        existed = F.lit(True) if state is current else _added_in() <= state.number
+        chosen = in_partitions(state.partition_by, in_place) if len(in_place) < len(current.since) else F.lit(True)
+        rows = self._scan(state, self.path, [self.path] if in_place else [], existed & chosen)
+        if not retired:
+            return rows
+        base = f"{self.path}/_retired"
+        folders = sorted({f"{base}/{name.split('/')[0]}" for name in retired})
+        chosen = in_partitions(["since", *state.partition_by], retired)
+        return rows.union(self._scan(state, base, folders, existed & chosen, since="long"))
+
+    def read_appended_after(self, version: int) -> DataFrame:
+        """The current rows of an unpartitioned table that were written after ``version``."""
+        return self._scan(self.version(), self.path, [self.path], _added_in() > version)
 
     def changed_partitions(self, old: int, new: int | None = None) -> list[str]:
         """The partitions whose files differ between two versions."""
-        before, after = self.version(old).partitions, self.version(new).partitions
+        before, after = self.version(old).changed, self.version(new).changed
         return sorted(name for name in before.keys() | after.keys() if before.get(name) != after.get(name))
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Data folders that none of the latest ``keep_versions`` versions needs, leftovers of stopped jobs included."""
-        current = self.version()
+        """Folders that none of the latest ``keep_versions`` versions needs, leftovers of stopped jobs included."""
+        current, staged, retired = self.version(), self._root / "_staged", self._root / "_retired"
+        unused = [(staged / name).path for name in staged.names()]
         if current is None:
-            return [(self._data / write).path for write in self._data.names()]
-        kept = range(max(1, current.number - max(keep_versions, 1) + 1), current.number + 1)
-        used = set().union(*(_folders(self.version(number).partitions) for number in kept))
-        stored = set().union(*(_folders(self._list(write, current.partition_by)) for write in self._data.names()))
-        return [f"{self._data.path}/{folder}" for folder in sorted(stored - used)]
+            return unused
+        kept = range(max(1, current.number - keep_versions + 1), current.number + 1)
+        used = {f"since={since}/{name}".rstrip("/") for n in kept for name, since in self.version(n).since.items()}
+        stored = retired.folders(1 + len(current.partition_by))
+        return unused + [(retired / name).path for name in stored if name not in used]
 
     def overwrite(
         self, df: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None, balance: bool = True
     ) -> None:
         """Replace all rows and notes. Without ``balance`` the files follow the partitioning that ``df`` has."""
-        base = self._accept(df, partition_by)
-        self._publish(base, self._write(self._balance(df, base) if balance else df, base), notes or {})
+        old = self._accept(df, partition_by)
+        fresh = replace(old, base=old.number + 1, file_format=self.file_format or old.file_format, notes={})
+        self._commit(fresh, df, old.since, notes, balance)
 
     def append(self, df: DataFrame, partition_by: Sequence[str] = (), notes: Notes | None = None) -> None:
         """Add rows, and add or update notes."""
-        base = self._accept(df, partition_by)
-        added = self._write(self._balance(df, base), base)
-        grown = {name: base.partitions.get(name, []) + writes for name, writes in added.items()}
-        self._publish(base, base.partitions | grown, {**base.notes, **(notes or {})})
+        self._commit(self._accept(df, partition_by), df, (), notes, balance=True)
 
     def replace_partitions(
         self, df: DataFrame, partitions: Collection[str], notes: Notes | None = None, balance: bool = True
     ) -> None:
-        """Make ``df`` the content of ``partitions``; those it has no rows for leave the table."""
-        base = self._accept(df)
-        written = self._write(self._balance(df, base) if balance else df, base) if partitions else {}
-        if strays := written.keys() - set(partitions):
-            raise ValueError(f"rows for {sorted(strays)} lie outside the partitions to replace in {self.path}")
-        kept = {name: writes for name, writes in base.partitions.items() if name not in partitions}
-        self._publish(base, kept | written, {**base.notes, **(notes or {})})
-
-    def add_notes(self, notes: Notes) -> None:
-        """Publish the current rows again with added or updated notes."""
-        current = self.version()
-        self._publish(current, current.partitions, {**current.notes, **notes})
+        """In one step, take ``partitions`` out of the table and add the rows of ``df``, wherever they belong."""
+        self._commit(self._accept(df), df, partitions, notes, balance)
 
-    def export(self, path: str, file_format: str = "parquet") -> None:
-        """Copy the current rows to a new folder that other tools can read, keeping the partition columns."""
+    def export(self, path: str, file_format: str = DEFAULT_FORMAT) -> None:
+        """Copy the current rows to a new folder in any format that the session can write."""
         current = self.version()
         self.read().write.save(path, file_format, partitionBy=current.partition_by if current else None)
 
-    def _scan(self, state: Version, partitions: Mapping[str, Iterable[str]]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in state.columns.items())
-        writes = sorted(set().union(*partitions.values()))
-        reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self._data.path)
-        rows = reader.parquet(*(f"{self._data.path}/{write}" for write in writes))
-        if state.partition_by:
-            # A condition on partition columns alone, so Spark drops the other folders while planning.
-            folders = F.split(F.lit(",".join(sorted(_folders(partitions)))), ",")
-            rows = rows.where(F.array_contains(folders, partition_name(["write", *state.partition_by])))
-        return rows.selectExpr(*(f"`{name}`" for name in state.columns))
+    def _scan(self, state: Version, base: str, folders: list[str], condition: Column, **more: str) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in (state.columns | more).items())
+        rows = self.spark.read.load(folders, state.file_format, schema, basePath=base)
+        return rows.where(condition).selectExpr(*(f"`{name}`" for name in state.columns))
 
     def _accept(self, df: DataFrame, partition_by: Sequence[str] | None = None) -> Version:
         """The version that a write of ``df`` builds on, after checking that the rows fit it."""
@@ -162,29 +182,52 @@ class Table:
         if current is None:
             if self._root.names():
                 raise FileExistsError(f"{self.path} holds files that were not written as a table")
-            return Version(0, dict(df.dtypes), list(partition_by or ()), {}, {})
+            file_format = self.file_format or DEFAULT_FORMAT
+            return Version(0, 1, file_format, dict(df.dtypes), list(partition_by or ()), {}, {}, {})
         if differences := set(df.dtypes) ^ set(current.columns.items()):
             raise SchemaMismatch(f"the rows and the table {self.path} differ in {sorted(differences)}")
         if partition_by is not None and list(partition_by) != current.partition_by:
             raise SchemaMismatch(f"{self.path} is partitioned by {current.partition_by}, not {list(partition_by)}")
         return current
 
-    @staticmethod
-    def _balance(df: DataFrame, base: Version) -> DataFrame:
-        """Gather small partitions into one file each, and let adaptive execution split the large ones."""
-        return df.hint("rebalance", *base.partition_by) if base.partition_by else df
-
-    def _write(self, df: DataFrame, base: Version) -> dict[str, list[str]]:
-        write = f"write={base.number + 1}-{uuid.uuid4().hex[:12]}"
-        df.write.partitionBy(*base.partition_by).parquet(f"{self._data.path}/{write}")
-        return self._list(write, base.partition_by)
-
-    def _list(self, write: str, partition_by: Sequence[str]) -> dict[str, list[str]]:
-        paths = [[write]]
-        for _ in partition_by:
-            paths = [[*path, name] for path in paths for name in (self._data / "/".join(path)).names()]
-        return {"/".join(path[1:]): [write] for path in paths}
-
-    def _publish(self, base: Version, partitions: dict[str, list[str]], notes: Notes) -> None:
-        state = Version(base.number + 1, base.columns, base.partition_by, partitions, dict(notes))
-        self._versions.add_file(f"{state.number:08d}.json", json.dumps(asdict(state)))
+    def _commit(
+        self, old: Version, df: DataFrame, leaving: Collection[str], notes: Notes | None, balance: bool
+    ) -> None:
+        number = old.number + 1
+        staged = f"_staged/{number}-{uuid.uuid4().hex[:12]}"
+        if balance and old.partition_by:
+            # Gathers small partitions into one file each, and lets adaptive execution split the large ones.
+            df = df.hint("rebalance", *old.partition_by)
+        df.write.save(f"{self.path}/{staged}", old.file_format, partitionBy=old.partition_by)
+
+        written = dict.fromkeys((self._root / staged).folders(len(old.partition_by)), number)
+        staying = [name for name in old.since if name not in leaving]
+        state = replace(
+            old,
+            number=number,
+            since=written | {name: old.since[name] for name in staying},
+            changed={name: old.changed[name] for name in staying} | written,
+            notes={**old.notes, **(notes or {})},
+            staged=staged,
+        )
+        self._versions.add_file(f"{number:08d}.json", json.dumps(asdict(state)))
+        self._settle(state)
+
+    def _settle(self, state: Version) -> None:
+        """Do the renames of a published version, unless they are done. Each of them can safely be tried again."""
+        staged, prefix = self._root / state.staged, f"{state.number}-"
+        if not staged.exists():
+            return
+        earlier = self.version(state.number - 1).since if state.number > 1 else {}
+        for name, since in earlier.items():
+            if state.since.get(name) == since:
+                continue
+            retired = self._root / f"_retired/since={since}/{name}"
+            if not name:
+                for file in self._root.names():
+                    if not file.startswith(prefix):
+                        (self._root / file).move_to(retired / file)
+            elif not retired.exists():
+                (self._root / name).move_to(retired)
+        staged.merge_into(self._root, len(state.partition_by), prefix)
+        staged.move_to(self._root / f"{state.staged}.done")

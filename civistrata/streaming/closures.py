@@ -1,19 +1,19 @@
 """Each opening in the change feed matched with its closing, and flagged if none came within a week."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civistrata.functions.text import has_status
-from civistrata.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, with_period
+from civistrata.functions.times import MICROS_PER_HOUR, epoch_micros, from_epoch_micros, hours, with_period
 from civistrata.operators.followers import first_followers
 from civistrata.operators.joins import broadcast_if_small
-from civistrata.operators.merge import merge_rows
+from civistrata.operators.merge import merge_in_place
 from civistrata.plans.layers.lake import Lake, new_lake
 from civistrata.plans.maintenance.upsert import is_delete
 from civistrata.schema import KEY, PERIOD
 from civistrata.session import checkpointed
-from civistrata.sources.table import Notes, Table
+from civistrata.sources.table import Notes, Table, in_partitions, partitions_of
 from civistrata.streaming.runner import for_each_batch, has_receipt, replay_feed
 
 EVENTS_TABLE = "openings_and_closings"
@@ -44,21 +44,30 @@ def match_openings(events: DataFrame, allowed_hours: int = ALLOWED_HOURS) -> Dat
     )
 
 
+def _months(events: DataFrame, *times: Column) -> list[str]:
+    return partitions_of(with_period(events.select(F.explode(F.array(*times)).alias("time")), "time"), PERIOD)
+
+
 def keep_closure_matches(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep a stored table with the current match of every opening.
 
     A stream-stream join could only report an unmatched opening after a watermark, and would then lose closings that
-    arrive later still. So the events are stored, and each batch matches the requests it mentions anew.
+    arrive later still. So the events are stored, and each batch matches the requests it mentions anew, in the months
+    in which it can have changed a match.
     """
     events, matches = (Table(feed.sparkSession, lake.path(name)) for name in (EVENTS_TABLE, MATCHES_TABLE))
     relevant = feed.where(F.col(KEY).isNotNull() & ~is_delete() & (has_status("open") | has_status("closed")))
 
     def rematch(batch: DataFrame, receipt: Notes) -> None:
         if not has_receipt(events, receipt):
-            events.append(batch, notes=receipt)
+            events.append(with_period(batch, "changed_at"), PERIOD, receipt)
+        # An opening lies in its closing's month or up to a week before, and all its closings by the end of the next.
+        affected = [F.to_date("changed_at"), F.to_date(F.col("changed_at") - hours(ALLOWED_HOURS))]
+        nearby = events.read(partitions=_months(batch, *affected, F.add_months(affected[0], 1)))
+        nearby = nearby.where(~F.col("is_opening") | in_partitions(PERIOD, _months(batch, *affected)))
         mentioned = broadcast_if_small(batch.select(KEY).distinct())
-        known = checkpointed(events.read().join(mentioned, KEY, "left_semi").distinct())
-        merge_rows(matches, checkpointed(with_period(match_openings(known), "opened_at")), ["update_id"], PERIOD)
+        known = checkpointed(nearby.join(mentioned, KEY, "left_semi").distinct())
+        merge_in_place(matches, checkpointed(with_period(match_openings(known), "opened_at")), ["update_id"], PERIOD)
 
     narrow = relevant.select("update_id", KEY, "changed_at", has_status("open").alias("is_opening"))
     return for_each_batch(narrow, rematch, lake.path("progress/closures"), every)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civistrata.functions.times import hours, with_period
-from civistrata.operators.joins import broadcast_if_small
-from civistrata.operators.merge import merge_rows
+from civistrata.functions.times import hours, month_number, with_period
+from civistrata.operators.joins import measured
+from civistrata.operators.merge import merge_in_place
 from civistrata.plans.layers.lake import Lake, new_lake
 from civistrata.schema import KEY, PERIOD
 from civistrata.session import checkpointed
@@ -31,7 +31,7 @@ def daily_spans(reports: DataFrame) -> DataFrame:
 
 
 def extend_episodes(spans: DataFrame, stored: DataFrame) -> DataFrame:
-    """The episodes that new ``spans`` start, extend or join, each with the starts of the stored ones it ``replaces``.
+    """The episodes that new ``spans`` start, extend or join, each with the ends of the stored ones it ``replaces``.
 
     A lot has at most one span and one stored episode per day, so the window is bounded by the calendar.
     """
@@ -48,7 +48,7 @@ def extend_episodes(spans: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("last_created").alias("last_created"),
             F.sum("reports").alias("reports"),
             F.bool_or("is_new").alias("is_changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("first_created"))).alias("replaces"),
+            F.collect_list(F.when(~F.col("is_new"), F.col("last_created"))).alias("replaces"),
         )
         .where("is_changed")
         .drop("episode", "is_changed")
@@ -59,7 +59,8 @@ def keep_episodes(bronze_stream: DataFrame, lake: Lake, every: str | None = None
     """Keep a stored table of every lot's episodes. A report counts however late it is, and may join two episodes.
 
     Spark's session windows would need a watermark and would gather a busy lot's reports in one task. Here the
-    stream only removes repeats, and each batch is folded into the stored episodes of its lots.
+    stream only removes repeats, and each batch is folded into the stored episodes of its lots. Episodes are stored by
+    the month in which they end, so those that were over before the batch's earliest report are not read.
     """
     episodes = Table(bronze_stream.sparkSession, lake.path(EPISODES_TABLE))
     reports = (
@@ -75,11 +76,13 @@ def keep_episodes(bronze_stream: DataFrame, lake: Lake, every: str | None = None
             return
         stored = spans.limit(0)
         if episodes.exists():
-            lots = broadcast_if_small(spans.select("bbl").distinct())
-            stored = episodes.read().drop(*PERIOD).join(lots, "bbl", "left_semi")
-        changed = checkpointed(with_period(extend_episodes(spans, stored), "first_created"))
-        replaced = changed.select("bbl", F.explode("replaces").alias("first_created"))
-        merge_rows(episodes, changed.drop("replaces"), ["bbl", "first_created"], PERIOD, replaced, notes=receipt)
+            reach = F.min("first_created") - hours(QUIET_HOURS)
+            [(first_month,)] = spans.agg(month_number(F.year(reach), F.month(reach))).collect()
+            recent = episodes.read().where(month_number() >= F.lit(first_month)).drop(*PERIOD)
+            stored = recent.join(measured(spans.select("bbl")), "bbl", "left_semi")
+        changed = checkpointed(with_period(extend_episodes(spans, stored), "last_created"))
+        replaced = with_period(changed.select("bbl", F.explode("replaces").alias("last_created")), "last_created")
+        merge_in_place(episodes, changed.drop("replaces"), ["bbl", "last_created"], PERIOD, replaced, receipt)
 
     with state_on_disk(bronze_stream.sparkSession):
         return for_each_batch(reports, fold, lake.path("progress/episodes"), every)

@@ -4,37 +4,36 @@ No row is too late: the stored tables are the state, so there is no watermark to
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civistrata.operators.merge import merge_rows
+from civistrata.operators.dedup import greatest_per_key
+from civistrata.operators.merge import KeyedLog
 from civistrata.plans.layers.bronze import EXPORT_RECORDS_SQL
-from civistrata.plans.layers.gold import read_gold
+from civistrata.plans.layers.gold import GOLD_TABLES, gold_table, monthly_counts, read_gold
 from civistrata.plans.layers.lake import Lake, new_lake
 from civistrata.plans.layers.silver import to_silver
-from civistrata.plans.maintenance.gold_refresh import refresh_gold
-from civistrata.schema import KEY, PERIOD, VERSION_COLUMNS, VERSION_ORDER
+from civistrata.plans.maintenance.file_loads import LoadRecord, append_unloaded_rows
+from civistrata.plans.maintenance.upsert import merge_versions
+from civistrata.schema import KEY, PERIOD, VERSION_COLUMNS
 from civistrata.session import checkpointed
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.export_csv import stream_exports
 from civistrata.sources.line_archive import halve_by_name, restore_exports
 from civistrata.sources.table import Notes, Table
-from civistrata.streaming.runner import for_each_batch, replay_bronze, start
+from civistrata.streaming.runner import for_each_batch, has_receipt, replay_bronze
 
 
 def watch_exports(spark: SparkSession, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Append the rows of every export file that arrives in the raw folder to bronze, with their ``file_name``.
+    """Append the rows of every export file that arrives in the raw folder to bronze, unless it is there already.
 
-    Bronze is written by Spark's Parquet file sink, whose log makes each file count exactly once across restarts.
+    The record of loaded files, which appends go by too, makes each file count once, also when a batch is repeated.
+    After a rebuild the stream starts over, so it picks up the files that the rebuild has left out.
     """
-    writer = stream_exports(spark, lake.raw).writeStream.format("parquet").option("path", lake.bronze)
-    return start(writer, lake.path("progress/bronze"), every)
-
-
-def merge_versions(silver: Table, bronze_rows: DataFrame) -> None:
-    """Merge bronze rows into stored silver: a newer version replaces the stored one, anything else changes nothing."""
-    newest = to_silver(bronze_rows)
-    order = [name for name in VERSION_ORDER if name in newest.columns]
-    merge_rows(silver, checkpointed(newest) if silver.exists() else newest, [KEY], PERIOD, greatest_by=order)
+    bronze = LoadRecord(Table(spark, lake.bronze, lake.file_format)).bronze
+    progress_path = lake.path(f"progress/bronze-{bronze.version().base}")
+    arriving = stream_exports(spark, lake.raw)
+    return for_each_batch(arriving, lambda batch, _: append_unloaded_rows(bronze, batch), progress_path, every)
 
 
 def keep_silver_current(bronze_stream: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -48,15 +47,28 @@ def keep_silver_current(bronze_stream: DataFrame, lake: Lake, every: str | None
 def keep_gold_current(bronze_stream: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Refresh both gold tables after each batch of bronze rows, moving requests that a newer version reclassifies.
 
-    The job tracks only the five columns that decide where a request counts, in a table of its own, and recounts
-    the months that a batch touches.
+    The job logs only the five columns that decide where a request counts. A batch's requests are taken out of the
+    counts under their old versions and added under their new ones. The log is written last, so a repeated batch finds
+    the same differences, and receipts keep a gold table from taking them twice.
     """
     spark = bronze_stream.sparkSession
-    tracked = Lake.under(lake.root, silver=lake.path("counted_requests"), gold=lake.gold)
-
-    def recount(batch: DataFrame, _: Notes) -> None:
-        merge_versions(Table(spark, tracked.silver), batch)
-        refresh_gold(spark, tracked)
+    counted = KeyedLog(Table(spark, lake.path("counted_requests")), [KEY], VERSION_COLUMNS)
+
+    def recount(batch: DataFrame, receipt: Notes) -> None:
+        offered = checkpointed(to_silver(batch))
+        is_first = not counted.table.exists()
+        old = offered.limit(0) if is_first else checkpointed(counted.current(among=offered))
+        new = offered if is_first else checkpointed(greatest_per_key(old.unionByName(offered), [KEY], VERSION_COLUMNS))
+        for name, category in GOLD_TABLES.items():
+            table = gold_table(spark, lake.gold, name, lake.file_format)
+            if has_receipt(table, receipt):
+                continue
+            is_ours = all(table.note(note) is not None for note in receipt)
+            so_far = table.read() if is_ours else monthly_counts(old if is_first else counted.current(), category)
+            leaving = monthly_counts(old, category).withColumn("count", -F.col("count"))
+            entries = so_far.union(leaving).union(monthly_counts(new, category)).groupBy(category, *PERIOD)
+            table.overwrite(entries.agg(F.sum("count").alias("count")).where("count > 0"), notes=receipt)
+        counted.add(offered)
 
     return for_each_batch(bronze_stream.select(KEY, *VERSION_COLUMNS), recount, lake.path("progress/gold"), every)
 
@@ -67,7 +79,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in halve_by_name(read_dataset(spark, data_dir, "export_lines")):
         restore_exports(delivery, lake.raw)
         watch_exports(spark, lake).awaitTermination()
-    return spark.read.schema(stream_exports(spark, lake.raw).schema).parquet(lake.bronze)
+    return Table(spark, lake.bronze).read()
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civistrata.functions.times import MICROS_PER_SECOND, epoch_micros, with_period
-from civistrata.operators.merge import merge_rows
+from civistrata.functions.times import with_period
+from civistrata.operators.merge import KeyedLog
 from civistrata.plans.layers.gold import gold_table
 from civistrata.plans.layers.lake import Lake, new_lake
 from civistrata.plans.layers.silver import silver_of
@@ -21,8 +21,8 @@ from civistrata.plans.maintenance.upsert import (
 from civistrata.plans.reports.dashboard import LEADER_SERIES_SQL, leader_series
 from civistrata.schema import KEY, PERIOD
 from civistrata.session import checkpointed
-from civistrata.sources.table import Notes, Table
-from civistrata.streaming.runner import for_each_batch, has_receipt, replay_feed
+from civistrata.sources.table import Notes, Table, partitions_of
+from civistrata.streaming.runner import for_each_batch, replay_feed
 
 ROUTE_TABLES = {"on_time": "updates_on_time", "late": "updates_late"}
 STATES_TABLE = "request_states"
@@ -30,40 +30,43 @@ SERIES_TABLE = "live_complaint_series"
 STATE_COLUMNS = ("created_date", "closed_date", "complaint_type", "borough", "status")
 
 
-def route_updates(feed: DataFrame, lake: Lake, remember: str = "1 day", every: str | None = None) -> StreamingQuery:
+def route_updates(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Drop repeated deliveries and append each whole update to the on-time table or the late table.
 
-    The watermark follows ``received_at``, in whose order the feed arrives, so an update that is months late is as
-    safe as any other. Copies share their ``received_at``, which lets an id be forgotten once the feed has moved on
-    by ``remember``.
+    Copies share their ``received_at``, by whose month both tables are stored. A batch is therefore checked only against
+    the ids of its own span of arrival times, and older ones are not looked at again as the feed moves on. Unlike state
+    behind a watermark, that loses nothing when a file turns up late: its span is simply an earlier one.
     """
-    # A watermark needs a zoned timestamp, and starts at 1970, where it would drop anything older.
-    arrival = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(MICROS_PER_SECOND)))
-    watermarked = feed.withColumn("arrival", arrival).withWatermark("arrival", remember)
-    once = watermarked.dropDuplicates(["update_id", "arrival"])
-
-    def append(batch: DataFrame, receipt: Notes) -> None:
-        updates = checkpointed(batch.drop("arrival"))
-        nothing_new = updates.isEmpty()
+
+    def append(batch: DataFrame, _: Notes) -> None:
+        updates = checkpointed(with_period(batch.dropDuplicates(["update_id"]), "received_at"))
+        months = partitions_of(updates, PERIOD)
+        span = updates.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+        in_span = F.col("received_at").between(*(F.lit(time).cast("timestamp_ntz") for time in span))
         for route, name in ROUTE_TABLES.items():
-            table = Table(feed.sparkSession, lake.path(name))
-            if not has_receipt(table, receipt) and not (nothing_new and table.exists()):
-                table.append(updates.where(is_late() == (route == "late")).hint("rebalance"), notes=receipt)
+            table, rows = Table(feed.sparkSession, lake.path(name)), updates.where(is_late() == (route == "late"))
+            if table.exists():
+                rows = rows.join(table.read(partitions=months).where(in_span), "update_id", "left_anti")
+            table.append(rows, PERIOD)
+
+    return for_each_batch(feed, append, lake.path("progress/routes"), every)
+
 
-    return for_each_batch(once, append, lake.path("progress/routes"), every)
+def request_states(spark: SparkSession, lake: Lake) -> KeyedLog:
+    """The stored states of the requests; for each, the row with the greatest ``update_id`` counts."""
+    return KeyedLog(Table(spark, lake.path(STATES_TABLE)), [KEY], ["update_id"])
 
 
 def keep_states_current(feed: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep one row per request in the table of states: that of its greatest ``update_id``.
+    """Add each batch's newest update per request to the :func:`request_states`, without reading the earlier ones.
 
     Deleted requests stay, marked and emptied, so that a late older update can't bring them back.
     """
-    states = Table(feed.sparkSession, lake.path(STATES_TABLE))
+    states = request_states(feed.sparkSession, lake)
 
     def merge(batch: DataFrame, _: Notes) -> None:
         values = (F.when(~is_delete(), F.col(name)).alias(name) for name in STATE_COLUMNS)
-        changes = latest_changes(batch).select(KEY, "update_id", "changed_at", is_delete().alias("deleted"), *values)
-        merge_rows(states, checkpointed(with_period(changes)), [KEY], PERIOD, greatest_by=["update_id"])
+        states.add(latest_changes(batch).select(KEY, "update_id", "changed_at", is_delete().alias("deleted"), *values))
 
     updates = feed.select(KEY, "update_id", "change_type", "changed_at", *STATE_COLUMNS)
     return for_each_batch(updates, merge, lake.path("progress/states"), every)
@@ -96,7 +99,7 @@ def stream_update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every request in the feed after it has streamed in."""
     lake = new_lake(spark)
     replay_feed(spark, data_dir, lake.path("feed"), lambda stream: keep_states_current(stream, lake))
-    return Table(spark, lake.path(STATES_TABLE)).read().drop(*PERIOD)
+    return request_states(spark, lake).current()
 
 
 def stream_top_three_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civistrata.operators.merge import merge_rows
+from civistrata.functions.times import with_period
+from civistrata.operators.merge import merge_in_place
 from civistrata.plans.layers.lake import Lake, new_lake
-from civistrata.schema import KEY
+from civistrata.schema import KEY, PERIOD
 from civistrata.session import checkpointed
 from civistrata.sources.table import Notes, Table
 from civistrata.streaming.runner import for_each_batch, replay_bronze, state_on_disk
@@ -18,7 +19,8 @@ def keep_window_counts(bronze_stream: DataFrame, lake: Lake, every: str | None =
     """Keep the exact number of distinct requests per sliding window and borough in a stored table.
 
     Rows may be months late and must still count, so there is no watermark. The requests seen per window are state
-    that is spread by request key and kept on disk; each batch emits only the windows it changed.
+    that is spread by request key and kept on disk; each batch emits only the windows it changed, and only their
+    months are read and rewritten.
     """
     table = Table(bronze_stream.sparkSession, lake.path(WINDOWS_TABLE))
     counts = (
@@ -31,8 +33,8 @@ def keep_window_counts(bronze_stream: DataFrame, lake: Lake, every: str | None =
     )
 
     def publish(changed: DataFrame, _: Notes) -> None:
-        rows = checkpointed(changed.withColumn("year", F.year("window_start")))
-        merge_rows(table, rows, ["window_start", "borough"], ["year"])
+        rows = checkpointed(with_period(changed, "window_start"))
+        merge_in_place(table, rows, ["window_start", "borough"], PERIOD)
 
     with state_on_disk(bronze_stream.sparkSession):
         return for_each_batch(counts, publish, lake.path("progress/windows"), every, output_mode="update")
@@ -42,7 +44,7 @@ def stream_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding counts after all bronze rows have streamed in."""
     lake = new_lake(spark)
     replay_bronze(spark, data_dir, lake.bronze, lambda stream: keep_window_counts(stream, lake))
-    return Table(spark, lake.path(WINDOWS_TABLE)).read().drop("year")
+    return Table(spark, lake.path(WINDOWS_TABLE)).read().drop(*PERIOD)
 
 
 WINDOW_COUNTS_SQL = """

@@ -33,7 +33,7 @@ RECORDS = [
 def deliver(lake):
     lines = [f"{key},{created},,,,{kind}{',' * 20}{borough}" for key, created, kind, borough in RECORDS]
     Path(lake.raw).mkdir()
-    Path(lake.raw, "export.csv").write_text("\n".join(["header", *lines]))
+    Path(lake.raw_file).write_text("\n".join(["header", *lines]))
 
 
 def test_rebuild_leads_to_both_charts_and_resumes(spark, lake):
