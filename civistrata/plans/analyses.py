@@ -35,6 +35,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "closing_times": closing_times.exact_percentiles,
     "compliance": workload.compliance,
     "backlog": workload.backlog,
+    "backlog_aging": workload.aging,
     "survival": workload.survival,
     "repeats": repeats.count_repeats,
     "lot_leaders": lots.lot_leaders,
@@ -52,7 +53,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 def run_analysis(spark: SparkSession, lake: Lake, name: str) -> Outcome:
     """Replace the lake's table ``analyses/NAME`` by that analysis of the current silver table."""
-    silver, result = Table(spark, lake.silver), Table(spark, lake.path(f"analyses/{name}"))
+    silver, result = Table(spark, lake.silver), Table(spark, lake.path(f"analyses/{name}"), lake.file_format)
     if not silver.exists():
         return report_missing(name, lake.silver)
     version = version_number(silver)

@@ -20,28 +20,33 @@ def with_closing_hours(silver: DataFrame) -> DataFrame:
     return closed.withColumn("hours", hours_between("created_date", "closed_date"))
 
 
-def exact_percentiles(silver: DataFrame, group: Sequence[str] = ("agency", "complaint_type", "year")) -> DataFrame:
-    """The exact mean, median and 90th percentile of the hours to close, without interpolation.
+def duration_summary(timed: DataFrame, group: Sequence[str], count_as: str) -> DataFrame:
+    """Each group's number of rows and the exact mean, median and 90th percentile of ``hours``, without interpolation.
 
     Equal durations are counted first, and a running count over them shows which duration stands at each wanted
     position. No group's durations are ever held by one task.
     """
-    durations = ordered_groups(with_closing_hours(silver).groupBy(*group, "hours").count(), group, ["hours"])
+    durations = ordered_groups(timed.groupBy(*group, "hours").count(), group, ["hours"])
     totals = durations.rows.groupBy(*group).agg(
-        F.sum("count").alias("closed_requests"),
+        F.sum("count").alias(count_as),
         (F.sum(F.col("hours") * F.col("count")) / F.sum("count")).alias("mean_hours"),
     )
 
     def percentile(percent: int) -> Column:
-        return F.max(F.when(F.col("shorter") * 100 < F.col("closed_requests") * percent, F.col("hours")))
+        return F.max(F.when(F.col("shorter") * 100 < F.col(count_as) * percent, F.col("hours")))
 
     return (
         join_null_safe(durations.with_preceding(shorter=sum_before("count")).rows, broadcast_if_small(totals), group)
-        .groupBy(*group, "closed_requests", "mean_hours")
+        .groupBy(*group, count_as, "mean_hours")
         .agg(percentile(50).alias("median_hours"), percentile(90).alias("p90_hours"))
     )
 
 
+def exact_percentiles(silver: DataFrame, group: Sequence[str] = ("agency", "complaint_type", "year")) -> DataFrame:
+    """The :func:`duration_summary` of the hours to close."""
+    return duration_summary(with_closing_hours(silver), group, "closed_requests")
+
+
 def estimated_percentiles(
     silver: DataFrame, group: Sequence[str] = ("borough", "year"), percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:

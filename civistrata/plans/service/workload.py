@@ -3,7 +3,9 @@
 Requests are counted per day before any window runs, so a window's size is bounded by the calendar.
 """
 
+from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from civistrata.functions.times import wall_clock
 from civistrata.plans.layers.silver import SILVER_SQL, silver_of
 
 REPORT_DATE = date(2025, 1, 1)
+# The age in days at which each band of the backlog begins.
+AGE_BANDS = (0, 7, 30, 90, 365)
 
 
 def _consistently_dated(silver: DataFrame) -> DataFrame:
@@ -48,6 +52,24 @@ def backlog(silver: DataFrame) -> DataFrame:
     )
 
 
+def aging(silver: DataFrame, as_of: date = REPORT_DATE, bands: Sequence[int] = AGE_BANDS) -> DataFrame:
+    """Each agency's requests that are open at ``as_of``, by their age in whole days, with those past their due date."""
+    now, closed = wall_clock(as_of), F.col("closed_date")
+    days = F.extract(F.lit("day"), now - F.col("created_date"))
+    bounded = (F.when(days < end, f"{start}-{end - 1}") for start, end in pairwise(bands))
+    band = F.coalesce(*bounded, F.lit(f"{bands[-1]}+"))
+    return (
+        silver.where((F.col("created_date") < now) & (closed.isNull() | (closed >= now)))
+        .groupBy("agency", band.alias("age_band"))
+        .agg(
+            F.count("*").alias("open_requests"),
+            F.count_if(F.col("due_date") < now).alias("overdue"),
+            F.min("created_date").alias("oldest_created"),
+        )
+        .withColumn("share", F.col("open_requests") / F.sum("open_requests").over(Window.partitionBy("agency")))
+    )
+
+
 def survival(silver: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
     """The Kaplan-Meier share of each agency's requests still open after so many days.
 
@@ -77,6 +99,11 @@ def daily_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog(silver_of(spark, data_dir, "agency", "created_date", "closed_date"))
 
 
+def backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's open requests by age band at the start of 2025."""
+    return aging(silver_of(spark, data_dir, "agency", "created_date", "closed_date", "due_date"))
+
+
 def closure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's survival curve of open requests, observed until the start of 2025."""
     return survival(silver_of(spark, data_dir, "agency", "created_date", "closed_date"))
@@ -116,3 +143,15 @@ WITH observed AS (
 )
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY agency ORDER BY days) AS still_open_share FROM steps
 """
+
+AGING_SQL = f"""
+WITH waiting AS (
+    SELECT *, (epoch_us(TIMESTAMP '2025-01-01') - epoch_us(created_date)) // 86400000000 AS age
+    FROM ({SILVER_SQL}) WHERE created_date < '2025-01-01' AND coalesce(closed_date >= '2025-01-01', true)
+)
+SELECT agency, CASE WHEN age < 7 THEN '0-6' WHEN age < 30 THEN '7-29' WHEN age < 90 THEN '30-89'
+                    WHEN age < 365 THEN '90-364' ELSE '365+' END AS age_band,
+       count(*) AS open_requests, count(*) FILTER (due_date < '2025-01-01') AS overdue,
+       min(created_date) AS oldest_created, count(*) / sum(count(*)) OVER (PARTITION BY agency) AS share
+FROM waiting GROUP BY 1, 2
+"""
