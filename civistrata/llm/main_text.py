@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by tag-path ratios (after Wu, Li, Hu and Wu, 2013).
 
 The paragraphs of an article share a path of tags, and so do the entries of a menu. Text length and punctuation are
-therefore totalled per path and fused into one ratio. Ratios are smoothed over the tree of paths, so that headings, lists
-and quotations draw on the paragraphs beside them, and the blocks of all paths near the page's best ratio are the text.
+therefore totalled per path and fused into one ratio. Ratios are smoothed over the tree of paths, so that headings,
+lists and quotations draw on the paragraphs beside them, and the blocks of all paths near the best ratio are the text.
 What the markup itself says about a region weighs the ratios: a comment is prose too, and only its place tells.
 """
 

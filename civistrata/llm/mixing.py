@@ -103,7 +103,7 @@ def plan_mix(
     than ``max_epochs`` times, rounded up. A budget beyond all caps gives every weighted source its cap.
 
     Null is a source like any other, and a null text has no words. A source without words has the target 0. The draw
-    depends only on the seed, the id and the text, so reruns agree, and rows equal in those count as one larger document.
+    depends only on the seed, the id and the text, so reruns agree, and rows equal in those count as one document.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or min(*values, max_epochs, budget or 0) < 0:

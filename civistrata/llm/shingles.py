@@ -64,7 +64,7 @@ class Similarity:
 def _announce(similarity: Similarity, shard_count: int, block: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Tell the shards which shingles a block holds, how often, and in which of its documents (slots) first.
 
-    Only the shard and 32 bits of a shingle are sent. Shingles that agree in those get one rank, which is still an order.
+    Only the shard and 32 bits of a shingle are sent. Those that agree in these share a rank, which does no harm.
     """
     sets = [similarity.shingles(text) for text in utf8(docs["text"])]
     sizes = np.array([len(found) for found in sets])
