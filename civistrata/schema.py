@@ -56,7 +56,6 @@ TEXT_COLUMNS = tuple(name for name in REQUEST_COLUMNS if name not in TIMESTAMP_C
 
 KEY = "unique_key"
 PERIOD = ("year", "month")
-SILVER_COLUMNS = (*REQUEST_COLUMNS, "month", "year")
 
 # Of two versions of a request, the newer is the greater by these columns, nulls lowest.
 # The trailing columns only break ties, which makes the choice repeatable.

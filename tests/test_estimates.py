@@ -14,7 +14,6 @@ from civistrata.plans.places.depots import place_depots
 from civistrata.plans.reports import sketches
 from civistrata.plans.service import closing_times
 from civistrata.session import checkpointed
-from civistrata.sources.datasets import read_dataset
 from tests.support import request, requests, run_sql
 
 
