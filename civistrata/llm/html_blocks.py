@@ -1,4 +1,4 @@
-"""Reading a page into blocks of text, each with the path of tags that leads to it."""
+"""Reading a page into blocks of text, each with the element that it stands in."""
 
 import re
 from collections import Counter
@@ -27,45 +27,43 @@ IMPLIED_ENDS = {
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z][a-z]+|(?<![A-Za-z])[a-z]+|(?<![A-Z])[A-Z]+(?![A-Z]))(?![a-z\d])")
 
 
 @dataclass(eq=False)
-class TagPath:
-    """The last step of a path from the root: a tag, and the words of its class, id and role."""
+class Element:
+    """An element that begins a block. ``names`` are the words of its class, id and role."""
 
-    parent: "TagPath | None" = field(repr=False)
+    parent: "Element | None" = field(repr=False)
     tag: str
-    names: frozenset[str]
+    style_class: str = ""
+    names: frozenset[str] = frozenset()
 
 
 class Block(NamedTuple):
-    """A run of text without a block boundary. ``holder`` numbers the element around the one that it stands in."""
+    """A run of text without a block boundary."""
 
-    path: TagPath
-    holder: int
+    element: Element
     text: str
     link_chars: int
 
 
 class _Open(NamedTuple):
     tag: str
-    path: TagPath
+    block: Element
     block_depth: int
-    number: int
-    holder: int
     hidden: bool
     link: bool
 
 
 class Page(HTMLParser):
-    """The ``title``, ``paths`` (parents first) and ``blocks`` of a page. Unclosed and stray tags are tolerated."""
+    """The ``title``, ``elements`` (parents first) and ``blocks`` of a page. Unclosed and stray tags are tolerated."""
 
     def __init__(self, html: str):
         super().__init__()
-        self.title, self.paths, self.blocks = "", [TagPath(None, "body", frozenset())], []
-        self._known, self._pieces, self._link_chars, self._elements = {}, [], 0, 0
-        self._stack, self._open = [_Open("body", self.paths[0], 0, 0, 0, False, False)], Counter()
+        self.title, self.elements, self.blocks = "", [Element(None, "body")], []
+        self._stack, self._open = [_Open("body", self.elements[0], 0, False, False)], Counter()
+        self._pieces, self._link_chars = [], 0
         # Some versions of the parser raise on an unknown marked section, which browsers read as a comment.
         self.feed(html.replace("<![", "<! ["))
         self.close()
@@ -81,18 +79,19 @@ class Page(HTMLParser):
         is_block = tag in PROSE or tag in REGIONS
         if is_block:
             self._end_block()
-            while (inner := self._stack[-1]).path.tag == "p" or inner.path.tag in IMPLIED_ENDS.get(tag, ()):
+            while (inner := self._stack[-1]).block.tag == "p" or inner.block.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(inner.block_depth)
 
-        outer, values = self._stack[-1], {name: value or "" for name, value in attrs}
-        hidden = outer.hidden or tag in UNREADABLE or tag in CONTROLS or "hidden" in values
+        _, block, block_depth, hidden, link = self._stack[-1]
+        values = {name: value or "" for name, value in attrs}
+        hidden = hidden or tag in UNREADABLE or tag in CONTROLS or "hidden" in values
         hidden = hidden or values.get("aria-hidden") == "true" or bool(HIDING_STYLE.search(values.get("style", "")))
-        element = outer._replace(tag=tag, hidden=hidden, link=outer.link or (tag == "a" and "href" in values))
         if is_block:
-            self._elements += 1
-            path = self._step(outer.path, tag, values)
-            element = _Open(tag, path, len(self._stack), self._elements, outer.number, hidden, outer.link)
-        self._stack.append(element)
+            words = NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+            block = Element(block, tag, values.get("class", ""), frozenset(map(str.lower, words)))
+            block_depth = len(self._stack)
+            self.elements.append(block)
+        self._stack.append(_Open(tag, block, block_depth, hidden, link or (tag == "a" and "href" in values)))
         self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,21 +115,11 @@ class Page(HTMLParser):
             self._pieces.append(data)
             self._link_chars += len(" ".join(data.split())) if inner.link else 0
 
-    def _step(self, parent: TagPath, tag: str, values: dict[str, str]) -> TagPath:
-        """Elements share a path if their classes are equal and their ids differ only in numbers."""
-        named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        names = frozenset(word.lower() for word in NAME_WORD.findall(named))
-        key = (parent, tag, names, values.get("class"))
-        if key not in self._known:
-            self._known[key] = TagPath(parent, tag, names)
-            self.paths.append(self._known[key])
-        return self._known[key]
-
     def _close(self, depth: int) -> None:
         while len(self._stack) > depth:
             self._open[self._stack.pop().tag] -= 1
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._stack[-1].path, self._stack[-1].holder, text, self._link_chars))
+            self.blocks.append(Block(self._stack[-1].block, text, self._link_chars))
         self._pieces, self._link_chars = [], 0

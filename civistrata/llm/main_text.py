@@ -14,41 +14,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.llm.batches import with_computed
-from civistrata.llm.html_blocks import HEADINGS, PROSE, Page, TagPath
+from civistrata.llm.html_blocks import HEADINGS, PROSE, Element, Page
+from civistrata.llm.html_layout import Layout, is_article
 from civistrata.sources.datasets import read_dataset
 
 THRESHOLD = 0.5
-# What is left of a ratio after it has crossed from one region into another, or outside the likely article.
+# What is left of a ratio after it has crossed from one region into another, and where no article is expected.
 DECAY = 0.4
-OUTSIDE_WEIGHT = 0.2
-MAX_LINK_SHARE = 0.5
+UNLIKELY_WEIGHT = 0.1
 PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 
-# Tags, and words in a class, id or role, by which pages mark what surrounds their article.
-FURNITURE_TAGS = frozenset("header footer nav aside dialog menu".split())
-HEADER_NAMES = frozenset("header masthead banner topbar".split())
-FURNITURE_NAMES = HEADER_NAMES.union(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search".split(),
-    "footer foot contentinfo copyright sidebar aside complementary widget related recommended teaser tags".split(),
-    "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login".split(),
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social".split(),
-    "comment comments reply replies responses discussion".split(),
-)
 
+@dataclass(eq=False)
+class _Path:
+    """A path of tags from the root, the ``first`` element that it leads to, and the totals of all that it leads to."""
 
-@dataclass
-class _Totals:
-    """What is known of one path. The ``all_`` totals and ``holds`` include the paths that continue it."""
-
+    parent: "_Path | None" = field(repr=False)
+    first: Element
+    elements: int = 0
+    holders: set[Element] = field(default_factory=set)
     blocks: int = 0
-    holders: set[int] = field(default_factory=set)
     chars: int = 0
     marks: int = 0
-    all_chars: int = 0
-    all_link_chars: int = 0
-    holds: set[str] = field(default_factory=set)
-    in_article: bool = False
-    furniture: bool = False
+    all_links: bool = True
+    weight: float = 1.0
     score: float = 0.0
 
     def ratio(self) -> float:
@@ -59,107 +48,77 @@ class _Totals:
         return (per_block * per_holder) ** 0.25
 
 
-def _is_article(path: TagPath) -> bool:
-    return path.tag in ("article", "main")
-
-
-def _is_header(path: TagPath) -> bool:
-    return path.tag == "header" or bool(path.names & HEADER_NAMES)
-
-
-def _is_furniture(path: TagPath, holds: set[str]) -> bool:
-    """Whether the markup sets the element apart. A form or a "with-sidebar" around the article is only a wrapper."""
-    if "main" in holds:
-        return False
-    if path.tag in FURNITURE_TAGS or (_is_header(path) and "article" not in holds):
-        return True
-    return (path.tag == "form" or bool(path.names & FURNITURE_NAMES)) and "h1" not in holds
-
-
-def _aggregate(page: Page) -> dict[TagPath, _Totals]:
-    totals = {path: _Totals(holds={path.tag}) for path in page.paths}
-    for path in reversed(page.paths[1:]):
-        totals[path.parent].holds |= totals[path].holds
-    for path in page.paths[1:]:
-        own, outer = totals[path], totals[path.parent]
-        own.in_article = outer.in_article or _is_article(path)
-        own.furniture = outer.furniture or _is_furniture(path, own.holds)
+def _aggregate(page: Page, layout: Layout) -> dict[Element, _Path]:
+    """Each element's path. Steps differ by tag and class, and regions also by what they are for."""
+    paths, known = {}, {}
+    for element in page.elements:
+        parent, is_links = paths.get(element.parent), layout.is_links(element)
+        purpose = (element in layout.expected, element in layout.furniture, is_links and bool(layout.holds[element]))
+        step = (parent, element.tag, element.style_class, element.names, purpose)
+        paths[element] = path = known[step] = known.get(step) or _Path(parent, element)
+        path.elements += 1
+        path.all_links &= is_links
     for block in page.blocks:
-        if not (own := totals[block.path]).furniture:
-            own.blocks += 1
-            own.holders.add(block.holder)
-            own.chars += max(len(block.text) - block.link_chars, 0)
-            own.marks += len(PUNCTUATION.findall(block.text))
-            own.all_chars += len(block.text)
-            own.all_link_chars += block.link_chars
-    for path in reversed(page.paths[1:]):
-        totals[path.parent].all_chars += totals[path].all_chars
-        totals[path.parent].all_link_chars += totals[path].all_link_chars
-    return totals
-
-
-def _headline(page: Page, totals: dict[TagPath, _Totals]) -> TagPath | None:
-    """The article's first-level heading, which may stand in a header of the article's own."""
-
-    def plausible(path: TagPath) -> bool:
-        if not totals[path].furniture:
-            return True
-        around = path.parent.parent
-        return _is_header(path.parent) and totals[around].in_article and not totals[around].furniture
-
-    headings = (block for block in page.blocks if block.path.tag == "h1" and plausible(block.path))
-    headings = [block for block in headings if totals[block.path].in_article or not block.link_chars]
-    best = max(headings, key=lambda h: (totals[h.path].in_article, page.title.startswith(h.text)), default=None)
-    return best and best.path
-
-
-def _weights(page: Page, totals: dict[TagPath, _Totals], headline: TagPath | None) -> dict[TagPath, float]:
-    """1 where the article is expected. Elsewhere 0 if the page declares where it is, and else ``OUTSIDE_WEIGHT``."""
-    around, path = [], headline
-    while path := path and path.parent:
-        around.append(path)
-    readable = [path for path in page.paths if not totals[path].furniture]
-    declared = [path for path in around if _is_article(path)][:1] or [path for path in readable if path.tag == "main"]
-    beside_headline = [path for path in around if totals[path].all_chars > totals[headline].all_chars][:1]
-    expected = set(declared or beside_headline or filter(_is_article, readable))
-    weights = {None: 0.0 if declared else OUTSIDE_WEIGHT}
-    for path in page.paths:
-        weights[path] = 1.0 if path in expected else weights[path.parent]
-    return weights
-
-
-def _smooth(page: Page, totals: dict[TagPath, _Totals], weights: dict[TagPath, float]) -> None:
-    """Give each path the best of all ratios, each decayed by the region boundaries on the way to it."""
-
-    def passage(path: TagPath) -> float:
-        own = totals[path]
-        if path.tag in ("td", "th"):
-            return DECAY if own.holds != {path.tag} and not own.in_article else 1.0
-        only_wraps = not own.blocks and (own.in_article or own.holds == {path.tag, "pre"})
-        return 1.0 if path.tag in PROSE or (only_wraps and not _is_article(path)) else DECAY
-
-    for path in reversed(page.paths):
-        own = totals[path]
-        ratio = own.ratio() * weights[path]
-        own.score = max(own.score, ratio)
-        if path.parent:
-            is_leaf = own.holds == {path.tag} and not _is_article(path)
-            totals[path.parent].score = max(totals[path.parent].score, own.score * (1.0 if is_leaf else passage(path)))
-    for path in page.paths[1:]:
-        own = totals[path]
-        if weights[path] and own.all_link_chars <= MAX_LINK_SHARE * own.all_chars:
-            own.score = max(own.score, totals[path.parent].score * passage(path))
+        if block.element not in layout.furniture:
+            path = paths[block.element]
+            path.holders.add(block.element.parent)
+            path.blocks += 1
+            path.chars += max(len(block.text) - block.link_chars, 0)
+            path.marks += len(PUNCTUATION.findall(block.text))
+    return paths
+
+
+def _threads(page: Page, layout: Layout, paths: dict[Element, _Path]) -> set[_Path]:
+    """Paths to repeated records with blocks of their own, as comments and teasers are, unless the text opens in one."""
+    readable = (block.element for block in page.blocks if block.element not in layout.furniture)
+    prose = (element for element in readable if element.tag not in HEADINGS and not layout.is_links(element))
+    opening = next((element for element in prose if element in layout.expected), None)
+    records = (path for path in paths.values() if path.first.tag in ("div", "article") and layout.holds[path.first])
+    threads = {path for path in records if path.elements > path.parent.elements and path.parent.parent}
+    while opening:
+        threads.discard(paths[opening])
+        opening = opening.parent
+    return threads
+
+
+def _smooth(paths: list[_Path], layout: Layout, threads: set[_Path]) -> None:
+    """Score each path with the best of all weighted ratios, each decayed by the region boundaries on the way to it."""
+    with_paragraphs = {path.parent for path in paths if path.first.tag == "p"}
+
+    def passage(path: _Path) -> float:
+        element, holds = path.first, layout.holds[path.first]
+        inside = element.parent in layout.expected and element.parent.parent and path not in threads
+        if element.tag in ("td", "th"):
+            return 1.0 if inside or not holds else DECAY
+        is_part = element.tag == "section" or (layout.declared and path.parent not in with_paragraphs)
+        only_wraps = not path.blocks and (holds == {"pre"} or (inside and is_part))
+        return 1.0 if element.tag in PROSE or only_wraps else DECAY
+
+    in_threads = set(threads)
+    for path in paths:
+        if path.parent in in_threads:
+            in_threads.add(path)
+        if path.first not in layout.expected:
+            path.weight = 0.0 if layout.declared else UNLIKELY_WEIGHT
+        path.score = path.ratio() * path.weight * (UNLIKELY_WEIGHT if path in in_threads else 1.0)
+    for path in paths[:0:-1]:
+        is_leaf = not layout.holds[path.first] and not is_article(path.first)
+        path.parent.score = max(path.parent.score, path.score * (1.0 if is_leaf else passage(path)))
+    for path in paths[1:]:
+        if path.weight and not path.all_links:
+            path.score = max(path.score, path.parent.score * passage(path))
 
 
 def main_text(html: str | None, threshold: float = THRESHOLD) -> str:
     """The blocks of the paths whose smoothed ratio reaches ``threshold`` times the best, and the headline."""
     page = Page(html or "")
-    totals = _aggregate(page)
-    headline = _headline(page, totals)
-    _smooth(page, totals, _weights(page, totals, headline))
-    needed = threshold * max(own.score for own in totals.values())
-    chosen = {path for path, own in totals.items() if own.score >= needed > 0 and not own.furniture} | {headline}
-    return "\n\n".join(block.text for block in page.blocks if block.path in chosen)
+    layout = Layout(page)
+    paths = _aggregate(page, layout)
+    _smooth(list(dict.fromkeys(paths.values())), layout, _threads(page, layout, paths))
+    needed = threshold * max(path.score for path in paths.values())
+    chosen = {element for element, path in paths.items() if path.score >= needed > 0} - layout.furniture
+    chosen.add(layout.headline)
+    return "\n\n".join(block.text for block in page.blocks if block.element in chosen)
 
 
 def extract_main_text(

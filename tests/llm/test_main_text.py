@@ -1,6 +1,7 @@
 """Main-text extraction from pages whose article is known. All pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
@@ -45,6 +46,43 @@ def test_the_article_and_nothing_else(name):
     assert main_text(PAGES[name]).split("\n\n") == ARTICLE
 
 
+def unmarked_page(seed):
+    """A page in a random layout whose markup gives nothing away, with its article's blocks."""
+    draw = random.Random(seed)
+    has_classes, is_table, paragraph = draw.random() < 0.7, draw.random() < 0.2, draw.choice(["p", "p", "p", "div"])
+
+    def text(sentences):
+        lengths = (draw.randint(2, 16) for _ in range(sentences))
+        return " ".join(" ".join(f"w{draw.randrange(10**4)}" for _ in range(length)) + "." for length in lengths)
+
+    def box(*contents, tag="div"):
+        name = f' class="c{draw.randrange(10**4)}"' if has_classes else ""
+        return "".join(f"<{tag}{name}>{content}</{tag}>" for content in contents)
+
+    title, heading = text(1), draw.choice(["h1", "h1", "h2", None])
+    blocks = [text(draw.randint(1, 8)) for _ in range(draw.randint(2, 12))]
+    parts = [f"<{paragraph}>{block}</{paragraph}>" for block in blocks]
+    parts.insert(draw.randrange(1, len(parts)), box(f"<p>{text(1)}</p>") * (draw.random() < 0.3))
+    body = "".join(parts) if draw.random() < 0.6 else box("".join(parts))
+    body = f"<{heading}>{title}</{heading}>{body}" if heading else body
+    remarks = box(box(*(f"<div>Kim</div><p>{text(draw.randint(1, 6))}</p>" for _ in range(draw.randint(0, 12)))))
+    columns = [box(body) + remarks if draw.random() < 0.7 else body + remarks, f"<h3>More</h3><p>{text(2)}</p>{LINKS}"]
+    draw.shuffle(columns)
+    middle = "".join(box(column, tag="td" if is_table else "div") for column in columns)
+    middle = f"<table><tr>{middle}</tr></table>" if is_table else box(middle)
+    page = f"<title>{title} | Site</title>{box(LINKS)}{box(text(2))}{middle}{box(f'<p>{text(2)}</p>')}"
+    return page, [title] * bool(heading) + blocks
+
+
+def test_ratios_find_the_article_in_unmarked_layouts():
+    right = found = wanted = 0
+    for page, article in map(unmarked_page, range(400)):
+        blocks = main_text(page).split("\n\n")
+        right += sum(len(block) for block in blocks if block in article)
+        found, wanted = found + sum(map(len, blocks)), wanted + sum(map(len, article))
+    assert right / wanted > 0.98 and right / found > 0.97
+
+
 def test_short_parts_of_the_article_draw_on_its_paragraphs():
     parts = "<h2>Fares</h2><ul><li>One<li>Two</ul><blockquote><p>Late</p></blockquote><table><tr><th>A<td>B</table>"
     found = main_text(f"<div>{LINKS}</div><div class=c>{BODY}{parts}</div>")
