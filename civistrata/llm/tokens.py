@@ -1,9 +1,11 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -15,44 +17,71 @@ from civistrata.llm.batches import bounds_of, pack, slices, utf8
 from civistrata.llm.columns import column
 
 ID_BYTES = 4
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 18
 LONGEST_CACHED_WORD = 48
+# The letters of Latin-1, which are normalised one by one, whatever stands beside them.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)[.,;:!?]?")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``tokenizers`` file, and the id that ends each document. Only the submitting machine needs the file.
 
-    ``drops_white_space`` states that the tokenizer treats each word apart from its neighbours and the space between
-    them. Each distinct word is then encoded once, which gives the same ids several times faster.
+    ``by_word`` states that the tokenizer drops white space, and hands each run of letters to its model alone. Words
+    are then encoded one by one and remembered, which gives the same ids many times faster.
     """
 
     path: str
     end_id: int = 0
-    drops_white_space: bool = False
+    by_word: bool = False
 
 
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 49,408-id word vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return Vocabulary(str(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), drops_white_space=True)
+    return Vocabulary(str(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), by_word=True)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _Encoder(dict):
-    """Maps UTF-8 text to its ids, as little-endian 32-bit numbers, and remembers a bounded number of short texts."""
+    """Turns UTF-8 text into its ids, as little-endian 32-bit numbers. As a dict, it holds a bounded number of words."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(text) <= LONGEST_CACHED_WORD:
+        self.tokenize_run = self.tokenizer.model.tokenize
+
+    @cached_property
+    def spellings(self) -> dict[int, str]:
+        """Each plain letter as the tokenizer hands it to its model."""
+        normalise, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): split(normalise(letter))[0][0] for letter in PLAIN_LETTERS}
+
+    def whole(self, text: bytes) -> bytes:
+        """The ids from one call of the tokenizer."""
+        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+    def by_word(self, text: bytes) -> bytes:
+        """The ids of all the words."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            encoded = self.whole(word)
+        elif plain[1] == plain[0]:
+            encoded = _packed([token.id for token in self.tokenize_run(plain[0].translate(self.spellings))])
+        else:
+            encoded = self[word[:-1]] + self[word[-1:]]
+        if len(word) <= LONGEST_CACHED_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
-            self[text] = encoded
+            self[word] = encoded
         return encoded
 
 
@@ -65,16 +94,16 @@ def token_pieces(
     and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Repeated rows
     give repeated pieces, null ids pass through, and other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text(encoding="utf-8")})
-    end, by_word = struct.pack("<I", vocabulary.end_id), vocabulary.drops_white_space
+    definition, end = Path(vocabulary.path).read_text(encoding="utf-8"), _packed([vocabulary.end_id])
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast value from task to task, and with it the words it has encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encode = shared.value["encoder"].__getitem__
+        encode = shared.value["encoder"].by_word if vocabulary.by_word else shared.value["encoder"].whole
         for batch in slices(batches, "text", max_bytes=2 << 20):
-            encoded = [b"".join(map(encode, text.split() if by_word else [text])) + end for text in utf8(batch["text"])]
+            encoded = [encode(text) + end for text in utf8(batch["text"])]
             sizes = np.array([len(ids) // ID_BYTES for ids in encoded])
             pieces = -(-sizes // max_length)
             row = np.repeat(np.arange(len(sizes)), pieces)
