@@ -1,11 +1,10 @@
 """Exact top-k search by inner product in a pivot-distance index.
 
-A query first searches one shard of its nearest pivot, which gives it a score to beat. It then goes only to the shards
-of pivots whose bound reaches that score. Inside a shard it expands annuli from the most promising one on, and stops at
-the first whose bound is below its k-th best. Work comes in tiles: one shard against a bounded stripe of queries.
+Every query ranks the shards by what the triangle inequality allows in them, and searches them in waves of growing
+width. Each wave raises the score that the next has to beat, and a query stops when no further shard can reach it.
+Inside a shard it expands annuli in the same way. Work comes in tiles: one shard against a bounded stripe of queries.
 """
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,10 +15,10 @@ from pyspark.sql import functions as F
 from civistrata.llm.batches import bounds_of, run_bounds
 from civistrata.llm.pivot_index import (
     Annuli,
+    Directory,
     PivotIndex,
     as_matrix,
     build_index,
-    nearest_pivot,
     quantise,
     squared_norms,
     usable_vectors,
@@ -31,6 +30,7 @@ from civistrata.sources.datasets import read_dataset
 ROWS_PER_ANNULUS = 256
 QUERIES_PER_TILE = 4096
 QUERIES_PER_STEP = 1024
+WAVE_GROWTH = 8
 NO_SCORE = -(2**63) + 1
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
@@ -91,7 +91,7 @@ def _expand(best: _Best, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]
 
 
 def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
-    """Add to ``queries`` what each has ``found`` in the shard above its floor, and how many vectors it ``scored``."""
+    """For each query, what it has ``found`` in the shard above its floor, and how many vectors it ``scored``."""
     best, scored = _Best(queries, k), np.zeros(queries.num_rows, np.int64)
     if queries.num_rows and shard.num_rows:
         shard = shard.sort_by([("pivot", "ascending"), ("radius", "ascending"), ("id", "ascending")])
@@ -110,13 +110,12 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
             scores[own_ids[asking] == ids[members]] = NO_SCORE
             best.offer(asking, scores, ids[members])
             scored[asking] += scores.shape[1]
-    columns = {name: queries[name] for name in ("id", "vector", "shard")}
-    return pa.table(columns | {"found": best.found(), "scored": scored})
+    return pa.table({"id": queries["id"], "found": best.found(), "scored": scored})
 
 
 def _visit(index: PivotIndex, routed: DataFrame, k: int, queries_per_tile: int) -> DataFrame:
     """Search, for each query, all of its ``shards``. A shard is repeated for as many stripes as its visitors fill."""
-    visits = checkpointed(routed).withColumn("shard", F.explode("shards")).drop("shards")
+    visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
     demand = checkpointed(visits.groupBy("shard").agg(F.ceil(F.count("*") / queries_per_tile).alias("stripes")))
     asking = visits.join(demand, "shard").withColumn("tile", F.array("shard", F.pmod(F.xxhash64("id"), "stripes")))
     offered = (
@@ -127,32 +126,33 @@ def _visit(index: PivotIndex, routed: DataFrame, k: int, queries_per_tile: int)
     pivots = index.directory.pivots
     return asking.groupBy("tile").cogroup(offered.groupBy("tile")).applyInArrow(
         lambda queries, shard: search_shard(queries, shard, pivots, k),
-        "id long, vector array<long>, shard long, found array<struct<vec_id: long, score: long>>, scored long",
+        "id long, found array<struct<vec_id: long, score: long>>, scored long",
     )
 
 
-def _with_shards(index: PivotIndex, queries: DataFrame, at_home: bool) -> DataFrame:
-    """Add the ``shards`` to visit: one of the nearest pivot's, or else all that may beat the floor but that one."""
-    extents, first, last = index.directory.extents, index.directory.first_shard, index.directory.last_shard
+def _next_wave(directory: Directory, queries: DataFrame, width: int) -> DataFrame:
+    """The queries that go on, each with its next ``shards``: the most promising that it has not ``visited``."""
+    spans = directory.last_shard - directory.first_shard + 1
+    shards = np.concatenate([np.arange(first, first + span) for first, span in zip(directory.first_shard, spans)])
 
-    def home(batch: pa.RecordBatch, points: np.ndarray) -> list:
-        pivot = nearest_pivot(points, extents.centres)
-        return (first[pivot] + batch["turn"].to_numpy() % (last[pivot] - first[pivot] + 1))[:, None].tolist()
-
-    def promising(batch: pa.RecordBatch, points: np.ndarray) -> list:
-        open_pivots = extents.best_possible(points) >= batch["floor_score"].fill_null(NO_SCORE).to_numpy()[:, None]
-        shards = np.concatenate([np.arange(start, end + 1) for start, end in zip(first, last)])
-        chosen = (shards[np.repeat(pivots, last - first + 1)] for pivots in open_pivots)
-        return [np.unique(found[found != done]) for found, done in zip(chosen, batch["shard"].to_numpy())]
+    def choose(pivot_bounds: np.ndarray, floor: int, visited: list[int]) -> np.ndarray:
+        bounds = np.full(directory.shards, -np.inf)
+        np.maximum.at(bounds, shards, np.repeat(pivot_bounds, spans))
+        bounds[visited] = -np.inf
+        chosen = np.argsort(-bounds, kind="stable")[:width]
+        return chosen[bounds[chosen] >= floor]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in range(math.ceil(batch.num_rows / QUERIES_PER_STEP)):
-                part = batch.slice(step * QUERIES_PER_STEP, QUERIES_PER_STEP)
-                shards = (home if at_home else promising)(part, as_matrix(part["vector"], extents.centres.shape[1]))
-                yield part.append_column("shards", pa.array(shards, pa.list_(pa.int64())))
+            for start in range(0, batch.num_rows, QUERIES_PER_STEP):
+                part = batch.slice(start, QUERIES_PER_STEP)
+                bounds = directory.extents.best_possible(as_matrix(part["vector"], directory.pivots.shape[1]))
+                floors = part["floor_score"].fill_null(NO_SCORE).to_pylist()
+                chosen = list(map(choose, bounds, floors, part["visited"].to_pylist()))
+                yield part.append_column("shards", pa.array(chosen, pa.list_(pa.int64())))
 
-    return queries.mapInArrow(route, queries.withColumn("shards", F.lit(None).cast("array<long>")).schema)
+    schema = queries.withColumn("shards", F.lit(None).cast("array<long>")).schema
+    return checkpointed(queries.mapInArrow(route, schema).where("size(shards) > 0"))
 
 
 def top_k(
@@ -169,20 +169,23 @@ def top_k(
     rank each time; a repeated query id is answered once, for its greatest vector. Queries with a null id, vector or
     component get no answer. Other columns are ignored.
     """
+    best = queries.sparkSession.createDataFrame([], RESULT_SCHEMA).limit(0)
     if index.directory is None or k < 1:
-        return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
-    asked = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.max("vector").alias("vector"))
-    no_floor = F.lit(None).cast("long")
-    asked = asked.withColumns({"turn": F.xxhash64("id", F.lit(1)), "floor_score": no_floor, "floor_id": no_floor})
-    near = checkpointed(_visit(index, _with_shards(index, asked, at_home=True), k, queries_per_tile))
-
-    kth = F.get("found", k - 1)
-    floors = near.select("id", "vector", "shard", kth["score"].alias("floor_score"), kth["vec_id"].alias("floor_id"))
-    far = _visit(index, _with_shards(index, floors, at_home=False), k, queries_per_tile)
-
-    found = near.union(far).select(F.col("id").alias("query_id"), F.inline("found"))
-    ranked = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+        return best
+    asking = usable_vectors(queries, id_col, vector_col).groupBy("id").agg(F.max("vector").alias("vector"))
+    asking, searched = asking.withColumn("visited", F.array().cast("array<long>")), 0
+    while searched < index.directory.shards:
+        width = max(searched * (WAVE_GROWTH - 1), 1)
+        floors = best.where(F.col("rank") == k).drop("rank").toDF("id", "floor_id", "floor_score")
+        routed = _next_wave(index.directory, asking.join(floors, "id", "left"), width)
+        if routed.isEmpty():
+            break
+        found = _visit(index, routed.drop("visited"), k, queries_per_tile).select("id", F.inline("found"))
+        best = top_per_group(best.drop("rank").union(found), ["query_id"], [F.desc("score"), "vec_id"], k)
+        best = checkpointed(best.select("query_id", "rank", "vec_id", "score"))
+        asking = routed.select("id", "vector", F.concat("visited", "shards").alias("visited"))
+        searched += width
+    return best
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,11 @@ class Directory:
     first_shard: np.ndarray
     last_shard: np.ndarray
 
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return int(self.last_shard.max()) + 1
+
 
 @dataclass(frozen=True)
 class PivotIndex:
