@@ -8,7 +8,7 @@ from civistrata.plans.layers.gold import monthly_counts
 from civistrata.plans.layers.lake import Lake
 from civistrata.plans.layers.outcome import SOURCE_VERSION, Outcome, report_missing, report_table, version_number
 from civistrata.plans.models import forecast, note_topics, street_clusters
-from civistrata.plans.places import corners, incidents, lots, maps
+from civistrata.plans.places import concentration, corners, incidents, lots, maps
 from civistrata.plans.quality import outliers, postal_codes, repairs, wording
 from civistrata.plans.reports import cube, rankings, trends
 from civistrata.plans.service import closing_times, repeats, workload
@@ -41,6 +41,7 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "lot_leaders": lots.lot_leaders,
     "chronic_lots": lots.monthly_streaks,
     "type_affinities": lots.type_affinities,
+    "lot_concentration": concentration.measure_concentration,
     "corners": corners.count_corners,
     "map_grid": maps.grid_counts,
     "hotspots": maps.find_hotspots,

@@ -27,10 +27,10 @@ def refresh_layers(spark: SparkSession, lake: Lake) -> None:
     If bronze has been replaced since, silver is built anew.
     """
     bronze, silver = Table(spark, lake.bronze), Table(spark, lake.silver)
-    source, seen = bronze.version(), silver.note(SOURCE_VERSION)
-    if source is None or seen is None or seen < source.base:
+    source, seen = bronze.version(), silver.note(SOURCE_VERSION) or 0
+    if not silver.exists() or (source and seen < source.base):
         build_silver(spark, lake.bronze, lake.silver, lake.file_format)
-    elif seen < source.number:
+    elif source and seen < source.number:
         merge_versions(silver, bronze.read_appended_after(seen), {SOURCE_VERSION: source.number})
     if silver.exists():
         refresh_gold(spark, lake)

@@ -59,12 +59,12 @@ def apply_updates(
     columns = {name: kind for name, kind in state.columns.items() if name not in PERIOD}
     absent = {name: F.lit(None).cast(columns[name]) for name in columns.keys() - set(updates.columns)}
 
-    changes = checkpointed(latest_changes(updates.withColumns(absent).selectExpr("update_id", "change_type", *columns)))
+    changes = latest_changes(updates.withColumns(absent).selectExpr("update_id", "change_type", *columns))
     if ledger.table.exists():
-        merged = ledger.current(among=changes).where(F.col("build") >= (state.base if replay else 0))
+        merged = ledger.current(among=updates).where(F.col("build") >= (state.base if replay else 0))
         merged = merged.select(KEY, F.col("update_id").alias("merged_id"))
-        fresh = changes.join(merged, KEY, "left").where("merged_id IS NULL OR update_id > merged_id")
-        changes = checkpointed(fresh.drop("merged_id"))
+        changes = changes.join(merged, KEY, "left").where("merged_id IS NULL OR update_id > merged_id")
+    changes = checkpointed(changes)
     rows = with_period(changes.where(~is_delete()).selectExpr(*columns))
     merge_rows(silver, rows, [KEY], PERIOD, changes.where(is_delete()), notes)
     ledger.add(changes.select(KEY, F.lit(state.base).alias("build"), "update_id"))

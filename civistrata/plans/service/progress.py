@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civistrata.functions.text import has_status
 from civistrata.functions.times import hours_between, seconds_between
 from civistrata.operators.running import max_before, ordered_groups
 from civistrata.plans.maintenance.upsert import is_delete
@@ -15,12 +16,13 @@ def _edits(updates: DataFrame) -> DataFrame:
     return updates.where(F.col(KEY).isNotNull() & ~is_delete())
 
 
-def stays(updates: DataFrame, column: str) -> DataFrame:
+def stays(updates: DataFrame, column: str, *details: str) -> DataFrame:
     """Each run of a request's updates with the same non-null value of ``column``, in ``update_id`` order.
 
-    ``stay`` has the ``update_id``, ``value`` and ``changed_at`` of its first update, and ``earlier`` the stay before.
+    ``stay`` has the ``update_id``, ``value``, ``changed_at`` and ``details`` of its first update, and ``earlier`` is
+    the stay before it.
     """
-    stay = F.struct("update_id", F.col(column).alias("value"), "changed_at")
+    stay = F.struct("update_id", F.col(column).alias("value"), "changed_at", *details)
     changes = _edits(updates).where(F.col(column).isNotNull()).select(KEY, "update_id", stay.alias("stay")).distinct()
     begins = ~F.col("stay.value").eqNullSafe(F.col("previous.value"))
     return (
@@ -64,6 +66,27 @@ def trace_handovers(updates: DataFrame) -> DataFrame:
     )
 
 
+def count_reopenings(updates: DataFrame, soon_hours: float = 168) -> DataFrame:
+    """For each agency: its closings, those undone at all and within ``soon_hours``, and how long those had lasted.
+
+    A closing is a change to the status "closed", in any case. It is undone by the request's next other status, and
+    counts against the agency that closed it, whoever has the request by then.
+    """
+    changes = stays(updates.withColumn("is_closed", has_status("closed")), "is_closed", "agency")
+    closes = F.col("stay.value")
+    lasted = F.when(~closes, hours_between("earlier.changed_at", "stay.changed_at"))
+    return (
+        changes.where(closes | F.col("earlier.value"))
+        .groupBy(F.when(closes, F.col("stay.agency")).otherwise(F.col("earlier.agency")).alias("agency"))
+        .agg(
+            F.count_if(closes).alias("closings"),
+            F.count(lasted).alias("reopened"),
+            F.count_if(lasted <= soon_hours).alias("reopened_soon"),
+            F.avg(lasted).alias("mean_hours_closed"),
+        )
+    )
+
+
 def find_bulk_closures(updates: DataFrame, max_pause_seconds: float = 5, min_requests: int = 10) -> DataFrame:
     """The runs in which an agency closed ``min_requests`` or more without a longer pause, and how old those were.
 
@@ -101,6 +124,11 @@ def agency_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_handovers(read_dataset(spark, data_dir, "agency_updates"))
 
 
+def reopened_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each agency's closings in the agencies' feed were undone, and how soon."""
+    return count_reopenings(read_dataset(spark, data_dir, "agency_updates"))
+
+
 def bulk_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments in the agencies' feed at which ten or more requests were closed within seconds of each other."""
     return find_bulk_closures(read_dataset(spark, data_dir, "agency_updates"))
@@ -108,7 +136,7 @@ def bulk_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _STAYS_SQL = """
 SELECT * FROM (
-    SELECT DISTINCT unique_key, update_id, changed_at, {value} AS value FROM {updates}
+    SELECT DISTINCT unique_key, update_id, changed_at, agency, {value} AS value FROM {updates}
     WHERE change_type <> 'delete' AND unique_key IS NOT NULL AND {value} IS NOT NULL
 )
 QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY unique_key ORDER BY update_id)
@@ -138,6 +166,17 @@ FROM ({_STAYS_SQL.format(value="agency", updates="agency_updates")})
 GROUP BY unique_key HAVING count(*) > 1
 """
 
+REOPENINGS_SQL = f"""
+WITH timed AS (
+    SELECT *, (epoch_us(lead(changed_at) OVER (PARTITION BY unique_key ORDER BY update_id)) - epoch_us(changed_at))
+              / 3.6e9 AS hours
+    FROM ({_STAYS_SQL.format(value="(lower(status) = 'closed')", updates="agency_updates")})
+)
+SELECT agency, count(*) AS closings, count(hours) AS reopened, count(*) FILTER (hours <= 168) AS reopened_soon,
+       avg(hours) AS mean_hours_closed
+FROM timed WHERE value GROUP BY agency
+"""
+
 BULK_CLOSURES_SQL = """
 WITH closings AS (
     SELECT unique_key, agency, closed_date,

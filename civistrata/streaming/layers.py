@@ -30,8 +30,8 @@ def watch_exports(spark: SparkSession, lake: Lake, every: str | None = None) ->
     The record of loaded files, which appends go by too, makes each file count once, also when a batch is repeated.
     After a rebuild the stream starts over, so it picks up the files that the rebuild has left out.
     """
-    bronze = LoadRecord(Table(spark, lake.bronze, lake.file_format)).bronze
-    progress_path = lake.path(f"progress/bronze-{bronze.version().base}")
+    bronze = Table(spark, lake.bronze, lake.file_format)
+    progress_path = lake.path(f"progress/bronze-{state.base if (state := bronze.version()) else 1}")
     arriving = stream_exports(spark, lake.raw)
     return for_each_batch(arriving, lambda batch, _: append_unloaded_rows(bronze, batch), progress_path, every)
 
@@ -79,7 +79,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in halve_by_name(read_dataset(spark, data_dir, "export_lines")):
         restore_exports(delivery, lake.raw)
         watch_exports(spark, lake).awaitTermination()
-    return Table(spark, lake.bronze).read()
+    return LoadRecord(Table(spark, lake.bronze)).bronze.read()
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

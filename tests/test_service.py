@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 
 from civistrata.plans.layers import star
+from civistrata.plans.places.concentration import measure_concentration
+from civistrata.plans.quality.drift import measure_drift
 from civistrata.plans.service.fairness import compare_waits
-from civistrata.plans.service.progress import count_transitions, find_bulk_closures, trace_handovers
+from civistrata.plans.service.progress import count_reopenings, count_transitions, find_bulk_closures, trace_handovers
 from civistrata.plans.service.workload import aging
 from tests.support import assert_matches_sql, feed, request, requests, update
 
@@ -63,6 +65,25 @@ def test_routes_count_returns_to_an_agency(spark):
     assert trace_handovers(feed(spark, rows * 2)).collect() == [("a", "X", "X", "X > Y > X", 2, 1, 6.0)]
 
 
+def test_a_reopening_counts_against_the_agency_that_closed(spark):
+    rows = history("a", "status", (1, "Open", 0), (2, "Closed", 1), (3, "CLOSED", 2), (4, "Open", 6), (5, "closed", 9))
+    rows = [row | {"agency": agency} for row, agency in zip(rows, "ZXZYY")]
+    found = count_reopenings(feed(spark, rows), soon_hours=4)
+    assert sorted(found.collect()) == [("X", 1, 1, 0, 5.0), ("Y", 1, 0, 0, None)]
+
+
+def test_drift_runs_from_the_same_mix_to_nothing_in_common(spark):
+    months = {"2023-01": "AB", "2024-01": "BAAB", "2023-02": "AB", "2024-02": [None], "2024-03": "A"}
+    rows = [request("k", f"{month}-01", agency=agency) for month, agencies in months.items() for agency in agencies]
+    found = measure_drift(requests(spark, rows), ["agency"]).drop("column_name")
+    assert sorted(found.collect()) == [("2024-01", 4, 0.0, "A", 0.0), ("2024-02", 1, 1.0, None, 1.0)]
+
+
+def test_one_busy_lot_among_four(spark):
+    silver = spark.createDataFrame([("EAST", 2024, lot) for lot in [*"abcddddd", None]], ["borough", "year", "bbl"])
+    assert measure_concentration(silver, top_percent=26).collect() == [("EAST", 2024, 4, 8, 0.375, 0.75)]
+
+
 def test_a_run_of_closings_crosses_midnight_and_ends_at_a_pause(spark):
     times = {"a": "2024-01-02 23:59:55", "b": "2024-01-03", "c": "2024-01-03 00:00:05", "d": "2024-01-03 00:00:10.001"}
     rows = [update(number, key, closed_date=time) for number, (key, time) in enumerate(times.items())]
