@@ -2,26 +2,28 @@
 
 import os
 import re
-import struct
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from civistrata.llm.batches import bounds_of, pack, slices, utf8
 from civistrata.llm.columns import column
 
-ID_BYTES = 4
-CACHED_WORDS = 1 << 18
-LONGEST_CACHED_WORD = 48
+# Together 64 MB per worker.
+CACHED_WORDS = 1 << 21
+CACHED_IDS = 1 << 23
 # The letters of Latin-1, which are normalised one by one, whatever stands beside them.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)[.,;:!?]?")
+PLAIN_ENDINGS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{PLAIN_LETTERS}]+)([{PLAIN_ENDINGS}]?)")
 
 
 @dataclass(frozen=True)
@@ -42,47 +44,70 @@ def word_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary(str(Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), by_word=True)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-class _Encoder(dict):
-    """Turns UTF-8 text into its ids, as little-endian 32-bit numbers. As a dict, it holds a bounded number of words."""
+class _Encoder:
+    """Turns UTF-8 texts into one array of all their ids, and the bounds of each text's ids in it."""
 
     def __init__(self, definition: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokenize_run = self.tokenizer.model.tokenize
 
-    @cached_property
-    def spellings(self) -> dict[int, str]:
-        """Each plain letter as the tokenizer hands it to its model."""
+    def ids_of(self, text: str) -> list[int]:
+        """The ids of one text."""
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def __call__(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids, ends = array("I"), [0]
+        for text in texts:
+            ids.extend(self.ids_of(text.decode(errors="replace")))
+            ends.append(len(ids))
+        return np.array(ids, np.uint32), np.array(ends)
+
+
+class _WordEncoder(_Encoder):
+    """Encodes word by word, and remembers words in a table of fixed size, where a new one takes an old one's slot.
+
+    Half of a word's 128-bit hash chooses its slot, and the other half tells whether the slot holds that word.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__(definition)
         normalise, split = self.tokenizer.normalizer.normalize_str, self.tokenizer.pre_tokenizer.pre_tokenize_str
-        return {ord(letter): split(normalise(letter))[0][0] for letter in PLAIN_LETTERS}
-
-    def whole(self, text: bytes) -> bytes:
-        """The ids from one call of the tokenizer."""
-        return _packed(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    def by_word(self, text: bytes) -> bytes:
-        """The ids of all the words."""
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
-        plain = PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            encoded = self.whole(word)
-        elif plain[1] == plain[0]:
-            encoded = _packed([token.id for token in self.tokenize_run(plain[0].translate(self.spellings))])
-        else:
-            encoded = self[word[:-1]] + self[word[-1:]]
-        if len(word) <= LONGEST_CACHED_WORD:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = encoded
-        return encoded
+        self.spellings = {ord(letter): split(normalise(letter))[0][0] for letter in PLAIN_LETTERS}
+        self.endings = {ending: _Encoder.ids_of(self, ending) for ending in ("", *PLAIN_ENDINGS)}
+        self.tokenize_run = self.tokenizer.model.tokenize
+        self.slots = np.zeros(CACHED_WORDS, [("check", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self.ids = array("I")
+
+    def ids_of(self, text: str) -> list[int]:
+        """A plain word goes straight to the tokenizer's model, spelled as the tokenizer would hand it over."""
+        if plain := PLAIN_WORD.fullmatch(text):
+            letters, ending = plain.groups()
+            return [token.id for token in self.tokenize_run(letters.translate(self.spellings))] + self.endings[ending]
+        return super().ids_of(text)
+
+    def _look_up(self, words: list[bytes]) -> np.ndarray:
+        """Where in ``self.ids`` each word's ids are."""
+        if len(self.ids) > CACHED_IDS:
+            self.slots[:], self.ids = 0, array("I")
+        places, checks = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T
+        places = (places % CACHED_WORDS).astype(np.int64)
+        found = self.slots.take(places)
+        missed, new_words = np.flatnonzero(found["check"] != checks), {}
+        numbers = [new_words.setdefault(words[at], len(new_words)) for at in missed.tolist()]
+        new_ids, bounds = super().__call__(new_words)
+        found["check"] = checks
+        found["start"][missed], found["length"][missed] = len(self.ids) + bounds[numbers], np.diff(bounds)[numbers]
+        self.slots[places[missed]] = found[missed]
+        self.ids.frombytes(new_ids.tobytes())
+        return found
+
+    def __call__(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        words = [text.split() for text in texts]
+        found = self._look_up(list(chain.from_iterable(words)))
+        bounds = bounds_of(found["length"])
+        sources = np.repeat(found["start"] - bounds[:-1], found["length"]) + np.arange(bounds[-1])
+        return np.frombuffer(self.ids, np.uint32)[sources], bounds[bounds_of([len(text) for text in words])]
 
 
 def token_pieces(
@@ -94,22 +119,21 @@ def token_pieces(
     and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Repeated rows
     give repeated pieces, null ids pass through, and other columns are ignored.
     """
-    definition, end = Path(vocabulary.path).read_text(encoding="utf-8"), _packed([vocabulary.end_id])
+    definition = Path(vocabulary.path).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps its copy of a broadcast value from task to task, and with it the words it has encoded.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encode = shared.value["encoder"].by_word if vocabulary.by_word else shared.value["encoder"].whole
-        for batch in slices(batches, "text", max_bytes=2 << 20):
-            encoded = [encode(text) + end for text in utf8(batch["text"])]
-            sizes = np.array([len(ids) // ID_BYTES for ids in encoded])
+            shared.value["encoder"] = (_WordEncoder if vocabulary.by_word else _Encoder)(shared.value["definition"])
+        for batch in slices(batches, "text", max_bytes=1 << 19):
+            encoded, bounds = shared.value["encoder"](utf8(batch["text"]))
+            sizes = np.diff(bounds) + 1
             pieces = -(-sizes // max_length)
             row = np.repeat(np.arange(len(sizes)), pieces)
             piece = np.arange(len(row)) - bounds_of(pieces)[row]
             length = np.minimum(sizes[row] - piece * max_length, max_length)
-            ids = pack(np.frombuffer(b"".join(encoded), np.uint32), bounds_of(length))
+            ids = pack(np.insert(encoded, bounds[1:], vocabulary.end_id).astype("<u4"), bounds_of(length))
             columns = [batch["doc_id"].take(row), piece.astype(np.int32), piece * max_length, length, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
