@@ -2,7 +2,7 @@
 
 1. Each document's shingles are hashed into groups and counted. Documents with equal sets become one class.
 2. Classes go to the cells in which they could meet a partner (see ``shingles``). A large cell is cut into stripes of
-   bounded size, and each pair of stripes is a tile of work.
+   bounded size, and each pair of stripes is a tile of work. Its closest copies need no tile (see ``cliques``).
 3. In a tile, R-trees over the count vectors rule out pairs by their summed coordinate minima (see ``count_tree``).
 4. Only classes with a surviving pair fetch their text, and those pairs are verified on the sets themselves.
 5. A tile reports one edge and one count of links per class, never its pairs, and the edges are closed into components.
@@ -12,10 +12,11 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civistrata.llm.batches import map_groups, run_bounds
+from civistrata.llm.cliques import find_cliques
 from civistrata.llm.columns import column
 from civistrata.llm.count_tree import PAIRS_PER_STEP, CountTree, surviving_pairs
 from civistrata.llm.shingles import Similarity, profile_sets
@@ -53,21 +54,63 @@ FROM sets
 """
 
 
-def _tiles(classes: DataFrame, shingles_per_stripe: int) -> DataFrame:
-    """Each class once for every ``tile`` (cell, low stripe, high stripe) that its stripes take part in."""
-    members = classes.select("text_key", "copies", "n_shingles", "count_vector", F.explode("cells").alias("cell"))
-    crowded = (
-        members.groupBy("cell")
-        .agg(F.count("*").alias("members"), F.sum(F.col("n_shingles") + CLASS_WEIGHT).alias("weight"))
-        .where("members > 1")
-        .select("cell", F.least("members", F.ceil(F.col("weight") / shingles_per_stripe)).alias("stripes"))
+def _weight() -> Column:
+    return F.col("n_shingles") + CLASS_WEIGHT
+
+
+def _with_texts(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of each of the checkpointed ``rows``. While their keys can be broadcast, no other text moves."""
+    needed = (
+        texts.join(broadcast_if_small(rows.select("text_key").distinct()), "text_key", "left_semi")
+        .select(F.unhex("text_key").alias("digest"), F.col("text").cast("binary"))
+        # Under a key other than the join's, so that a join split for a much-copied text stays split.
+        .dropDuplicates(["digest"])
+    )
+    return rows.withColumn("digest", F.unhex("text_key")).join(needed, "digest")
+
+
+def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, shingles_per_stripe: int) -> DataFrame:
+    """The classes (text_key, copies) that belong to the ``clique`` of their largest cell, if it needs several tiles."""
+    cells = members.groupBy("cell").agg(F.sum(_weight()).alias("weight"))
+    crowded = checkpointed(cells.where(F.col("weight") > shingles_per_stripe))
+    if crowded.isEmpty():
+        return members.select("text_key", "copies", F.col("cell").alias("clique")).limit(0)
+    largest = F.max_by("cell", F.struct("weight", "cell")).alias("cell")
+    homes = checkpointed(members.join(crowded, "cell").groupBy("text_key", "copies").agg(largest))
+    return find_cliques(stored(_with_texts(homes, texts), "crowded-texts"), similarity)
+
+
+def _tiles(members: DataFrame, shingles_per_stripe: int) -> DataFrame:
+    """Each class once for every ``tile`` (cell, low stripe, high stripe) that its stripes take part in.
+
+    The members of a cell's largest clique have stripes of their own, the last ones, which do not meet each other.
+    """
+
+    def stripes(weight: Column) -> Column:
+        return F.ceil(weight / shingles_per_stripe)
+
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    settled_weight = F.zeroifnull(largest["weight"])
+    cells = (
+        members.groupBy("cell", "clique")
+        .agg(F.count("*").alias("members"), F.sum(F.least(_weight(), F.lit(shingles_per_stripe))).alias("weight"))
+        .groupBy("cell")
+        .agg(
+            F.sum("members").alias("members"),
+            largest["clique"].alias("settled_clique"),
+            stripes(settled_weight).alias("settled"),
+            stripes(F.sum("weight") - settled_weight).alias("loose"),
+        )
+        .where("members > 1 AND loose > 0")
     )
+    is_settled, draw, loose = F.col("clique") == F.col("settled_clique"), F.xxhash64("text_key"), F.col("loose")
+    last_other = F.when(is_settled, loose).otherwise(loose + F.col("settled")) - 1
     tile = F.struct("cell", F.least("stripe", "other").alias("low"), F.greatest("stripe", "other").alias("high"))
     return (
-        members.join(checkpointed(crowded), "cell")
-        .withColumn("stripe", F.pmod(F.xxhash64("text_key"), "stripes"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
-        .select(tile.alias("tile"), "stripe", "text_key", "copies", "count_vector")
+        members.join(checkpointed(cells), "cell")
+        .withColumn("stripe", F.when(is_settled, loose + F.pmod(draw, "settled")).otherwise(F.pmod(draw, loose)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last_other)))
+        .select(tile.alias("tile"), "stripe", "text_key", "copies", "clique", "count_vector")
     )
 
 
@@ -83,6 +126,8 @@ def _search_tile(similarity: Similarity, members: list[dict]) -> Iterator[tuple]
     left, right = surviving_pairs(tree, tree if tile["low"] == tile["high"] else CountTree(vectors[high]), similarity)
     pairs = np.zeros((len(members), len(members)), bool)
     pairs[low[left], high[right]] = True
+    cliques = np.array([-1 - at if member["clique"] is None else member["clique"] for at, member in enumerate(members)])
+    pairs &= cliques[:, None] != cliques
     paired = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
     for slot, partners in enumerate(np.packbits(pairs[paired][:, paired], axis=1)):
         member = members[paired[slot]]
@@ -137,27 +182,26 @@ def _verify_tile(similarity: Similarity, members: list[dict]) -> Iterator[tuple]
 
 
 def _links(classes: DataFrame, texts: DataFrame, similarity: Similarity, shingles_per_stripe: int) -> DataFrame:
-    """What all tiles report: (text_key, anchor, links)."""
+    """What all cliques and tiles report: (text_key, anchor, links)."""
+    members = classes.select("text_key", "copies", "n_shingles", "count_vector", F.explode("cells").alias("cell"))
+    cliques = _cliques(members, texts, similarity, shingles_per_stripe)
+    totals = cliques.groupBy("clique").agg(F.min("text_key").alias("anchor"), F.sum("copies").alias("size"))
+    proven = cliques.join(checkpointed(totals), "clique").selectExpr("text_key", "anchor", "size - copies")
+
     survivors = map_groups(
-        _tiles(classes, shingles_per_stripe),
+        _tiles(members.join(cliques.drop("copies"), "text_key", "left"), shingles_per_stripe),
         "tile",
         partial(_search_tile, similarity),
         "tile struct<cell: long, low: long, high: long>, slot int, text_key string, copies long, partners binary",
     )
-    survivors = checkpointed(survivors)
-    needed = (
-        texts.join(broadcast_if_small(survivors.select("text_key").distinct()), "text_key", "left_semi")
-        .select(F.unhex("text_key").alias("digest"), F.col("text").cast("binary"))
-        # Under a key other than the join's, so that a join split for a much-copied text stays split.
-        .dropDuplicates(["digest"])
-    )
-    with_texts = (
-        survivors.withColumn("digest", F.unhex("text_key"))
-        .withColumn("cells", F.collect_set("tile.cell").over(Window.partitionBy("digest")))
-        .join(needed, "digest")
+    all_cells = F.collect_set("tile.cell").over(Window.partitionBy("digest"))
+    verified = map_groups(
+        _with_texts(checkpointed(survivors), texts).withColumn("cells", all_cells),
+        "tile",
+        partial(_verify_tile, similarity),
+        "text_key string, anchor string, links long",
     )
-    fields = "text_key string, anchor string, links long"
-    return checkpointed(map_groups(with_texts, "tile", partial(_verify_tile, similarity), fields))
+    return checkpointed(verified.union(proven))
 
 
 def _join(
