@@ -26,6 +26,7 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z][a-z]+|(?<![A-Za-z])[a-z]+|(?<![A-Z])[A-Z]+(?![A-Z]))(?![a-z\d])")
 
@@ -64,8 +65,8 @@ class Page(HTMLParser):
         self.title, self.elements, self.blocks = "", [Element(None, "body")], []
         self._stack, self._open = [_Open("body", self.elements[0], 0, False, False)], Counter()
         self._pieces, self._link_chars = [], 0
-        # Some versions of the parser raise on an unknown marked section, which browsers read as a comment.
-        self.feed(html.replace("<![", "<! ["))
+        # The parser can raise on these two, which browsers read as a comment and as the replacement character.
+        self.feed(ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
         self.close()
         self._end_block()
 

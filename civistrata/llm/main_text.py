@@ -40,6 +40,11 @@ class _Path:
     weight: float = 1.0
     score: float = 0.0
 
+    @property
+    def repeats(self) -> bool:
+        """Whether one parent has several of these elements."""
+        return self.elements > self.parent.elements
+
     def ratio(self) -> float:
         """The geometric mean of unlinked text and of punctuation, each per block and per holding element."""
         if not self.blocks:
@@ -69,12 +74,12 @@ def _aggregate(page: Page, layout: Layout) -> dict[Element, _Path]:
 
 
 def _threads(page: Page, layout: Layout, paths: dict[Element, _Path]) -> set[_Path]:
-    """Paths to repeated records with blocks of their own, as comments and teasers are, unless the text opens in one."""
+    """Paths to repeated records without subheadings, as comments are, unless the text opens in one of them."""
     readable = (block.element for block in page.blocks if block.element not in layout.furniture)
     prose = (element for element in readable if element.tag not in HEADINGS and not layout.is_links(element))
     opening = next((element for element in prose if element in layout.expected), None)
     records = (path for path in paths.values() if path.first.tag in ("div", "article") and layout.holds[path.first])
-    threads = {path for path in records if path.elements > path.parent.elements and path.parent.parent}
+    threads = {path for path in records if path.repeats and layout.holds[path.first].isdisjoint(("h2", "h3"))}
     while opening:
         threads.discard(paths[opening])
         opening = opening.parent
@@ -90,9 +95,10 @@ def _smooth(paths: list[_Path], layout: Layout, threads: set[_Path]) -> None:
         inside = element.parent in layout.expected and element.parent.parent and path not in threads
         if element.tag in ("td", "th"):
             return 1.0 if inside or not holds else DECAY
-        is_part = element.tag == "section" or (layout.declared and path.parent not in with_paragraphs)
+        is_part = element.tag == "section" or path.repeats or (layout.declared and path.parent not in with_paragraphs)
         only_wraps = not path.blocks and (holds == {"pre"} or (inside and is_part))
-        return 1.0 if element.tag in PROSE or only_wraps else DECAY
+        is_paragraph = inside and layout.declared and not (holds or element.style_class or element.names)
+        return 1.0 if element.tag in PROSE or only_wraps or is_paragraph else DECAY
 
     in_threads = set(threads)
     for path in paths:

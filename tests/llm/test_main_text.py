@@ -36,6 +36,7 @@ PAGES = {
     "scripts and hidden text": f"""<title>Ferry sails</title><style>p {{}}</style><script>"<p>{REMARK}</p>"</script>
         <article>{BODY}<!-- <p>{REMARK}</p> --><p hidden>{REMARK}<p style="display: none">{REMARK}</article>""",
     "unclosed tags": f"<article><h1>Ferry sails</h1><p><b>{FIRST}<br><p>Yes.</i></span><p>{SECOND}",
+    "a plain div among the paragraphs": f"<article><h1>Ferry sails</h1><p>{FIRST}<div>Yes.</div><p>{SECOND}</article>",
     "parts in several wrappers": f"""<article><h1>Ferry sails</h1><div class=lead><p>{FIRST}</p></div>
         <section><p>Yes.</p></section><div class=rest><div><p>{SECOND}</p></div></div></article><div>{REMARK}</div>""",
 }
@@ -89,6 +90,12 @@ def test_short_parts_of_the_article_draw_on_its_paragraphs():
     assert found.split("\n\n") == [*ARTICLE, "Fares", "One", "Two", "Late", "A", "B"]
 
 
+def test_repeated_parts_with_subheadings_are_no_thread():
+    parts = "".join(f"<div class=part><h2>Part {number}</h2><p>Short.</p></div>" for number in (1, 2))
+    found = main_text(f"<div>{LINKS}</div><div class=c>{BODY}{parts}</div>")
+    assert found.split("\n\n") == [*ARTICLE, "Part 1", "Short.", "Part 2", "Short."]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> Fish &amp;amp;\n\tchips&nbsp;&#x41;<b>B</b>,<br>see <a href=x>this</a> &lt;p&gt;. </p>"
     assert main_text(page) == "Fish &amp; chips AB, see this <p>."
@@ -116,6 +123,7 @@ def test_odd_long_and_deep_pages_clashing_columns_and_no_rows(spark):
         *((None, None, ""), (1, "", ""), (2, f"<nav>{LINKS}</nav>", ""), (3, "bare", "bare"), (3, "bare", "bare")),
         (4, f"<p>{FIRST}" * 20_000, "\n\n".join([FIRST] * 20_000)),
         (5, "<div>" * 20_000 + FIRST, FIRST),
+        (6, f"<p>&#{'9' * 5000};</p>", "\ufffd"),
     ]
     pages = spark.createDataFrame([(*case[:2], 7) for case in cases], "page_id long, html string, text int")
     assert in_order(extract_main_text(pages).collect()) == in_order((number, text) for number, _, text in cases)
