@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,7 +77,10 @@ def with_computed(
     max_bytes: int = TEXT_BYTES_PER_SLICE,
     keep_text: bool = True,
 ) -> DataFrame:
-    """Add the columns ``fields``, which ``compute`` makes from a slice of texts. Nothing is shuffled."""
+    """Add the columns ``fields``, which ``compute`` makes from a slice of texts. Nothing is shuffled.
+
+    Bytes of a text that are not UTF-8 become replacement characters.
+    """
     added = StructType.fromDDL(fields)
     added_types = to_arrow_schema(added)
     kept = other_columns(df, added.names if keep_text else [*added.names, text_col])
@@ -90,6 +94,7 @@ def with_computed(
 
     # Spark resolves the input of a map by name, which fails for names with dots.
     renamed = df.select(*map(column, sent)).toDF(*(f"c{index}" for index in range(len(sent))))
+    renamed = renamed.withColumn(f"c{text_index}", F.make_valid_utf8(f"c{text_index}"))
     return renamed.mapInArrow(extend, StructType([*(df.schema[name] for name in kept), *added]))
 
 

@@ -80,7 +80,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
 
     Raises ValueError for more than ``MAX_LANGUAGES`` labels, before anything is collected.
     """
-    labelled = docs.select(column(lang_col).cast("string").alias("lang"), column(text_col).alias("text"))
+    labelled = docs.select(column(lang_col).cast("string"), F.make_valid_utf8(column(text_col))).toDF("lang", "text")
     labelled = labelled.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different languages")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from civistrata.llm.columns import column
 from civistrata.llm.text import words
 from civistrata.operators.joins import broadcast_if_small, join_null_safe
-from civistrata.operators.running import ordered_groups, sum_before
+from civistrata.operators.running import numbered, ordered_groups, sum_before
 from civistrata.session import checkpointed, stored
 from civistrata.sources.datasets import read_dataset
 
@@ -57,9 +57,8 @@ def _weigh(sources: DataFrame, weights: Weights) -> DataFrame:
         rows = [(name, float(weight)) for name, weight in weights.items()]
         named = sources.sparkSession.createDataFrame(rows, "source string, weight double")
         return join_null_safe(sources, named, ["source"], "left").fillna({"weight": 0.0})
-    numbered = ordered_groups(sources, [], [F.asc_nulls_last("source")]).with_preceding(place=sum_before(F.lit(1))).rows
     weight = F.lit([float(weight) for weight in weights])[(F.col("place") % len(weights)).cast("int")]
-    return numbered.withColumn("weight", weight).drop("place")
+    return numbered(sources, [F.asc_nulls_last("source")], "place").withColumn("weight", weight).drop("place")
 
 
 def water_fill(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
