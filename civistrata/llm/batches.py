@@ -14,11 +14,25 @@ from pyspark.sql.types import StructType
 
 from civistrata.llm.columns import column, other_columns
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 << 20
 TEXT_BYTES_PER_SLICE = 8 << 20
 ROWS_PER_SLICE = 1 << 15
 ROWS_PER_OUTPUT = 4096
 
 
+def map_batches(
+    df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts. Unless the session has chosen a batch size, this sets a small one.
+
+    Spark's default of 64 MB is held several times over per task, outside the heap and again in the Python worker.
+    """
+    if df.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return df.mapInArrow(work, schema)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The texts as bytes; null counts as empty."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -95,7 +109,7 @@ def with_computed(
     # Spark resolves the input of a map by name, which fails for names with dots.
     renamed = df.select(*map(column, sent)).toDF(*(f"c{index}" for index in range(len(sent))))
     renamed = renamed.withColumn(f"c{text_index}", F.make_valid_utf8(f"c{text_index}"))
-    return renamed.mapInArrow(extend, StructType([*(df.schema[name] for name in kept), *added]))
+    return map_batches(renamed, extend, StructType([*(df.schema[name] for name in kept), *added]))
 
 
 def map_groups(df: DataFrame, key: str, work: Callable[[list[dict]], Iterable[tuple]], fields: str) -> DataFrame:
@@ -111,4 +125,4 @@ def map_groups(df: DataFrame, key: str, work: Callable[[list[dict]], Iterable[tu
         while chunk := list(islice(results, ROWS_PER_OUTPUT)):
             yield pa.record_batch(_arrays(zip(*chunk), schema), schema=schema)
 
-    return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, fields)
+    return map_batches(df.repartition(key).sortWithinPartitions(key), run, fields)

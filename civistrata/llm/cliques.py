@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from civistrata.llm.batches import map_groups, slices, utf8
+from civistrata.llm.batches import map_batches, map_groups, slices, utf8
 from civistrata.llm.shingles import Similarity
 from civistrata.operators.ranking import top_per_group
 from civistrata.session import checkpointed
@@ -46,7 +46,6 @@ def find_cliques(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Of checkpointed ``members`` (text_key, copies, cell, text), each in one cell, those in its ``clique``."""
     voters = top_per_group(members, ["cell"], ["text_key"], VOTERS)
     centres = checkpointed(map_groups(voters, "cell", partial(_centre, similarity), "cell long, centre binary"))
-    close = members.join(centres, "cell").mapInArrow(
-        partial(_close_members, similarity), "text_key string, copies long, cell long"
-    )
+    fields = "text_key string, copies long, cell long"
+    close = map_batches(members.join(centres, "cell"), partial(_close_members, similarity), fields)
     return checkpointed(close.withColumnRenamed("cell", "clique"))

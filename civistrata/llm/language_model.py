@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.llm import bloom, shards
-from civistrata.llm.batches import bounds_of, pack, run_bounds, slices, unpack, utf8
+from civistrata.llm.batches import bounds_of, map_batches, pack, run_bounds, slices, unpack, utf8
 from civistrata.llm.columns import column, in_fold
 from civistrata.llm.text import window_hashes, word_hashes
 from civistrata.session import stored
@@ -242,7 +242,7 @@ def _score_by_broadcast(rows: DataFrame, model: NgramModel, schema: str) -> Data
                     exact = known.exact(keys)[inverse]
             yield _scores(docs["doc_id"], tokens, statistics, exact, levels)
 
-    return rows.mapInArrow(score_blocks, schema)
+    return map_batches(rows, score_blocks, schema)
 
 
 def _answer(orders: range, asked: pa.Table, shard: pa.Table) -> pa.Table:

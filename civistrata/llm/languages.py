@@ -5,6 +5,7 @@ and expectation-maximisation estimates the languages' proportions from the segme
 likeliest single language, others join one by one for as long as each raises the likelihood by more than a penalty.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civistrata.llm.batches import bounds_of, slices, utf8, with_computed
+from civistrata.llm.batches import bounds_of, map_batches, slices, utf8, with_computed
 from civistrata.llm.columns import column, in_fold
 from civistrata.sources.datasets import read_dataset
 
@@ -67,12 +68,14 @@ class _Segments:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", max_bytes=32 << 20):
-        for language in pc.unique(batch["lang"]):
-            segments = _Segments(batch["text"].filter(pc.equal(batch["lang"], language)))
-            counts = sum(np.bincount(features, minlength=1 << FEATURE_BITS) for features in segments.features())
-            seen = np.flatnonzero(counts[1:]) + 1
-            yield pa.record_batch([pa.repeat(language, len(seen)), seen, counts[seen]], ["lang", "feature", "count"])
+    totals = defaultdict(lambda: np.zeros(1 << FEATURE_BITS, np.int64))
+    for batch in slices(batches, "text"):
+        for language in pc.unique(batch["lang"]).to_pylist():
+            for features in _Segments(batch["text"].filter(pc.equal(batch["lang"], language))).features():
+                np.add.at(totals[language], features, 1)
+    for language, counts in totals.items():
+        seen = np.flatnonzero(counts[1:]) + 1
+        yield pa.record_batch([pa.repeat(language, len(seen)), seen, counts[seen]], ["lang", "feature", "count"])
 
 
 def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
@@ -85,7 +88,7 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} different languages")
     profiles = (
-        labelled.mapInArrow(_count_features, "lang string, feature long, count long")
+        map_batches(labelled, _count_features, "lang string, feature long, count long")
         .groupBy("lang", "feature")
         .agg(F.sum("count").alias("count"))
         .groupBy("lang")

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civistrata.llm.batches import pack, run_bounds, slices
+from civistrata.llm.batches import map_batches, pack, run_bounds, slices
 
 TEXT_BYTES_PER_SHARD = 16 << 20
 MIN_SHARDS = 256
@@ -70,7 +70,7 @@ def from_blocks(
         for block, batch in enumerate(slices(batches, "text"), TaskContext.get().partitionId() << 32):
             yield from send(block, batch)
 
-    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)).mapInArrow(run, schema)
+    return map_batches(rows.sortWithinPartitions(F.xxhash64(*rows.columns)), run, schema)
 
 
 def back_to_blocks(

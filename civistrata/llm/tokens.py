@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from civistrata.llm.batches import bounds_of, pack, slices, utf8
+from civistrata.llm.batches import bounds_of, map_batches, pack, slices, utf8
 from civistrata.llm.columns import column
 
 # Together 64 MB per worker.
@@ -139,4 +139,4 @@ def token_pieces(
 
     rows = docs.select(column(id_col).alias("doc_id"), column(text_col).alias("text"))
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
-    return rows.mapInArrow(cut, schema).withColumnRenamed("doc_id", id_col)
+    return map_batches(rows, cut, schema).withColumnRenamed("doc_id", id_col)
