@@ -19,7 +19,7 @@ from civistrata.llm.batches import map_groups, run_bounds
 from civistrata.llm.cliques import find_cliques
 from civistrata.llm.columns import column
 from civistrata.llm.count_tree import PAIRS_PER_STEP, CountTree, surviving_pairs
-from civistrata.llm.shingles import Similarity, profile_sets
+from civistrata.llm.shingles import CELL_BITS, Similarity, profile_sets
 from civistrata.llm.text import text_key
 from civistrata.operators.components import lowest_connected, with_component
 from civistrata.operators.joins import broadcast_if_small
@@ -31,6 +31,8 @@ SHINGLES_PER_STRIPE = 1 << 20
 # A class weighs this much beyond its shingles, so that a stripe of short texts holds about 1,000 of them at most.
 CLASS_WEIGHT = 1024
 BITS_PER_BAND = 1 << 14
+# The kind of the classes that are known not to be similar to each other. No cell, and so no clique, has this number.
+APART = 1 << CELL_BITS
 
 SIMILAR_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
@@ -83,34 +85,35 @@ def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, shing
 def _tiles(members: DataFrame, shingles_per_stripe: int) -> DataFrame:
     """Each class once for every ``tile`` (cell, low stripe, high stripe) that its stripes take part in.
 
-    The members of a cell's largest clique have stripes of their own, the last ones, which do not meet each other.
+    Pairs of the same non-null ``kind`` are settled already. The members of a cell's largest kind have stripes of their
+    own, the last ones, which do not meet each other.
     """
 
     def stripes(weight: Column) -> Column:
         return F.ceil(weight / shingles_per_stripe)
 
-    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    largest = F.max(F.when(F.col("kind").isNotNull(), F.struct("weight", "kind")))
     settled_weight = F.zeroifnull(largest["weight"])
     cells = (
-        members.groupBy("cell", "clique")
+        members.groupBy("cell", "kind")
         .agg(F.count("*").alias("members"), F.sum(F.least(_weight(), F.lit(shingles_per_stripe))).alias("weight"))
         .groupBy("cell")
         .agg(
             F.sum("members").alias("members"),
-            largest["clique"].alias("settled_clique"),
+            largest["kind"].alias("settled_kind"),
             stripes(settled_weight).alias("settled"),
             stripes(F.sum("weight") - settled_weight).alias("loose"),
         )
         .where("members > 1 AND loose > 0")
     )
-    is_settled, draw, loose = F.col("clique") == F.col("settled_clique"), F.xxhash64("text_key"), F.col("loose")
+    is_settled, draw, loose = F.col("kind") == F.col("settled_kind"), F.xxhash64("text_key"), F.col("loose")
     last_other = F.when(is_settled, loose).otherwise(loose + F.col("settled")) - 1
     tile = F.struct("cell", F.least("stripe", "other").alias("low"), F.greatest("stripe", "other").alias("high"))
     return (
         members.join(checkpointed(cells), "cell")
         .withColumn("stripe", F.when(is_settled, loose + F.pmod(draw, "settled")).otherwise(F.pmod(draw, loose)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), last_other)))
-        .select(tile.alias("tile"), "stripe", "text_key", "copies", "clique", "count_vector")
+        .select(tile.alias("tile"), "stripe", "text_key", "copies", "kind", "count_vector")
     )
 
 
@@ -126,8 +129,8 @@ def _search_tile(similarity: Similarity, members: list[dict]) -> Iterator[tuple]
     left, right = surviving_pairs(tree, tree if tile["low"] == tile["high"] else CountTree(vectors[high]), similarity)
     pairs = np.zeros((len(members), len(members)), bool)
     pairs[low[left], high[right]] = True
-    cliques = np.array([-1 - at if member["clique"] is None else member["clique"] for at, member in enumerate(members)])
-    pairs &= cliques[:, None] != cliques
+    kinds = np.array([-1 - at if member["kind"] is None else member["kind"] for at, member in enumerate(members)])
+    pairs &= kinds[:, None] != kinds
     paired = np.flatnonzero(pairs.any(axis=0) | pairs.any(axis=1))
     for slot, partners in enumerate(np.packbits(pairs[paired][:, paired], axis=1)):
         member = members[paired[slot]]
@@ -183,13 +186,16 @@ def _verify_tile(similarity: Similarity, members: list[dict]) -> Iterator[tuple]
 
 def _links(classes: DataFrame, texts: DataFrame, similarity: Similarity, shingles_per_stripe: int) -> DataFrame:
     """What all cliques and tiles report: (text_key, anchor, links)."""
-    members = classes.select("text_key", "copies", "n_shingles", "count_vector", F.explode("cells").alias("cell"))
+    members = classes.withColumn("cell", F.explode("cells"))
     cliques = _cliques(members, texts, similarity, shingles_per_stripe)
     totals = cliques.groupBy("clique").agg(F.min("text_key").alias("anchor"), F.sum("copies").alias("size"))
     proven = cliques.join(checkpointed(totals), "clique").selectExpr("text_key", "anchor", "size - copies")
 
+    # A class that shares too little for a partner of its own size needs a smaller one, so two such never link.
+    needs_smaller = ~similarity.reached(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"))
+    kind = F.coalesce("clique", F.when(needs_smaller, APART))
     survivors = map_groups(
-        _tiles(members.join(cliques.drop("copies"), "text_key", "left"), shingles_per_stripe),
+        _tiles(members.join(cliques.drop("copies"), "text_key", "left").withColumn("kind", kind), shingles_per_stripe),
         "tile",
         partial(_search_tile, similarity),
         "tile struct<cell: long, low: long, high: long>, slot int, text_key string, copies long, partners binary",
@@ -218,7 +224,7 @@ def _join(
             F.count("*").alias("copies"),
             F.min("text_key").alias("text_key"),
             F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("head"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "count_vector", "cells")),
+            *(F.first(name).alias(name) for name in ("n_shingles", "n_shared", "count_vector", "cells")),
         )
     )
     links = _links(classes, texts, similarity, shingles_per_stripe)

@@ -132,19 +132,20 @@ def _choose_cells(similarity: Similarity, docs: pa.RecordBatch, received: pa.Tab
         cells[slot] = np.unique(rarest % (1 << CELL_BITS)).astype(np.int64)
     details = {name: pc.if_else(may_link, docs[name], None) for name in ("text_key", "set_key", "count_vector")}
     cell_lists = pa.array(cells, pa.list_(pa.int64()))
-    return pa.table({"doc_id": docs["doc_id"], "n_shingles": sizes, **details, "cells": cell_lists})
+    return pa.table({"doc_id": docs["doc_id"], "n_shingles": sizes, "n_shared": shared, **details, "cells": cell_lists})
 
 
 def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row of ``docs`` (doc_id, text_key, text), its ``n_shingles`` and the ``cells`` it has to visit.
 
-    ``set_key`` is equal for equal sets. It is null, like ``text_key``, ``count_vector`` and ``cells``, for a document
-    with so many shingles of its own that it cannot be similar to any other.
+    At most ``n_shared`` of its shingles occur elsewhere. ``set_key`` is equal for equal sets. It is null, like
+    ``text_key``, ``count_vector`` and ``cells``, for a document that shares too few to be similar to any other.
     """
     announced = shards.from_blocks(docs, partial(_announce, similarity, shards.shard_count(docs)), MESSAGE_SCHEMA)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return shards.back_to_blocks(
         announced.groupBy("shard").applyInArrow(_rank, MESSAGE_SCHEMA),
         partial(_choose_cells, similarity),
-        f"doc_id {id_type}, n_shingles long, text_key string, set_key binary, count_vector binary, cells array<long>",
+        f"doc_id {id_type}, n_shingles long, n_shared long, "
+        "text_key string, set_key binary, count_vector binary, cells array<long>",
     )

@@ -62,16 +62,25 @@ def test_cells_cut_into_tiles_without_broadcasts_lose_and_double_no_link(spark):
     assert in_order(found) == all_pairs(rows, similarity)
 
 
-def test_a_family_of_close_copies_is_counted_without_its_pairs(spark, monkeypatch):
-    def no_tile(*_):
-        raise AssertionError("a clique needs no tile")
+@pytest.fixture
+def without_tiles(monkeypatch):
+    def refuse(*_):
+        raise AssertionError("these documents need no tile")
 
-    monkeypatch.setattr("civistrata.llm.jaccard._search_tile", no_tile)
+    monkeypatch.setattr("civistrata.llm.jaccard._search_tile", refuse)
+
+
+def test_a_family_of_close_copies_is_counted_without_its_pairs(spark, without_tiles):
     rows = [(number, f"{mutated(prose(1, 200), number, 2)} {number}") for number in range(3000)]
     found = similar_groups(documents(spark, rows)).select("component_id", "n_links")
     assert found.distinct().collect() == [(0, 2999)]
 
 
+def test_documents_just_short_of_the_threshold_stay_apart_without_their_pairs(spark, without_tiles):
+    rows = [(number, f"{prose(0, 100)} {prose(number, 17, 10**9)}") for number in range(1, 500)]
+    assert similar_groups(documents(spark, rows)).where("n_links > 0 OR component_id <> doc_id").isEmpty()
+
+
 def test_a_passage_in_every_document_sends_none_to_a_cell(spark):
     rows = [(number, f"{prose(0, 100)} {prose(number, 50)}") for number in range(1, 60)]
     profiles = profile_sets(documents(spark, rows).withColumn("text_key", text_key("text")), Similarity())
