@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions. Nothing is shuffled."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,37 +80,41 @@ FROM worded LEFT JOIN covered USING (doc_id)
 """
 
 
-def _window_starts(found: Column) -> Column:
-    return F.sequence(F.lit(1), F.size(found) - (WINDOW_WORDS - 1))
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another one has too. Sorting the items has to bring equal keys together."""
 
+    def keep(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
 
-def _words_in_repeated_windows(found: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then measure the union of those with an equal neighbour."""
+    return bind(F.sort_array(items), keep)
 
-    def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(found, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(this: Column, index: Column) -> Column:
-            return this["words"].isin(F.get(windows, index - 1)["words"], F.get(windows, index + 1)["words"])
+def _repeat_words(found: Column) -> Column:
+    """Hashes show which windows may be repeated, which in most texts is none. Those are then compared word for word."""
+
+    def window_hashes(hashes: Column) -> Column:
+        def window_hash(first: Column, at: Column) -> Column:
+            return F.xxhash64(first, *(F.get(hashes, at + step) for step in range(1, WINDOW_WORDS)))
+
+        return F.transform(F.slice(hashes, 1, F.size(hashes) - (WINDOW_WORDS - 1)), window_hash)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def window(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**31 - 1).cast("int") + 1
+        return F.struct(F.concat_ws(" ", F.slice(found, start, WINDOW_WORDS)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        added = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(WINDOW_WORDS)))
+        added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    return bind(bind(F.sort_array(F.transform(_window_starts(found), window)), repeated_starts), covered)
-
+    def count(hashes: Column) -> Column:
+        # Half a hash above the window's place makes one number, and numbers sort far faster than structs.
+        tags = F.transform(hashes, lambda value, at: F.shiftleft(value, 32) + at)
+        suspects = F.transform(_with_twins(tags, lambda tag: F.shiftright(tag, 32)), window)
+        repeated = F.sort_array(_with_twins(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bind(repeated, covered))
 
-def _repeat_words(found: Column) -> Column:
-    # Windows with different hashes differ, which settles most texts without a sort.
-    hashes = F.transform(_window_starts(found), lambda start: F.xxhash64(F.slice(found, start, WINDOW_WORDS)))
-    return (
-        F.when(F.size(found) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(found) - (WINDOW_WORDS - 1), 0)
-        .otherwise(_words_in_repeated_windows(found))
-    )
+    word_hashes = F.transform(found, lambda word: F.xxhash64(word))
+    return F.when(F.size(found) <= WINDOW_WORDS, 0).otherwise(bind(bind(word_hashes, window_hashes), count))
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
@@ -120,10 +124,11 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     ``n_lines``, ``n_dup_lines``  lines with a word, and those of them that equal an earlier line
     ``n_repeat_words``            words inside five-word windows that occur twice or more
     ``n_doubled_words``           words that equal the word before them
-    ``n_stop_words``              words that are, in lower case, among ``stop_words``
+    ``n_stop_words``              ``stop_words`` as they are, capitalised or in capitals
     ``n_symbols``, ``n_capitals``, ``n_exclamations``  characters of ``#*$%&|<>``, capital letters, and ``!``
     """
     text = F.coalesce(text, F.lit(""))
+    spellings = sorted({spelling for word in stop_words for spelling in (word, word.capitalize(), word.upper())})
 
     def count(parts: Column) -> Column:
         found, lines = parts["words"], parts["lines"]
@@ -135,7 +140,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_repeat_words": _repeat_words(found),
             "n_lines": F.size(lines),
             "n_doubled_words": F.size(F.filter(found, lambda word, index: word == F.get(found, index - 1))),
-            "n_stop_words": F.size(F.filter(found, lambda word: F.lower(word).isin(sorted(stop_words)))),
+            "n_stop_words": F.size(F.filter(found, lambda word: word.isin(spellings))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
         }
