@@ -169,8 +169,9 @@ def train(docs: DataFrame, order: int = 2, bits_per_entry: int = 10, text_col: s
     orders, texts = range(1, order + 1), docs.select(column(text_col).alias("text"))
     shard_count = shards.shard_count(texts)
     sent = shards.from_blocks(texts, partial(_send_ngrams, orders, shard_count), MESSAGE_SCHEMA)
-    built = sent.groupBy("shard").applyInArrow(
-        lambda received: _build_shard(orders, bits_per_entry, received),
+    built = shards.in_shards(
+        sent,
+        partial(_build_shard, orders, bits_per_entry),
         "shard long, filter binary, words binary, counts binary, filter_words long, vocabulary long, "
         "seen array<long>, seen_once array<long>",
     )

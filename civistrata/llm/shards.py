@@ -73,6 +73,17 @@ def from_blocks(
     return map_batches(rows.sortWithinPartitions(F.xxhash64(*rows.columns)), run, schema)
 
 
+def in_shards(sent: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """What ``work`` makes of each shard's messages.
+
+    Shards are large and of equal size, so they are dealt to the tasks in turn. Hashing would give some task three times
+    its share.
+    """
+    tasks = int(sent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = sent.withColumn("task", F.pmod("shard", F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "shard").applyInArrow(lambda received: work(received.drop_columns("task")), schema)
+
+
 def back_to_blocks(
     answers: DataFrame, finish: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

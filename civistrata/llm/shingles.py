@@ -144,7 +144,7 @@ def profile_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     announced = shards.from_blocks(docs, partial(_announce, similarity, shards.shard_count(docs)), MESSAGE_SCHEMA)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return shards.back_to_blocks(
-        announced.groupBy("shard").applyInArrow(_rank, MESSAGE_SCHEMA),
+        shards.in_shards(announced, _rank, MESSAGE_SCHEMA),
         partial(_choose_cells, similarity),
         f"doc_id {id_type}, n_shingles long, n_shared long, "
         "text_key string, set_key binary, count_vector binary, cells array<long>",
