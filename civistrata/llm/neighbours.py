@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from civistrata.llm.batches import bounds_of, run_bounds
 from civistrata.llm.pivot_index import (
+    MAX_SCORE,
     Annuli,
     Directory,
     PivotIndex,
@@ -31,7 +32,7 @@ ROWS_PER_ANNULUS = 256
 QUERIES_PER_TILE = 4096
 QUERIES_PER_STEP = 1024
 WAVE_GROWTH = 8
-NO_SCORE = -(2**63) + 1
+NO_SCORE = -MAX_SCORE - 1
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
 NEAREST_VECTORS_SQL = """
@@ -90,6 +91,16 @@ def _expand(best: _Best, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]
         done += wave.shape[1]
 
 
+def _inner_products(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """All products, in the fastest arithmetic that is exact for vectors of these lengths."""
+    greatest = np.sqrt(squared_norms(queries).max() * squared_norms(points).max())
+    if greatest < 2**52:
+        return (queries.astype(np.float64) @ points.astype(np.float64).T).astype(np.int64)
+    if greatest < 2**62:
+        return queries @ points.T
+    return np.clip(queries.astype(object) @ points.astype(object).T, -MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+
 def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int) -> pa.Table:
     """For each query, what it has ``found`` in the shard above its floor, and how many vectors it ``scored``."""
     best, scored = _Best(queries, k), np.zeros(queries.num_rows, np.int64)
@@ -101,12 +112,9 @@ def search_shard(queries: pa.Table, shard: pa.Table, pivots: np.ndarray, k: int)
         starts = np.concatenate([np.arange(start, end, ROWS_PER_ANNULUS) for start, end in zip(runs, runs[1:])])
         ends = np.append(starts[1:], len(ids))
         annuli = Annuli(pivots[pivot[starts]], radius[starts], radius[ends - 1], np.maximum.reduceat(norms, starts))
-        if max(norms.max(), squared_norms(asked).max()) < 2**52:
-            # Doubles hold these products exactly, and multiply much faster than longs.
-            asked, points = asked.astype(np.float64), points.astype(np.float64)
         for annulus, asking in _expand(best, annuli.best_possible(asked)):
             members = slice(starts[annulus], ends[annulus])
-            scores = (asked[asking] @ points[members].T).astype(np.int64)
+            scores = _inner_products(asked[asking], points[members])
             scores[own_ids[asking] == ids[members]] = NO_SCORE
             best.offer(asking, scores, ids[members])
             scored[asking] += scores.shape[1]
@@ -167,7 +175,7 @@ def top_k(
 
     Ties go to the smaller id, and rows with the query's own id are no candidates. A repeated row of the index takes a
     rank each time; a repeated query id is answered once, for its greatest vector. Queries with a null id, vector or
-    component get no answer. Other columns are ignored.
+    component get no answer. Scores beyond a long stop at ``MAX_SCORE``. Other columns are ignored.
     """
     best = queries.sparkSession.createDataFrame([], RESULT_SCHEMA).limit(0)
     if index.directory is None or k < 1:

@@ -14,27 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civistrata.llm.columns import bind, column
+from civistrata.llm.columns import column
 from civistrata.session import checkpointed, stored
 
 MAX_PIVOTS = 1024
 SAMPLE_ROWS = 16_384
 ROWS_PER_SHARD = 32_768
 FIT_PASSES = 4
-# Below this squared length, no inner product of two vectors leaves the range of a long.
-MAX_SQUARED_NORM = 2.0**62
+# Scores stop here in both directions, just inside the range of a long.
+MAX_SCORE = 2**63 - 2
 # Bounds are computed in floating point, so they are widened by this share of the magnitudes involved.
 ROUNDING_ALLOWANCE = 1e-6
 
 
 def quantise(vector: Column, scale: float = 64) -> Column:
-    """``floor(scale * x)`` for each component; null if one is null or not finite, or the vector too long to score."""
-
-    def whole(scaled: Column) -> Column:
-        squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-        return F.when(squared_norm < MAX_SQUARED_NORM, F.transform(scaled, lambda x: F.floor(x)))
-
-    return bind(F.transform(vector, lambda x: x.cast("double") * scale), whole)
+    """``floor(scale * x)`` for each component, as far as a long reaches; null if one is null or not finite."""
+    is_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def usable_vectors(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -78,7 +74,7 @@ class Annuli:
         closest = np.maximum(np.maximum(distance - self.outer, self.inner - distance), 0)
         # 2 q.x = |q|^2 + |x|^2 - |q - x|^2, and also q.x = q.p + q.(x - p).
         bound = np.minimum((query_norms + self.reach - closest**2) / 2, along + np.sqrt(query_norms) * self.outer)
-        return bound + ROUNDING_ALLOWANCE * (query_norms + centre_norms + self.reach + 1)
+        return np.maximum(bound + ROUNDING_ALLOWANCE * (query_norms + centre_norms + self.reach + 1), -MAX_SCORE)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from civistrata.llm.neighbours import NEAREST_VECTORS_SQL, embedding_neighbours, search_shard, top_k
-from civistrata.llm.pivot_index import build_index, nearest_pivot, quantise
+from civistrata.llm.pivot_index import MAX_SCORE, build_index, nearest_pivot, quantise
 from tests.support import assert_matches_sql
 
 SCHEMA = "vec_id long, vector array<long>"
@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, vector array<long>"
 def every_pair(rows, queries, k):
     found = []
     for query_id, query in queries:
-        scores = sorted((-sum(a * b for a, b in zip(query, v)), number) for number, v in rows if number != query_id)
+        products = ((sum(a * b for a, b in zip(query, v)), number) for number, v in rows if number != query_id)
+        scores = sorted((-max(-MAX_SCORE, min(product, MAX_SCORE)), number) for product, number in products)
         found += [(query_id, rank, number, -score) for rank, (score, number) in enumerate(scores[:k], 1)]
     return sorted(found)
 
@@ -55,15 +56,20 @@ def test_the_bounds_spare_most_of_a_clustered_shard():
 
 
 def test_odd_vectors_and_fewer_candidates_than_places(spark):
-    # Uneven lengths, a repeated row, and products that a double cannot hold.
+    # Uneven lengths, a repeated row, and products that a double, or even a long, cannot hold.
     usable = [(0, [64, -1]), (1, [1]), (2, []), *[(3, [2, 2, 5])] * 2, (4, [2**30 + 1, 1]), (5, [2**30 + 3, 1])]
+    usable += [(10, [0, 2**40]), (11, [0, -(2**40)])]
     floats = [(number, [(x + 0.5) / 64 for x in vector]) for number, vector in usable]
-    broken = [(6, None), (7, [1.0, None]), (8, [float("nan")]), (9, [float("-inf")]), (10, [1e30]), (None, [1.0])]
+    broken = [(6, None), (7, [1.0, None]), (8, [float("nan")]), (9, [float("-inf")]), (None, [1.0])]
     rows = spark.createDataFrame(floats + broken, "vec_id long, embedding array<double>")
     rows = rows.withColumns({"vector": quantise(F.col("embedding")), "id": F.lit("clash"), "score": F.lit(0)})
     assert sorted(top_k(build_index(rows), rows, 20).collect()) == every_pair(usable, dict(usable).items(), 20)
 
 
+def test_components_beyond_a_long_stop_at_its_ends(spark):
+    assert spark.range(1).select(quantise(F.lit([1e30, -1e30]))).first()[0] == [2**63 - 1, -(2**63)]
+
+
 def test_empty_tables(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, [1])], SCHEMA)
     assert top_k(build_index(none), one, 3).collect() == top_k(build_index(one), none, 3).collect() == []
