@@ -29,12 +29,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the place of personal data. All rows stay, and ``n_chars`` follows every text that is there."""
-    rewritten = pseudonymise(docs, session_secret(spark), spans_col=None)
-    if "n_chars" not in docs.columns:
-        return rewritten
-    length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return rewritten.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    """Put pseudonyms in the place of personal data. All rows stay, and ``n_chars`` changes by as much as the text."""
+
+    def add_length(rows: DataFrame, sign: int) -> DataFrame:
+        if "n_chars" not in rows.columns:
+            return rows
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * F.zeroifnull(F.length("text")))
+
+    return add_length(pseudonymise(add_length(docs, -1), session_secret(spark), spans_col=None), 1)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
