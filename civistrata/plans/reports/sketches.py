@@ -51,6 +51,8 @@ def heavy_lots(bronze: DataFrame, tolerance: float = 0.001) -> DataFrame:
         .select("bbl", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(bbl, {tracked})").alias("sketch"), F.count("*").alias("rows"))
+        # Without rows, a constant key gives no group, where a global aggregate would fail to combine no sketches.
+        .groupBy(F.lit(True))
         .agg(F.expr(merged).alias("lots"), F.sum("rows").alias("total_rows"))
         .select(F.inline("lots").alias("bbl", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 1.5 * tolerance * F.col("total_rows"))

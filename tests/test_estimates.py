@@ -38,6 +38,10 @@ def test_heavy_lots_are_all_found(spark, large_data_dir):
     assert all(exact[lot] >= margin >= abs(rows - exact[lot]) for lot, rows in found.items())
 
 
+def test_requests_without_lots_have_no_heavy_one(spark):
+    assert sketches.heavy_lots(requests(spark, [request("made up for the test")])).collect() == []
+
+
 def test_quantiles_stay_within_their_rank_error(spark, data_dir):
     sql = f"SELECT borough, year, list(hours ORDER BY hours) FROM ({closing_times.CLOSING_HOURS_SQL}) GROUP BY ALL"
     exact = {(borough, year): hours for borough, year, hours in run_sql(data_dir, sql).fetchall()}
