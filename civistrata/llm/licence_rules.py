@@ -24,12 +24,14 @@ class LicenceRule:
 class Catalogue:
     """Patterns by sentence identifier, rules in the order they are tried, and lower-case ``cues``.
 
-    Only sentences that hold a cue are looked up, so every known sentence needs one.
+    Only sentences that hold a cue and, once normalised, a match of ``gate`` are looked up. That spares ordinary prose
+    the long list of patterns, and every known sentence has to pass both.
     """
 
     sentences: Mapping[str, str]
     rules: Sequence[LicenceRule]
     cues: Sequence[str]
+    gate: str = ""
 
 
 _VERSION = " ?(?:version |v ?)?"
@@ -131,4 +133,5 @@ DEFAULT_CATALOGUE = Catalogue(
         LicenceRule("All-Rights-Reserved", "rights_reserved", fallback=True),
     ),
     cues=_CUES.split(),
+    gate="|".join([_GRANT, *_CLAUSES.values()]),
 )

@@ -39,7 +39,8 @@ def sentence_ids(text: Column, catalogue: Catalogue = DEFAULT_CATALOGUE) -> Colu
 
     def scan(lower_text: Column) -> Column:
         legal = F.filter(F.split(lower_text, SENTENCE_END), lambda sentence: _has_cue(sentence, catalogue.cues))
-        found = F.flatten(F.transform(F.transform(legal, _normalise), identify))
+        likely = F.filter(F.transform(legal, _normalise), lambda sentence: sentence.rlike(catalogue.gate))
+        found = F.flatten(F.transform(likely, identify))
         return F.when(_has_cue(lower_text, catalogue.cues), found).otherwise(F.array())
 
     return bind(F.lower(text), scan)
