@@ -17,8 +17,8 @@ from xxhash import xxh3_128_digest
 from civistrata.llm.batches import bounds_of, map_batches, pack, slices, utf8
 from civistrata.llm.columns import column
 
-# Together 64 MB per worker.
-CACHED_WORDS = 1 << 21
+# Together 32 MB per worker, for a vocabulary of up to 65,536 ids.
+CACHED_WORDS = 1 << 20
 CACHED_IDS = 1 << 23
 # The letters of Latin-1, which are normalised one by one, whatever stands beside them.
 PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -77,7 +77,7 @@ class _WordEncoder(_Encoder):
         self.endings = {ending: _Encoder.ids_of(self, ending) for ending in ("", *PLAIN_ENDINGS)}
         self.tokenize_run = self.tokenizer.model.tokenize
         self.slots = np.zeros(CACHED_WORDS, [("check", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self.ids = array("I")
+        self.ids = array("H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I")
 
     def ids_of(self, text: str) -> list[int]:
         """A plain word goes straight to the tokenizer's model, spelled as the tokenizer would hand it over."""
@@ -89,7 +89,7 @@ class _WordEncoder(_Encoder):
     def _look_up(self, words: list[bytes]) -> np.ndarray:
         """Where in ``self.ids`` each word's ids are."""
         if len(self.ids) > CACHED_IDS:
-            self.slots[:], self.ids = 0, array("I")
+            self.slots[:], self.ids = 0, array(self.ids.typecode)
         places, checks = np.frombuffer(b"".join(map(xxh3_128_digest, words)), np.uint64).reshape(-1, 2).T
         places = (places % CACHED_WORDS).astype(np.int64)
         found = self.slots.take(places)
@@ -99,7 +99,7 @@ class _WordEncoder(_Encoder):
         found["check"] = checks
         found["start"][missed], found["length"][missed] = len(self.ids) + bounds[numbers], np.diff(bounds)[numbers]
         self.slots[places[missed]] = found[missed]
-        self.ids.frombytes(new_ids.tobytes())
+        self.ids.frombytes(new_ids.astype(self.ids.typecode).tobytes())
         return found
 
     def __call__(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,8 @@ class _WordEncoder(_Encoder):
         found = self._look_up(list(chain.from_iterable(words)))
         bounds = bounds_of(found["length"])
         sources = np.repeat(found["start"] - bounds[:-1], found["length"]) + np.arange(bounds[-1])
-        return np.frombuffer(self.ids, np.uint32)[sources], bounds[bounds_of([len(text) for text in words])]
+        ids = np.frombuffer(self.ids, self.ids.typecode)[sources].astype(np.uint32)
+        return ids, bounds[bounds_of([len(text) for text in words])]
 
 
 def token_pieces(
