@@ -1,9 +1,9 @@
 """Reading a page into blocks of text, each with the element that it stands in."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -26,19 +26,39 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 } | dict.fromkeys(HEADINGS, HEADINGS)
+# Words in a class or id by which pages mark their adverts.
+ADVERT_NAMES = frozenset("ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo".split())
+
+# A comment, a tag or a declaration. Each may end with the page, so no match is ever undone and reading stays linear.
+MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"""|<(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?"""
+    r"|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# The elements whose content is no markup, and what ends them.
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])", re.I) for tag in ("title", "script", "style", "textarea")}
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Classes such as "has-comments" or "tag-social" say what an element has or is about, not what it is.
+QUALIFIER = re.compile(r"(?<!\S)(?:tag|category|topic)[-_]\S*|(?<![^\s_-])(?:has|no|with|without)[-_]\S*")
 NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z][a-z]+|(?<![A-Za-z])[a-z]+|(?<![A-Z])[A-Z]+(?![A-Z]))(?![a-z\d])")
 
 
 @dataclass(eq=False)
 class Element:
-    """An element that begins a block. ``names`` are the words of its class, id and role."""
+    """An element that begins a block. ``names`` are the words of its class, id and role.
+
+    It is ``closed`` if it has an end tag of its own; otherwise it may hold more than its author meant it to.
+    """
 
     parent: "Element | None" = field(repr=False)
     tag: str
     style_class: str = ""
     names: frozenset[str] = frozenset()
+    closed: bool = False
 
 
 class Block(NamedTuple):
@@ -57,68 +77,96 @@ class _Open(NamedTuple):
     link: bool
 
 
-class Page(HTMLParser):
-    """The ``title``, ``elements`` (parents first) and ``blocks`` of a page. Unclosed and stray tags are tolerated."""
+def _decode(text: str) -> str:
+    """Character references as characters; one with too many digits for ``int`` is the replacement character."""
+    return unescape(ENDLESS_REFERENCE.sub("&#0", text)) if "&" in text else text
+
+
+def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
+    labels = " ".join([tag * ("-" in tag), *(values[name] for name in ("class", "id", "role") if name in values)])
+    return frozenset(map(str.lower, NAME_WORD.findall(QUALIFIER.sub("", labels))) if labels else ())
+
+
+class Page:
+    """The ``title``, ``elements`` (parents first) and ``blocks`` of a page. Unclosed and stray tags are tolerated.
+
+    Reading takes time in proportion to the page, which ``html.parser`` does not promise for tags that never end.
+    """
 
     def __init__(self, html: str):
-        super().__init__()
         self.title, self.elements, self.blocks = "", [Element(None, "body")], []
-        self._stack, self._open = [_Open("body", self.elements[0], 0, False, False)], Counter()
+        self._stack, self._depths = [_Open("body", self.elements[0], 0, False, False)], defaultdict(list)
         self._pieces, self._link_chars = [], 0
-        # The parser can raise on these two, which browsers read as a comment and as the replacement character.
-        self.feed(ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
-        self.close()
+        at = 0
+        while markup := MARKUP.search(html, at):
+            self._text(html[at : markup.start()])
+            at, (slash, tag, attributes) = markup.end(), markup.groups("")
+            tag = tag.lower()
+            if slash:
+                self._end(tag)
+            elif tag:
+                self._start(tag, attributes)
+                if attributes.endswith("/") and SELF_CLOSING.search(attributes):
+                    self._end(tag)
+                elif tag in RAW_TEXT_ENDS:
+                    end = RAW_TEXT_ENDS[tag].search(html, at)
+                    at = end.start() if end else len(html)
+                    self._text(html[markup.end() : at])
+        self._text(html[at:])
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self._text(" ")
         elif tag == "hr":
             self._end_block()
         if tag in VOID or tag in ("html", "head", "body"):
             return
-        is_block = tag in PROSE or tag in REGIONS
+        # A custom element is a region, unless it stands in running text.
+        is_region = tag in REGIONS or ("-" in tag and not self._pieces and self._stack[-1].block.tag not in PROSE)
+        is_block = is_region or tag in PROSE
         if is_block:
             self._end_block()
             while (inner := self._stack[-1]).block.tag == "p" or inner.block.tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(inner.block_depth)
 
         _, block, block_depth, hidden, link = self._stack[-1]
-        values = {name: value or "" for name, value in attrs}
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        names, role = _names(tag, values), values.get("role")
         hidden = hidden or tag in UNREADABLE or tag in CONTROLS or "hidden" in values
         hidden = hidden or values.get("aria-hidden") == "true" or bool(HIDING_STYLE.search(values.get("style", "")))
         if is_block:
-            words = NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
-            block = Element(block, tag, values.get("class", ""), frozenset(map(str.lower, words)))
-            block_depth = len(self._stack)
+            meant = role if is_region and role in ("main", "article") else "div" if "-" in tag else tag
+            block, block_depth = Element(block, meant, values.get("class", ""), names), len(self._stack)
             self.elements.append(block)
+        else:
+            hidden = hidden or bool(names & ADVERT_NAMES)
+        self._depths[tag].append(len(self._stack))
         self._stack.append(_Open(tag, block, block_depth, hidden, link or (tag == "a" and "href" in values)))
-        self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if not self._open[tag]:
+    def _end(self, tag: str) -> None:
+        if not self._depths.get(tag):
             return
-        is_block = tag in PROSE or tag in REGIONS
-        if is_block:
+        depth = self._depths[tag][-1]
+        if self._stack[depth].block_depth == depth:
             self._end_block()
-        # The end of an inline element never ends the block that it stands in.
-        floor = 0 if is_block or tag in UNREADABLE else self._stack[-1].block_depth
-        for depth in range(len(self._stack) - 1, floor, -1):
-            if self._stack[depth].tag == tag:
-                self._close(depth)
-                return
-
-    def handle_data(self, data: str) -> None:
+            self._stack[depth].block.closed = True
+        elif tag not in UNREADABLE and depth < self._stack[-1].block_depth:
+            # The end of an inline element never ends the block that it stands in.
+            return
+        self._close(depth)
+
+    def _text(self, data: str) -> None:
         inner = self._stack[-1]
         if inner.tag == "title":
-            self.title = self.title or " ".join(data.split())
-        elif not inner.hidden:
-            self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if inner.link else 0
+            self.title = self.title or " ".join(_decode(data).split())
+        elif data and not inner.hidden and (self._pieces or not data.isspace()):
+            self._pieces.append(_decode(data))
+            self._link_chars += len(" ".join(self._pieces[-1].split())) if inner.link else 0
 
     def _close(self, depth: int) -> None:
         while len(self._stack) > depth:
-            self._open[self._stack.pop().tag] -= 1
+            self._depths[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

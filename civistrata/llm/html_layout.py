@@ -2,9 +2,11 @@
 
 from collections import Counter
 
-from civistrata.llm.html_blocks import HEADINGS, PROSE, Block, Element, Page
+from civistrata.llm.html_blocks import ADVERT_NAMES, HEADINGS, PROSE, Block, Element, Page
 
 MAX_LINK_SHARE = 0.5
+# What stands between the headline and the name of the site in a title.
+TITLE_SEPARATORS = tuple("|-–—·:»/(")
 
 # Tags, and words in a class, id or role, by which pages mark what surrounds their article.
 FURNITURE_TAGS = frozenset("header footer nav aside dialog menu".split())
@@ -13,9 +15,11 @@ FURNITURE_NAMES = HEADER_NAMES.union(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar search".split(),
     "footer foot contentinfo copyright side sidebar aside complementary widget related recommended teaser tags".split(),
     "notice alert cookie cookies consent gdpr popup modal dialog newsletter subscribe signup login".split(),
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo share sharing social".split(),
-    "comment comments reply replies responses discussion".split(),
+    "share sharing social comment comments commentlist disqus reply replies respond responses discussion".split(),
+    ADVERT_NAMES,
 )
+# Words by which a header shows that it is the article's and not the site's.
+ARTICLE_NAMES = frozenset("article entry post story".split())
 
 
 def is_article(element: Element) -> bool:
@@ -27,13 +31,22 @@ def _is_header(element: Element) -> bool:
     return element.tag == "header" or bool(element.names & HEADER_NAMES)
 
 
-def _is_furniture(element: Element, holds: set[str]) -> bool:
-    """Whether the markup sets the element apart. A form or a "with-sidebar" around the article is only a wrapper."""
-    if element.tag == "main" or "main" in holds:
-        return False
-    if element.tag in FURNITURE_TAGS or (_is_header(element) and "article" not in holds):
-        return True
-    return (element.tag == "form" or bool(element.names & FURNITURE_NAMES)) and "h1" not in holds
+def _is_marked(element: Element) -> bool:
+    return element.tag in FURNITURE_TAGS or element.tag == "form" or bool(element.names & FURNITURE_NAMES)
+
+
+def _may_wrap(element: Element, holds: set[str]) -> bool:
+    """Whether a marked element can be a mere wrapper of the article, as a form or a menu left unclosed can."""
+    if element.tag in FURNITURE_TAGS:
+        return not element.closed and "article" in holds
+    return not _is_header(element) or "article" in holds
+
+
+def _repeats_title(text: str, title: str) -> bool:
+    """Whether a heading is the title, which may be cut short or go on with the name of the site."""
+    if title.startswith(text):
+        return 2 * len(text) >= len(title) or title[len(text) : len(text) + 2].lstrip().startswith(TITLE_SEPARATORS)
+    return bool(title) and text.startswith(title)
 
 
 class Layout:
@@ -46,7 +59,14 @@ class Layout:
         self.holds = {element: set() for element in page.elements}
         for element in page.elements[:0:-1]:
             self.holds[element.parent].update(self.holds[element], [element.tag])
-        self.furniture = _with_descendants(page, {e for e in page.elements if _is_furniture(e, self.holds[e])})
+        marked = {e for e in filter(_is_marked, page.elements) if e.tag != "main" and "main" not in self.holds[e]}
+        may_wrap = {element for element in marked if _may_wrap(element, self.holds[element])}
+        self.headline = _find_headline(page, marked - may_wrap, may_wrap)
+        around, element = [], self.headline
+        while element := element and element.parent:
+            around.append(element)
+        self.furniture = _with_descendants(page, marked - may_wrap.intersection(around))
+
         self._chars, self._link_chars = Counter(), Counter()
         for block in page.blocks:
             if block.element not in self.furniture:
@@ -57,10 +77,6 @@ class Layout:
             self._link_chars[element.parent] += self._link_chars[element]
 
         articles = [element for element in page.elements if is_article(element) and element not in self.furniture]
-        self.headline = self._find_headline(page, _with_descendants(page, set(articles)))
-        around, element = [], self.headline
-        while element := element and element.parent:
-            around.append(element)
         declared = list(filter(is_article, around))[:1] or [element for element in articles if element.tag == "main"]
         beside_headline = [element for element in around if self._chars[element] > self._chars[self.headline]][:1]
         self.declared = bool(declared)
@@ -82,22 +98,27 @@ class Layout:
         siblings = (element for element in page.elements if element.parent is region.parent)
         return [region, *(element for element in siblings if element.style_class == region.style_class != "")]
 
-    def _find_headline(self, page: Page, in_article: set[Element]) -> Element | None:
-        """A first-level heading or one that the title repeats; it may stand in a header of the article's own."""
 
-        def is_titled(block: Block) -> bool:
-            return bool(page.title) and (page.title.startswith(block.text) or block.text.startswith(page.title))
+def _find_headline(page: Page, set_apart: set[Element], doubtful: set[Element]) -> Element | None:
+    """A first-level heading or one that repeats the title.
+
+    It counts for less within a ``doubtful`` element, and within one ``set_apart`` only if that is the article's header.
+    """
+    in_article = _with_descendants(page, set(filter(is_article, page.elements)))
+    own_headers = {e for e in filter(_is_header, set_apart) if e.parent in in_article or e.names & ARTICLE_NAMES}
+    excluded, doubted = _with_descendants(page, set_apart - own_headers), _with_descendants(page, set(doubtful))
+
+    def merit(block: Block) -> tuple:
+        inside, titled = block.element in in_article, _repeats_title(block.text, page.title)
+        return inside + titled - (block.element in doubted), inside, block.element.tag == "h1"
 
-        def is_plausible(block: Block) -> bool:
-            heading, around = block.element, block.element.parent
-            if heading in self.furniture:
-                return _is_header(around) and around.parent in in_article and around.parent not in self.furniture
-            return heading in in_article or not block.link_chars
+    def is_plausible(block: Block) -> bool:
+        is_named = block.element.tag == "h1" or _repeats_title(block.text, page.title)
+        return is_named and block.element not in excluded and (block.element in in_article or not block.link_chars)
 
-        headings = (block for block in page.blocks if block.element.tag in HEADINGS)
-        candidates = [b for b in headings if (b.element.tag == "h1" or is_titled(b)) and is_plausible(b)]
-        best = max(candidates, key=lambda block: (block.element in in_article, is_titled(block)), default=None)
-        return best and best.element
+    headings = (block for block in page.blocks if block.element.tag in HEADINGS)
+    best = max(filter(is_plausible, headings), key=merit, default=None)
+    return best and best.element
 
 
 def _with_descendants(page: Page, chosen: set[Element]) -> set[Element]:

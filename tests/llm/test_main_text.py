@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +16,9 @@ from tests.llm.support import in_order
 FIRST = "The ferry, which had lain idle since March, sailed again on Monday. Forty people, and a goat, were aboard."
 SECOND = "Its captain blamed the delay on parts, paperwork and weather. Fares stay as they were, at least for now."
 REMARK = "I took that ferry for years, and I never once, not even in summer, saw it leave on time. Good luck to them!"
-BODY = f"<h1>Ferry sails</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+BODY = f"<h1>Ferry sails</h1>{PARAGRAPHS}"
+TITLE, TITLED_BODY = "<title>Ferry sails | Harbour News Online</title>", f"<h2>Ferry sails</h2>{PARAGRAPHS}"
 ARTICLE = ["Ferry sails", FIRST, "Yes.", SECOND]
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(12)) + "</ul>"
 
@@ -39,6 +42,25 @@ PAGES = {
     "a plain div among the paragraphs": f"<article><h1>Ferry sails</h1><p>{FIRST}<div>Yes.</div><p>{SECOND}</article>",
     "parts in several wrappers": f"""<article><h1>Ferry sails</h1><div class=lead><p>{FIRST}</p></div>
         <section><p>Yes.</p></section><div class=rest><div><p>{SECOND}</p></div></div></article><div>{REMARK}</div>""",
+    "classes that name topics": f'<article class="post category-social tag-search">{TITLED_BODY}</article>',
+    "classes that name features": f'<h1>Ferry sails</h1><div class="entry has-comments no-sidebar">{PARAGRAPHS}</div>',
+    "a wrapper named after the sidebar": f"""{TITLE}<div class="content-sidebar-wrap"><article>{TITLED_BODY}</article>
+        <aside>{REMARK}</aside></div>""",
+    "a form around a lesser headline": f"{TITLE}<form><div>{LINKS}</div><div class=c>{TITLED_BODY}</div></form>",
+    "a sidebar heading that begins the title": f"""{TITLE}<div class=sidebar><h3>Ferry</h3><p>{REMARK}</p></div>
+        <div class=c>{TITLED_BODY}</div>""",
+    "a headline deep in the header": f"<article><header><div><h1>Ferry sails</h1></div>By Kim</header>{PARAGRAPHS}",
+    "a header named after the post": f'<div><div class="entry-header"><h1>Ferry sails</h1></div>{PARAGRAPHS}</div>',
+    "roles for tags": f"{TITLE}<div><h1>Harbour News</h1><p>{REMARK}</p></div><div role=main>{TITLED_BODY}</div>",
+    "inline adverts": f"""<article><h1>Ferry sails</h1><p>{FIRST}<span class="ad">Buy rope.</span></p><p>Yes.</p>
+        <ins class="advert">Buy rope.</ins><p>{SECOND}</p></article>""",
+    "custom elements": f"""<article><h1>Ferry <word-mark>sails</word-mark></h1>{PARAGRAPHS}
+        <comment-list><p>{REMARK}</p></comment-list></article>""",
+    "comments with a headline": f"<div>{BODY}<section class=comments><h1>Talk</h1><p>{REMARK * 5}</p></section></div>",
+    "comments in a list": f'<div>{BODY}<ol class="commentlist"><li><p>{REMARK}</p><li><p>{REMARK}</p></ol></div>',
+    "an unclosed menu": f"<nav>{LINKS}<article>{BODY}</article>",
+    "brackets in attributes and fields": f"""<svg/><ARTICLE data-x="a>b" title='<p>c'>{BODY}
+        <textarea></article><p>{REMARK}</textarea></ARTICLE><a href=""",
 }
 
 
@@ -108,6 +130,13 @@ def test_broken_markup_gives_tidy_blocks(parts):
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<a b='>", "<!--", "<![", "</", "<i></b>", "<script>", "<x-y>", "&#", "<"])
+def test_endlessly_repeated_markup_is_read_in_linear_time(piece):
+    started = time.process_time()
+    assert main_text(f"<article>{BODY}</article><b><div>{piece * 40_000}").split("\n\n") == ARTICLE
+    assert time.process_time() - started < 5
+
+
 def test_the_query_returns_every_article(spark, data_dir):
     expected = {}
     for page in read_dataset(spark, data_dir, "pages").collect():
