@@ -5,12 +5,18 @@ import unicodedata
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from ipaddress import IPv6Address
 from math import prod
 
 from civistrata.llm.feistel import Permutation
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 MONTHS = "January February March April May June July August September October November December".split()
+FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+DAY_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 HEX_DIGITS = "0123456789abcdef"
 SYMBOLS_PER_PERMUTATION = 64
@@ -122,17 +128,45 @@ def _ip_address(match: re.Match, permute: Permutation) -> str | None:
     return ".".join(map(str, _permute(permute, "ip", octets, ranges)))
 
 
-def _date(match: re.Match, permute: Permutation) -> str | None:
+def _hex_alikes(symbol: str, digits: str = "0123456789") -> str:
+    return next((kind for kind in (digits, "abcdef", "ABCDEF") if symbol in kind), symbol)
+
+
+def _ipv6_address(match: re.Match, permute: Permutation) -> str | None:
+    """Leading zeros stay and none is added, so the short and the full spelling of an address remain one address."""
+    try:
+        IPv6Address(match[0])
+    except ValueError:
+        return None
+    if len(re.findall("[^:]+", match[0])) < 3 or not _digits(match[0]):
+        return None
+    leading = (not match[0][:at].rpartition(":")[2].strip("0") for at in range(len(match[0])))
+    kinds = [_hex_alikes(symbol, "123456789" if leads else "0123456789") for symbol, leads in zip(match[0], leading)]
+    return "".join(_permute(permute, "ipv6", match[0], kinds))
+
+
+def _hardware_address(match: re.Match, permute: Permutation) -> str | None:
+    if not _digits(match[0]):
+        return None
+    return "".join(_permute(permute, "hardware", match[0], [_hex_alikes(symbol) for symbol in match[0]]))
+
+
+def _date(match: re.Match, permute: Permutation, months: Sequence[str] = tuple(MONTHS)) -> str | None:
     month, day = match["month"], match["day"]
-    month_number = int(month) if month.isdigit() else [name[:3] for name in MONTHS].index(month[:3]) + 1
+    names = months if month in months else [name[:3] for name in months]
     try:
-        ordinal = date(int(match["year"]), month_number, int(day)).toordinal()
+        given = date(int(match["year"]), int(month if month.isdigit() else names.index(month) + 1), int(day))
     except ValueError:
         return None
-    other = date.fromordinal(FIRST_DAY + permute("date", ordinal - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
-    name = MONTHS[other.month - 1] if month in MONTHS else MONTHS[other.month - 1][:3]
-    month = str(other.month).zfill(len(month)) if month.isdigit() else name
-    return _with_groups(match, year=str(other.year), month=month, day=str(other.day).zfill(len(day)))
+    other = date.fromordinal(FIRST_DAY + permute("date", given.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1))
+    parts = {
+        "year": str(other.year),
+        "month": str(other.month).zfill(len(month)) if month.isdigit() else names[other.month - 1],
+        "day": str(other.day).zfill(len(day) if month.isdigit() or day.startswith("0") else 1),
+    }
+    if match.groupdict().get("ending"):
+        parts["ending"] = DAY_ENDINGS.get(other.day, "th")
+    return _with_groups(match, **parts)
 
 
 def _email(match: re.Match, permute: Permutation) -> str:
@@ -140,13 +174,18 @@ def _email(match: re.Match, permute: Permutation) -> str:
 
 
 def _secret(match: re.Match, permute: Permutation) -> str:
+    """A pseudonym is hexadecimal, and has a digit, exactly if the value does."""
+
+    def traits(value: str) -> tuple[bool, bool]:
+        return not value.strip(HEX_DIGITS), bool(_digits(value))
+
     value = match["value"]
-    if not value.strip(HEX_DIGITS):
-        return _with_groups(match, value="".join(_permute(permute, "hex", value, [HEX_DIGITS] * len(value))))
-    value = _same_shape(permute, "secret", value)
-    while not value.strip(HEX_DIGITS):
-        value = _same_shape(permute, "secret", value)
-    return _with_groups(match, value=value)
+    wanted = is_hex, has_digit = traits(value)
+    alphabets = [HEX_DIGITS if has_digit else "abcdef"] * len(value) if is_hex else list(map(_look_alikes, value))
+    while True:
+        value = "".join(_permute(permute, "hex" if is_hex else "secret", value, alphabets))
+        if traits(value) == wanted:
+            return _with_groups(match, value=value)
 
 
 @dataclass(frozen=True)
@@ -163,29 +202,46 @@ def _number(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{pattern})(?![0-9A-SU-Za-z]|T(?!\d)|\.\d)", re.ASCII)
 
 
+def _spelled_date(name: str, layout: str, months: Sequence[str]) -> Format:
+    """Dates in a ``layout`` of day, month and year, with the names of these ``months``."""
+    pattern = layout.format(_DAY, f"(?P<month>{'|'.join(months)})", _YEAR)
+    return Format(name, _number(pattern), partial(_date, months=months))
+
+
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
 _MONTH_NAME = f"(?P<month>{'|'.join(f'{name}|{name[:3]}' for name in MONTHS)})"
-_SECRET_NAME = "password|passwd|secret|token|api[_-]?key"
+_NAMED_DAY = f"{_DAY}(?P<ending>st|nd|rd|th)?"
+_KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|[sr]k_live_"
+_SECRET_NAME = "password|passwd|secret|token|(?:api|access|private|secret)[_-]?key"
+# After these, prose may follow as well, so only a value with a digit counts.
+_LOOSE_PREFIX = rf"(?:{_SECRET_NAME}): ?|\bbearer |\bsk-"
+_VALUE = r"(?P<value>\w[\w+/-]{7,})"
 _ASSIGNMENT = """["']? ?(?:= ?["']?|: ?["'])"""
 
-# Every match of every format holds a match of this, so texts and lines without one are passed over.
-CUE = f"[0-9@]|AKIA|ASIA|gh[pousr]_|(?i:{_SECRET_NAME})"
+# Every valid value of every format holds a match of this, so texts and lines without one are passed over.
+CUE = f"[0-9@]|{_KEY_PREFIX}|(?i:{_SECRET_NAME})"
 
 # Where two valid values cover the same text, the earlier format wins.
 FORMATS = (
-    Format("email", re.compile(r"(?<!\w)(?P<mailbox>\w[\w.+-]{0,63})@(?P<host>(?:[\w-]{1,63}\.)+\w{2,})"), _email),
-    Format("access_key", re.compile(r"\b(?:AKIA|ASIA|gh[pousr]_)(?P<value>[0-9A-Za-z]{16,})", re.ASCII), _secret),
-    Format("secret", re.compile(rf"(?ai)(?:{_SECRET_NAME}){_ASSIGNMENT}(?P<value>\w[\w+/-]{{7,}})"), _secret),
+    Format("email", re.compile(r"(?<!\w)(?P<mailbox>\w[\w.+'-]{0,63})@(?P<host>(?:[\w-]{1,63}\.)+\w{2,})"), _email),
+    Format("access_key", re.compile(rf"\b(?:{_KEY_PREFIX})(?P<value>[0-9A-Za-z]{{16,}})", re.ASCII), _secret),
+    Format("secret", re.compile(rf"(?ai)(?:{_SECRET_NAME}){_ASSIGNMENT}{_VALUE}"), _secret),
+    Format("loose_secret", re.compile(rf"(?ai)(?:{_LOOSE_PREFIX})(?=[\w+/-]{{0,255}}\d){_VALUE}"), _secret),
     Format("iban", _number(r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)"), _iban),
-    Format("card", _number(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
-    Format("social_security", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format("phone", _number(r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"), _phone),
+    Format("card", _number(r"\d{13,19}|\d{4}([ .\xa0-])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
+    Format("social_security", _number(r"\d{3}([ -])\d\d\1\d{4}"), _social_security),
+    Format("phone", _number(r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"), _phone),
     Format("phone_with_code", _number(r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"), _phone),
     Format("foreign_phone", _number(r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"), _foreign_phone),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format("ipv6_address", _number(r"(?i:[0-9a-f]{1,4}(?:::?[0-9a-f]{1,4}){2,7}(?:::)?)"), _ipv6_address),
+    Format("hardware_address", _number(r"(?i:[0-9a-f]{2}([:-])(?:[0-9a-f]{2}\1){4}[0-9a-f]{2})"), _hardware_address),
     Format("date_year_first", _number(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}"), _date),
     Format("date_month_first", _number(f"{_MONTH}/{_DAY}/{_YEAR}"), _date),
     Format("date_day_first", _number(rf"{_DAY}([-./]){_MONTH}\2{_YEAR}"), _date),
-    Format("date_name_first", _number(f"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
-    Format("date_name_second", _number(f"{_DAY} {_MONTH_NAME},? {_YEAR}"), _date),
+    Format("date_name_first", _number(f"{_MONTH_NAME} {_NAMED_DAY},? {_YEAR}"), _date),
+    Format("date_name_second", _number(f"{_NAMED_DAY} (?:of )?{_MONTH_NAME},? {_YEAR}"), _date),
+    _spelled_date("date_french", "{} {} {}", FRENCH_MONTHS),
+    _spelled_date("date_german", r"{}\. {} {}", GERMAN_MONTHS),
+    _spelled_date("date_spanish", "{} de {} del? {}", SPANISH_MONTHS),
 )

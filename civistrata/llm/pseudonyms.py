@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from civistrata.llm.batches import with_computed
 from civistrata.llm.columns import column, quoted
 from civistrata.llm.feistel import Permutation
-from civistrata.llm.pii_formats import CUE, FORMATS
+from civistrata.llm.pii_formats import CUE, FORMATS, Format
 from civistrata.sources.datasets import read_dataset
 
 # Spark hides the values of settings with "secret" in their name from its logs.
@@ -26,6 +26,16 @@ TRIAL_SECRET = "for trial runs only"
 SPANS_TYPE = "array<struct<kind: string, start: long, length: long>>"
 
 
+def _longest_valid(kind: Format, match: re.Match, permute: Permutation) -> tuple[int, str] | None:
+    """The end and pseudonym of a match, without the words after it that only look like more of its groups."""
+    while match:
+        if pseudonym := kind.pseudonym(match, permute):
+            return match.end(), pseudonym
+        last_space = max(match.string.rfind(" ", *match.span()), match.start())
+        match = kind.pattern.match(match.string, match.start(), last_space)
+    return None
+
+
 def _valid_values(text: str, permute: Permutation) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, format and pseudonym of every valid value, overlapping ones included."""
     has_cue = re.compile(CUE).search
@@ -35,10 +45,9 @@ def _valid_values(text: str, permute: Permutation) -> Iterator[tuple[int, int, s
         for kind in FORMATS:
             at = line.start()
             while match := kind.pattern.search(text, at, line.end()):
-                pseudonym = kind.pseudonym(match, permute)
-                at = match.end() if pseudonym else match.start() + 1
+                at, pseudonym = _longest_valid(kind, match, permute) or (match.start() + 1, None)
                 if pseudonym:
-                    yield match.start(), match.end(), kind.name, pseudonym
+                    yield match.start(), at, kind.name, pseudonym
 
 
 def pseudonymise_text(text: str, permute: Permutation) -> tuple[str, list[dict]]:
@@ -53,7 +62,7 @@ def pseudonymise_text(text: str, permute: Permutation) -> tuple[str, list[dict]]
 
 
 def restore_text(text: str, spans: Sequence[Mapping], permute: Permutation) -> str:
-    """Undo :func:`pseudonymise_text`. A date may come back with a leading zero, or its month's name in full."""
+    """Undo :func:`pseudonymise_text`. A date may gain or lose a leading zero, or get its month's name in full."""
     formats, parts, done = {kind.name: kind for kind in FORMATS}, [], 0
     for span in spans:
         kind, start, end = formats[span["kind"]], span["start"], span["start"] + span["length"]
@@ -67,8 +76,10 @@ def pseudonymise(
 ) -> DataFrame:
     """Rewrite ``text_col``, and add the kind, start (in code points, from 0) and length of each pseudonym.
 
-    Cards, account numbers, social security numbers, phones, IP addresses and dates from 1900 to 2099 are replaced if
-    they are valid, as are mailbox names and credentials. A number that fails its check stays, like all other text.
+    Cards, account numbers, social security numbers, phones, IP and hardware addresses, and dates from 1900 to 2099 in
+    digits, English, French, German or Spanish are replaced if they are valid, as are mailbox names and credentials.
+    A number that fails its check stays, like all other text.
+
     Null and empty texts stay as they are, with no spans; long ones are read to the end; repeated rows agree.
     """
     permute = Permutation.from_secret(secret)
