@@ -102,6 +102,16 @@ _CLAUSES = {
     "zlib_grant": "permission is granted to anyone to use this software for any purpose including commercial",
     "zlib_origin": "the origin of this software must not be misrepresented",
     "zlib_altered": "altered source versions must be plainly marked as such and must not be misrepresented",
+    "boost_grant": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "boost_notice": "the copyright notices in the software and this entire statement including the above license grant",
+    "apache_title": "apache license version 2 0 january 2004",
+    "apache_terms": "license shall mean the terms and conditions for use reproduction and distribution",
+    "gpl2_title": "gnu general public license version 2 june 1991",
+    "gpl3_title": "gnu general public license version 3 29 june 2007",
+    "lgpl21_title": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl3_title": "gnu lesser general public license version 3 29 june 2007",
+    "agpl3_title": "gnu affero general public license version 3 19 november 2007",
+    "gnu_verbatim": "everyone is permitted to copy and distribute verbatim copies of this license document",
     "mozilla_notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense_release": "this is free and unencumbered software released into the public domain",
     "public_domain": "(?:released|placed|dedicated) (?:in|into|to) the public domain",
@@ -118,6 +128,14 @@ _SEQUENCES = (
     LicenceRule("ISC", "isc_grant isc_notice"),
     LicenceRule("0BSD", "isc_grant isc_warranty"),
     LicenceRule("Zlib", "zlib_grant zlib_origin zlib_altered"),
+    LicenceRule("BSL-1.0", "boost_grant boost_notice"),
+    LicenceRule("Apache-2.0", "apache_title apache_terms"),
+    # The text of a GNU licence does not say whether later versions apply too; only a notice does.
+    LicenceRule("GPL-2.0", "gpl2_title gnu_verbatim"),
+    LicenceRule("GPL-3.0", "gpl3_title gnu_verbatim"),
+    LicenceRule("LGPL-2.1", "lgpl21_title gnu_verbatim"),
+    LicenceRule("LGPL-3.0", "lgpl3_title gnu_verbatim"),
+    LicenceRule("AGPL-3.0", "agpl3_title gnu_verbatim"),
     LicenceRule("MPL-2.0", "mozilla_notice"),
     LicenceRule("Unlicense", "unlicense_release public_domain"),
 )

@@ -22,6 +22,16 @@ GNU_NOTICE = """# This program is free software: you can redistribute it and/or
 # it under the terms of the GNU Lesser General Public License as published by
 # the Free Software Foundation, either version 2.1 of the License, or
 # (at your option) any later version."""
+GNU_TEXT = """      GNU {}GENERAL PUBLIC LICENSE
+         Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc.
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed."""
+APACHE_TITLE = "    Apache License\n  Version 2.0, January 2004\n\n"
+APACHE_TERMS = 'Definitions.\n\n"License" shall mean the terms and conditions for use, reproduction, and distribution'
+BOOST_TEXT = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy.
+The copyright notices in the Software and this entire statement, including the above license grant, must be included."""
 
 CASES = [
     (f"Copyright Acme. All rights reserved.\n{BSD_GRANT}{BSD_SOURCE}{BSD_BINARY}{BSD_NAME}", ["BSD-3-Clause"]),
@@ -30,6 +40,11 @@ CASES = [
     (MIT_GRANT + MIT_NOTICE + MIT_WARRANTY, ["MIT"]),
     (MIT_GRANT + MIT_WARRANTY, ["MIT-0"]),
     (GNU_NOTICE, ["LGPL-2.1-or-later"]),
+    (GNU_TEXT.format(""), ["GPL-3.0"]),
+    (GNU_TEXT.format("LESSER "), ["LGPL-3.0"]),
+    (APACHE_TITLE + APACHE_TERMS, ["Apache-2.0"]),
+    (APACHE_TITLE, []),
+    (BOOST_TEXT, ["BSL-1.0"]),
     ("Distributed under the GPLv2.", ["GPL-2.0-only"]),
     ("Distributed under the GNU GPL.", ["GPL"]),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"]),
