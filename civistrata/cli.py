@@ -29,6 +29,7 @@ from civistrata.session import get_spark
 from civistrata.sources.files import Location
 from civistrata.sources.line_archive import read_lines
 from civistrata.sources.table import Table
+from civistrata.streaming import backlog, closures, updates
 from civistrata.streaming.layers import watch_exports
 
 LAKE_OPTIONS = {
@@ -40,6 +41,14 @@ LAKE_OPTIONS = {
     "file_format": "the format that layers are built in, such as orc (default: the one they have, or parquet)",
 }
 
+FEED_JOBS = {
+    "routes": updates.route_updates,
+    "states": updates.keep_states_current,
+    "series": updates.keep_series_current,
+    "closures": closures.keep_closure_matches,
+    "backlog": backlog.keep_open_requests,
+}
+
 # A command may return an exit status.
 Command = Callable[[SparkSession, Lake, Namespace], int | None]
 
@@ -124,6 +133,15 @@ def _watch(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     watch_exports(spark, lake, args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, lake: Lake, args: Namespace) -> int:
+    """Stream the files of a change feed through one of the jobs that keep a table current."""
+    if not Location(spark, args.updates).has_files():
+        return _announce([report_missing(args.job, args.updates)], args)
+    feed = spark.readStream.schema(spark.read.parquet(args.updates).schema).parquet(args.updates)
+    FEED_JOBS[args.job](feed, lake, args.every).awaitTermination()
+    return 0
+
+
 def _refresh(spark: SparkSession, lake: Lake, args: Namespace) -> None:
     """Carry what was added to bronze through silver to gold."""
     refresh_layers(spark, lake)
@@ -211,7 +229,11 @@ def _parser() -> ArgumentParser:
     sample.add_argument("--one-in", type=int, help="instead take one in so many requests of each type and year")
     add("quarantine", _quarantine)
     add("append", _append)
-    add("watch", _watch).add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    watch, follow = add("watch", _watch), add("follow", _follow)
+    follow.add_argument("job", choices=FEED_JOBS)
+    follow.add_argument("updates", help="the folder in which the feed's Parquet files arrive")
+    for command in (watch, follow):
+        command.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("refresh", _refresh)
     add("star", _star)
     upsert = add("upsert", _upsert)

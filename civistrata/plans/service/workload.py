@@ -144,10 +144,10 @@ WITH observed AS (
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY agency ORDER BY days) AS still_open_share FROM steps
 """
 
-AGING_SQL = f"""
+AGING_FROM_SQL = """
 WITH waiting AS (
     SELECT *, (epoch_us(TIMESTAMP '2025-01-01') - epoch_us(created_date)) // 86400000000 AS age
-    FROM ({SILVER_SQL}) WHERE created_date < '2025-01-01' AND coalesce(closed_date >= '2025-01-01', true)
+    FROM ({requests}) WHERE created_date < '2025-01-01' AND coalesce(closed_date >= '2025-01-01', true)
 )
 SELECT agency, CASE WHEN age < 7 THEN '0-6' WHEN age < 30 THEN '7-29' WHEN age < 90 THEN '30-89'
                     WHEN age < 365 THEN '90-364' ELSE '365+' END AS age_band,
@@ -155,3 +155,5 @@ SELECT agency, CASE WHEN age < 7 THEN '0-6' WHEN age < 30 THEN '7-29' WHEN age <
        min(created_date) AS oldest_created, count(*) / sum(count(*)) OVER (PARTITION BY agency) AS share
 FROM waiting GROUP BY 1, 2
 """
+
+AGING_SQL = AGING_FROM_SQL.format(requests=SILVER_SQL)

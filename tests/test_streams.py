@@ -3,9 +3,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from civistrata.cli import main
 from civistrata.plans.layers.gold import read_gold
 from civistrata.sources.table import Table
-from civistrata.streaming import closures, episodes, layers, updates, windows
+from civistrata.streaming import backlog, closures, episodes, layers, updates, windows
 from tests.support import data_files, feed, request, requests, unreadable, update
 
 
@@ -100,3 +101,19 @@ def test_closings_find_their_openings_across_months_and_open_no_distant_one(spar
         june = [event(3, "a", "Closed", "06-02"), event(8, "b", "Open", "06-29")]
         deliver(closures.keep_closure_matches, feed(spark, june))
     assert stored(spark, lake, closures.MATCHES_TABLE, "update_id", "overdue") == [(1, True), (2, False), (8, False)]
+
+
+def test_the_backlog_follows_closings_reopenings_handovers_and_deletes(spark, lake, deliver, tmp_path):
+    follow = ["follow", "backlog", lake.path("inbox"), "--root", str(tmp_path), "--strict"]
+    assert main(follow) == 1
+    first = [update(1, "closes"), update(2, "moves", agency="A"), update(3, "goes"), update(4, "stays", agency="A")]
+    first += [update(6, "reopens", closed_date="2024-02-01"), update(7, "done", closed_date="2024-02-01")]
+    deliver(backlog.keep_open_requests, feed(spark, first), stop_after=backlog.OPEN_TABLE)
+
+    second = [update(8, "closes", closed_date="2024-02-01"), update(9, "moves", "2024-12-30", agency="B"), first[3]]
+    second += [update(10, "goes", change_type="delete"), update(11, "reopens", agency="A"), update(5, "done")]
+    feed(spark, second).write.mode("append").parquet(lake.path("inbox"))
+    assert main(follow) == 0
+    assert stored(spark, lake, backlog.OPEN_TABLE, "unique_key") == [("moves",), ("reopens",), ("stays",)]
+    bands = backlog.current_backlog(spark, lake).select("agency", "age_band", "open_requests")
+    assert sorted(bands.collect()) == [("A", "365+", 2), ("B", "0-6", 1)]
