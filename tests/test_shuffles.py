@@ -4,6 +4,8 @@ import pytest
 
 from civistrata.operators.sieve import SHUFFLE_LIMIT_SETTING, sieve
 from civistrata.plans.layers import silver
+from civistrata.plans.maintenance import upsert
+from civistrata.plans.maintenance.backfill import backfill_year
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Table
 from tests.support import (
@@ -100,3 +102,12 @@ def test_a_small_build_writes_one_file_per_month(spark, source, lake):
     Table(spark, lake.bronze).overwrite(read_dataset(spark, source, "service_requests").repartition(4))
     silver.build_silver(spark, lake.bronze, lake.silver)
     assert len(data_files(lake.silver)) == len(Table(spark, lake.silver).version().since)
+
+
+def test_a_merge_shuffles_no_request_that_stays_and_a_backfill_keeps_its_work(spark, source, shuffled):
+    lake = silver.lake_with_silver(spark, source)
+    shuffled.clear()
+    upsert.apply_updates(spark, lake, read_dataset(spark, source, "request_updates"))
+    assert 0 < sum(shuffled) < FEW
+    backfill_year(Table(spark, lake.bronze), Table(spark, lake.silver), 2024)
+    assert_matches_sql(Table(spark, lake.silver).read(), source, upsert.UPDATED_SILVER_SQL)
