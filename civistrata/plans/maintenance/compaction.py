@@ -1,6 +1,6 @@
 """Merging the small files that repeated loads leave in silver."""
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,18 +28,22 @@ def file_counts(silver: Table) -> DataFrame:
 def compact(silver: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the periods that have more files than their rows need; return each period's files before and after.
 
-    The new files are published in one step once all are written, so a stop loses and doubles no rows.
+    Each new file has a task of its own, which therefore reads about ``rows_per_file`` rows at most. The files are
+    published in one step once all are written, so a stop loses and doubles no rows.
     """
     needed = F.ceil(F.col("row_count") / rows_per_file).alias("needed")
     before = checkpointed(file_counts(silver).withColumnRenamed("files", "files_before").select("*", needed))
     # One row per calendar month.
-    fragmented = before.where("files_before > needed")
-    sizes = dict(fragmented.select(partition_name(PERIOD), "row_count").collect())
-    if sizes:
-        tasks = max(math.ceil(sum(sizes.values()) / rows_per_file), silver.spark.sparkContext.defaultParallelism)
-        rows = join_null_safe(silver.read(partitions=sizes), F.broadcast(fragmented.select(*PERIOD, "needed")), PERIOD)
-        gathered = rows.repartition(tasks, *PERIOD, F.pmod(F.xxhash64(KEY), "needed")).drop("needed")
-        silver.replace_partitions(gathered, sizes, balance=False)
+    fragmented = before.where("files_before > needed").select(partition_name(PERIOD), *PERIOD, "needed").collect()
+    if fragmented:
+        names, years, months, files = zip(*fragmented)
+        *first_tasks, tasks = accumulate(files, initial=0)
+        shares = silver.spark.createDataFrame(
+            list(zip(years, months, files, first_tasks)), "year int, month int, needed int, first_task int"
+        )
+        rows = join_null_safe(silver.read(partitions=names), F.broadcast(shares), PERIOD)
+        task = (F.col("first_task") + F.pmod(F.xxhash64(KEY), "needed")).cast("int")
+        silver.replace_partitions(rows.repartitionById(tasks, task).drop("needed", "first_task"), names, balance=False)
     after = file_counts(silver).withColumnRenamed("files", "files_after")
     return join_null_safe(after, before.select(*PERIOD, "files_before"), PERIOD).select(
         *PERIOD, "row_count", "files_before", "files_after"

@@ -1,11 +1,15 @@
 """Jobs on large tables shuffle whole requests only where they must. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from civistrata.operators.sieve import SHUFFLE_LIMIT_SETTING, sieve
 from civistrata.plans.layers import silver
 from civistrata.plans.maintenance import upsert
 from civistrata.plans.maintenance.backfill import backfill_year
+from civistrata.plans.maintenance.compaction import compact
+from civistrata.schema import PERIOD
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Table
 from tests.support import (
@@ -111,3 +115,16 @@ def test_a_merge_shuffles_no_request_that_stays_and_a_backfill_keeps_its_work(sp
     assert 0 < sum(shuffled) < FEW
     backfill_year(Table(spark, lake.bronze), Table(spark, lake.silver), 2024)
     assert_matches_sql(Table(spark, lake.silver).read(), source, upsert.UPDATED_SILVER_SQL)
+
+
+@pytest.mark.parametrize(("rows_per_file", "files"), [(100, 1), (50, 2)])
+def test_a_compaction_gives_each_new_file_its_own_task(spark, lake, rows_per_file, files):
+    rows = spark.range(1300, numPartitions=4).selectExpr(
+        "string(id) AS unique_key", "int(nullif(id % 13, 0)) AS month", "if(id % 13 = 0, NULL, 2024) AS year"
+    )
+    table = Table(spark, lake.silver)
+    table.overwrite(rows, PERIOD, balance=False)
+    assert compact(table, rows_per_file).drop(*PERIOD).collect() == [(100, 4, files)] * 13
+    assert set(table.read().collect()) == set(rows.collect())
+    writing_tasks = {Path(name).name.split("-")[1] for name in data_files(table.path)}
+    assert len(writing_tasks) == 13 * files
