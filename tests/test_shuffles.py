@@ -6,7 +6,7 @@ import pytest
 
 from civistrata.operators.sieve import SHUFFLE_LIMIT_SETTING, sieve
 from civistrata.plans.layers import silver
-from civistrata.plans.maintenance import upsert
+from civistrata.plans.maintenance import upsert, versions
 from civistrata.plans.maintenance.backfill import backfill_year
 from civistrata.plans.maintenance.compaction import compact
 from civistrata.schema import PERIOD
@@ -128,3 +128,9 @@ def test_a_compaction_gives_each_new_file_its_own_task(spark, lake, rows_per_fil
     assert set(table.read().collect()) == set(rows.collect())
     writing_tasks = {Path(name).name.split("-")[1] for name in data_files(table.path)}
     assert len(writing_tasks) == 13 * files
+
+
+def test_a_version_diff_shuffles_each_version_once(spark, source, shuffled):
+    diff = versions.silver_version_diff(spark, source)
+    assert_matches_sql(diff, source, versions.VERSION_DIFF_SQL)
+    assert sum(shuffled) + whole_rows_shuffled(diff) < 2 * REQUESTS + FEW
