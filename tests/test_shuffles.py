@@ -134,3 +134,8 @@ def test_a_version_diff_shuffles_each_version_once(spark, source, shuffled):
     diff = versions.silver_version_diff(spark, source)
     assert_matches_sql(diff, source, versions.VERSION_DIFF_SQL)
     assert sum(shuffled) + whole_rows_shuffled(diff) < 2 * REQUESTS + FEW
+
+
+def test_closing_versions_shuffles_only_changes_and_keeps_earlier_versions(spark, source, shuffled):
+    assert_matches_sql(versions.gold_as_of_versions(spark, source), source, versions.BOROUGH_COUNTS_AS_OF_SQL)
+    assert 0 < sum(shuffled) < FEW
