@@ -12,6 +12,7 @@ from civistrata.plans.maintenance.compaction import compact
 from civistrata.schema import PERIOD
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Table
+from civistrata.streaming.layers import stream_silver_dedup
 from tests.support import (
     assert_matches_sql,
     configured,
@@ -139,3 +140,8 @@ def test_a_version_diff_shuffles_each_version_once(spark, source, shuffled):
 def test_closing_versions_shuffles_only_changes_and_keeps_earlier_versions(spark, source, shuffled):
     assert_matches_sql(versions.gold_as_of_versions(spark, source), source, versions.BOROUGH_COUNTS_AS_OF_SQL)
     assert 0 < sum(shuffled) < FEW
+
+
+def test_a_streamed_request_without_a_rival_is_shuffled_once(spark, source, shuffled):
+    assert_matches_sql(stream_silver_dedup(spark, source), source, silver.SILVER_SQL)
+    assert 0 < sum(shuffled) < REQUESTS + FEW
