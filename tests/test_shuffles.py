@@ -145,3 +145,8 @@ def test_closing_versions_shuffles_only_changes_and_keeps_earlier_versions(spark
 def test_a_streamed_request_without_a_rival_is_shuffled_once(spark, source, shuffled):
     assert_matches_sql(stream_silver_dedup(spark, source), source, silver.SILVER_SQL)
     assert 0 < sum(shuffled) < REQUESTS + FEW
+
+
+def test_two_deliveries_shuffle_only_changes(spark, source, shuffled):
+    assert_matches_sql(upsert.silver_upsert(spark, source), source, upsert.UPDATED_SILVER_SQL)
+    assert 0 < sum(shuffled) < FEW
