@@ -150,3 +150,14 @@ def test_a_streamed_request_without_a_rival_is_shuffled_once(spark, source, shuf
 def test_two_deliveries_shuffle_only_changes(spark, source, shuffled):
     assert_matches_sql(upsert.silver_upsert(spark, source), source, upsert.UPDATED_SILVER_SQL)
     assert 0 < sum(shuffled) < FEW
+
+
+def test_the_latest_versions_are_sought_only_among_repeated_requests(spark, source, large):
+    latest = silver.dedup_latest(spark, source)
+    assert_matches_sql(latest, source, silver.LATEST_VERSIONS_SQL)
+    assert 0 < whole_rows_shuffled(latest) < FEW
+
+
+def test_keyless_copies_collapse_also_with_odd_numbers(spark, large):
+    rows = [request(None, latitude=value) for value in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)]
+    assert sorted(row.source_rows for row in silver.latest_versions(requests(spark, rows)).collect()) == [1, 2, 2, 2]
