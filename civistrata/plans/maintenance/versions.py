@@ -1,13 +1,14 @@
 """Looking back at retained versions of silver."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civistrata.functions.times import wall_clock
+from civistrata.operators.sieve import sieve
 from civistrata.plans.layers.gold import monthly_counts
 from civistrata.plans.layers.lake import Lake
 from civistrata.plans.layers.silver import SILVER_SQL, lake_with_silver
@@ -19,28 +20,44 @@ from civistrata.sources.table import Table
 # The note that maps each closing date to the number of its version.
 CLOSINGS_NOTE = "closings"
 CLOSING_DATES = (date(2025, 1, 1), date(2025, 2, 1), date(2025, 3, 1), date(2025, 4, 1))
+SIDES = ("before", "after")
+
+
+def _digests() -> list[Column]:
+    """Two 64-bit hashes of a request. Spark's hashes skip nulls, so their places are hashed too."""
+    parts = [part for name in REQUEST_COLUMNS for part in (F.isnull(name), F.col(name))]
+    return [F.xxhash64(*parts).alias("forward"), F.xxhash64(*reversed(parts)).alias("backward")]
+
+
+def _unequal(rows: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """The keys whose ``values``, the key among them, differ between the two sides, with each side's as a struct."""
+    before, after = (rows.where(F.col("side") == side).select(F.struct(*values).alias(side)) for side in SIDES)
+    return (
+        before.join(after, F.col("before")[KEY].eqNullSafe(F.col("after")[KEY]), "full")
+        .where("NOT before <=> after")
+        .select(F.coalesce(F.col("before")[KEY], F.col("after")[KEY]).alias(KEY), *SIDES)
+    )
 
 
 def diff_versions(silver: Table, old: int, new: int) -> DataFrame:
     """The requests ``added``, ``removed`` or ``changed`` between two versions, with the columns that changed.
 
-    Months whose files the two versions share are not read.
+    Months whose files the two versions share are not read. Large versions are compared by 128 bits of hash per request
+    first, so that only the requests that differ are shuffled whole and compared column by column.
     """
     months = silver.changed_partitions(old, new)
     before, after = (
-        silver.read(version, months).select(F.struct(*REQUEST_COLUMNS).alias(side))
-        for version, side in ((old, "before"), (new, "after"))
+        silver.read(version, months).select(*REQUEST_COLUMNS, F.lit(side).alias("side"))
+        for version, side in zip((old, new), SIDES)
     )
+    rows = before.union(after)
+    doubtful, _ = sieve(rows, _unequal(rows, [KEY, *_digests()]).select(KEY))
     differing = ", ".join(f"if(before.{name} <=> after.{name}, NULL, '{name}')" for name in REQUEST_COLUMNS)
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
-    return (
-        before.join(after, F.col("before")[KEY].eqNullSafe(F.col("after")[KEY]), "full")
-        .where("NOT before <=> after")
-        .select(
-            F.coalesce(F.col("before")[KEY], F.col("after")[KEY]).alias(KEY),
-            change.alias("change"),
-            F.when(change == "changed", F.expr(f"concat_ws(',', {differing})")).alias("changed_columns"),
-        )
+    return _unequal(doubtful, REQUEST_COLUMNS).select(
+        KEY,
+        change.alias("change"),
+        F.when(change == "changed", F.expr(f"concat_ws(',', {differing})")).alias("changed_columns"),
     )
 
 

@@ -4,12 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from civistrata.functions.times import with_period
 from civistrata.operators.sieve import SHUFFLE_LIMIT_SETTING, sieve
 from civistrata.plans.layers import silver
 from civistrata.plans.maintenance import upsert, versions
 from civistrata.plans.maintenance.backfill import backfill_year
 from civistrata.plans.maintenance.compaction import compact
-from civistrata.schema import PERIOD
+from civistrata.schema import KEY, PERIOD
 from civistrata.sources.datasets import read_dataset
 from civistrata.sources.table import Table
 from civistrata.streaming.layers import stream_silver_dedup
@@ -87,6 +88,26 @@ def shuffled(spark, large, monkeypatch):
     return counts
 
 
+@pytest.fixture
+def sorted_writes(spark, large, monkeypatch, tmp_path):
+    """For each write by month, whether Spark plans a sort for it, given 1 GB of heap per task."""
+    found, commit, target = [], Table._commit, str(tmp_path / "target")
+    spark.sql("SELECT '' AS unique_key, 1 AS year, 1 AS month").write.parquet(target, partitionBy=list(PERIOD))
+    spark.read.parquet(target).createOrReplaceTempView("by_month")
+
+    def explained(table, old, df, *args, **options):
+        if old.partition_by:
+            [(plan,)] = spark.sql("EXPLAIN INSERT INTO by_month TABLE {rows}", rows=df.select(KEY, *PERIOD)).collect()
+            assert "WriteFiles" in plan
+            found.append("Sort [year" in plan)
+        commit(table, old, df, *args, **options)
+
+    monkeypatch.setattr(Table, "_commit", explained)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    yield found
+    spark.catalog.dropTempView("by_month")
+
+
 def test_a_crowded_sieve_loses_no_row_and_misses_no_key(spark, large):
     rows = spark.range(60_000).selectExpr("nullif(id, 0) AS key")
     keys = rows.where("key IS NULL OR key % 3 = 0").selectExpr("int(key) AS key")
@@ -161,3 +182,32 @@ def test_the_latest_versions_are_sought_only_among_repeated_requests(spark, sour
 def test_keyless_copies_collapse_also_with_odd_numbers(spark, large):
     rows = [request(None, latitude=value) for value in (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)]
     assert sorted(row.source_rows for row in silver.latest_versions(requests(spark, rows)).collect()) == [1, 2, 2, 2]
+
+
+def test_a_version_diff_sorts_no_write_and_shuffles_only_requests_that_differ(spark, source, sorted_writes):
+    diff = versions.silver_version_diff(spark, source)
+    assert 0 < whole_rows_shuffled(diff) < FEW
+    assert sorted_writes == [False, False]
+
+
+def test_a_large_version_diff_sees_moved_nulls_and_tiny_changes(spark, lake, large):
+    pairs = [
+        (request("moved", cross_street_1="A"), request("moved", cross_street_2="A")),
+        (request("split", city="AB", landmark="C"), request("split", city="A", landmark="BC")),
+        (request("later"), request("later", "2024-01-01 00:00:00.000001")),
+        (request(None), request(None, status="")),
+        (request("zero", latitude=0.0), request("zero", latitude=-0.0)),
+        (request("nan", latitude=float("nan")), request("nan", latitude=float("nan"))),
+        (request("old"), request("new")),
+    ]
+    table = Table(spark, lake.silver)
+    for rows in zip(*pairs):
+        table.overwrite(with_period(requests(spark, list(rows))), PERIOD)
+    assert sorted(versions.diff_versions(table, 1, 2).collect(), key=lambda row: row[KEY] or "") == [
+        (None, "changed", "status"),
+        ("later", "changed", "created_date"),
+        ("moved", "changed", "cross_street_1,cross_street_2"),
+        ("new", "added", None),
+        ("old", "removed", None),
+        ("split", "changed", "city,landmark"),
+    ]
