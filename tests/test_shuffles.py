@@ -211,3 +211,8 @@ def test_a_large_version_diff_sees_moved_nulls_and_tiny_changes(spark, lake, lar
         ("old", "removed", None),
         ("split", "changed", "city,landmark"),
     ]
+
+
+def test_closing_versions_sorts_no_write(spark, source, sorted_writes):
+    assert_matches_sql(versions.gold_as_of_versions(spark, source), source, versions.BOROUGH_COUNTS_AS_OF_SQL)
+    assert sorted_writes == [False] * (1 + len(versions.CLOSING_DATES))
