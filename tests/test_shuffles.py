@@ -216,3 +216,13 @@ def test_a_large_version_diff_sees_moved_nulls_and_tiny_changes(spark, lake, lar
 def test_closing_versions_sorts_no_write(spark, source, sorted_writes):
     assert_matches_sql(versions.gold_as_of_versions(spark, source), source, versions.BOROUGH_COUNTS_AS_OF_SQL)
     assert sorted_writes == [False] * (1 + len(versions.CLOSING_DATES))
+
+
+def test_two_deliveries_sort_no_write(spark, source, sorted_writes):
+    assert_matches_sql(upsert.silver_upsert(spark, source), source, upsert.UPDATED_SILVER_SQL)
+    assert sorted_writes == [False] * 3
+
+
+def test_deliveries_lose_no_request_when_a_task_meets_more_months_than_it_may_keep_open(spark, source, large):
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        assert_matches_sql(upsert.silver_upsert(spark, source), source, upsert.UPDATED_SILVER_SQL)
